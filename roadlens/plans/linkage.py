@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlens.functions import predicates as P
+from roadlens.operators.components import bipartite_components
 from roadlens.operators.ranking import frequency
 from roadlens.sources.tables import (
     CHARGES, DAMAGES, ENDORSEMENTS, PERSONS, RECORD_TABLES, REQUIRED_COLUMNS, RESTRICTIONS, UNITS,
@@ -266,3 +267,25 @@ def endorsement_mix_by_licence_type_from(spark: SparkSession, d: str) -> DataFra
 
 def extract_quality_report_from(spark: SparkSession, d: str) -> DataFrame:
     return extract_quality_report({n: _t(spark, d, n) for n in RECORD_TABLES})
+
+
+# ---------------------------------------------------------------- vehicle-linked crashes
+
+def vehicle_linked_crash_groups(units: DataFrame) -> DataFrame:
+    """Crashes linked, directly or through a chain, by a shared VIN.
+
+    Only VINs seen in two or more crashes can link anything, so the graph is
+    built from those alone; every crash on it belongs to a group of at least
+    two.  group_id is the smallest crash id of the group.
+    """
+    pairs = units.where(F.col("VIN").isNotNull()).select("CRASH_ID", "VIN").distinct()
+    shared = pairs.groupBy("VIN").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2).select("VIN")
+    edges = pairs.join(shared, "VIN", "left_semi")
+    labels = bipartite_components(edges, "CRASH_ID", "VIN")
+    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
+    return (labels.join(sizes, "label")
+                  .select("CRASH_ID", F.col("label").alias("group_id"), "group_size"))
+
+
+def vehicle_linked_crash_groups_from(spark: SparkSession, d: str) -> DataFrame:
+    return vehicle_linked_crash_groups(_t(spark, d, UNITS))
