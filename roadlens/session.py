@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -34,17 +35,21 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Read from ``spark.checkpoint.dir`` (or a directory already set on the
     SparkContext).  Jobs that cut lineage or keep streaming progress write
-    below it, so it must be on storage every executor can reach.
+    below it, so on a cluster it must be on storage every executor can reach
+    and it is required.  Only a local-mode session (driver and executors in
+    one process) without the setting gets a fresh local folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder "
-            "(HDFS, S3, ...) before running jobs that checkpoint or write "
-            "intermediate tables")
-    spark.sparkContext.setCheckpointDir(root)
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a shared folder "
+                "(HDFS, S3, ...) before running jobs that checkpoint or write "
+                "intermediate tables")
+        root = tempfile.mkdtemp(prefix="roadlens-checkpoints-")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
