@@ -49,13 +49,14 @@ def frequent_makes_approx(units: DataFrame, share: float = 0.02) -> DataFrame:
 
     Counts are exact per-make partial aggregates (a few bytes per make and
     task), so the estimate has no error; the share is taken against the
-    total over the per-make counts, a table of one row per make.
+    total of the per-make counts.
     """
-    counts = (units.where(F.col("VEH_MAKE_ID").isNotNull()).groupBy("VEH_MAKE_ID")
-                   .agg(F.count(F.lit(1)).alias("_n")))
-    total = units.agg(F.count(F.lit(1)).alias("_total"))
-    return (counts.join(F.broadcast(total), F.col("_n") >= F.lit(share) * F.col("_total"), "inner")
-                  .select("VEH_MAKE_ID", F.col("_n").cast("double").alias("units_estimate")))
+    counts = units.groupBy("VEH_MAKE_ID").agg(F.count(F.lit(1)).alias("_n"))
+    # The total over the per-make counts (NULL make included) is every row;
+    # the window runs over one row per make.
+    with_total = counts.withColumn("_total", F.sum("_n").over(Window.partitionBy()))
+    return (with_total.where(F.col("VEH_MAKE_ID").isNotNull() & (F.col("_n") >= F.lit(share) * F.col("_total")))
+                      .select("VEH_MAKE_ID", F.col("_n").cast("double").alias("units_estimate")))
 
 
 def sampled_casualty_estimate(units: DataFrame, fraction: float = 0.01, seed: int = 20240101) -> DataFrame:
