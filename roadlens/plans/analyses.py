@@ -164,10 +164,16 @@ def ethnicity_by_body_style(units: DataFrame, persons: DataFrame) -> DataFrame:
 
 
 def top_ethnicity_per_body_style(units: DataFrame, persons: DataFrame) -> DataFrame:
-    """Per body style, the most frequent ethnicity of its own units' persons (ties kept)."""
-    u = units.where(P.not_in("VEH_BODY_STYL_ID", P.BODY_STYLE_SENTINELS)).select(*UNIT_KEY, "VEH_BODY_STYL_ID")
-    p = persons.where(P.not_in("PRSN_ETHNICITY_ID", P.ETHNICITY_SENTINELS)).select(*UNIT_KEY, "PRSN_ETHNICITY_ID")
-    pairs = frequency(u.join(p, UNIT_KEY), ["VEH_BODY_STYL_ID", "PRSN_ETHNICITY_ID"], "pairs")
+    """Per body style, the most frequent ethnicity of its own units' persons (ties kept).
+
+    Repeated rows multiply, so pairs are counted as sums of per-unit count
+    products rather than by materialising the join.
+    """
+    u = counted(units.where(P.not_in("VEH_BODY_STYL_ID", P.BODY_STYLE_SENTINELS)), UNIT_KEY, "_c0",
+                groups="VEH_BODY_STYL_ID")
+    p = counted(persons.where(P.not_in("PRSN_ETHNICITY_ID", P.ETHNICITY_SENTINELS)), UNIT_KEY, "_c1",
+                groups="PRSN_ETHNICITY_ID")
+    pairs = product_count([u, p], UNIT_KEY, ["VEH_BODY_STYL_ID", "PRSN_ETHNICITY_ID"], "pairs")
     return top_per_group(pairs, "VEH_BODY_STYL_ID", "pairs").select("VEH_BODY_STYL_ID", "PRSN_ETHNICITY_ID")
 
 

@@ -33,6 +33,10 @@ def crash_summary(units: DataFrame, persons: DataFrame, charges: DataFrame,
                   damages: DataFrame) -> DataFrame:
     """One row per crash in the units extract with its units, persons, deaths,
     injuries, charges and property-damage entries (copies counted once)."""
+    # Copies are removed with a map-side partial aggregation before each
+    # shuffle, so even a huge group of repeated rows collapses per task; the
+    # per-crash counts are partial as well, so one very large crash is
+    # combined per task before it reaches a single reducer.
     u = (distinct_rows(units, UNITS).groupBy("CRASH_ID")
          .agg(F.count_distinct("UNIT_NBR").alias("units"),
               F.sum(_zero("DEATH_CNT")).cast("bigint").alias("deaths"),
