@@ -215,7 +215,7 @@ def top_alcohol_zips(units: DataFrame, persons: DataFrame, k: int = 5) -> DataFr
 def top_alcohol_zips_asked(units: DataFrame, persons: DataFrame, k: int = 5) -> DataFrame:
     """Driver zips with most distinct crashes where the driver's own unit cites alcohol."""
     u = units.where(P.cites_alcohol()).select(*UNIT_KEY).distinct()
-    p = persons.where(P.present_and_not("DRVR_ZIP", ("NA",))).select(*UNIT_KEY, "DRVR_ZIP")
+    p = persons.where(P.present_and_not("DRVR_ZIP", ("NA",))).select(*UNIT_KEY, "DRVR_ZIP").distinct()
     counts = (p.join(u, UNIT_KEY, "left_semi")
                .groupBy("DRVR_ZIP").agg(F.count_distinct(KEY).alias("count_column")))
     return top_k(counts, "count_column", "DRVR_ZIP", k)
@@ -332,12 +332,17 @@ def top_speeding_makes_asked(units: DataFrame, charges: DataFrame, persons: Data
     top_states = top_k(state_counts, "_n", "VEH_LIC_STATE_ID", states).select("VEH_LIC_STATE_ID")
     speeding = charges.where(F.col("CHARGE").contains("SPEED")).select(*UNIT_KEY).distinct()
     drivers = persons.where(F.col("DRVR_LIC_TYPE_ID").isin(list(P.LICENSED_TYPES))).select(*UNIT_KEY).distinct()
-    kept = (units.where(real("VEH_MAKE_ID"))
-                 .join(F.broadcast(top_colours), "VEH_COLOR_ID", "left_semi")
-                 .join(F.broadcast(top_states), "VEH_LIC_STATE_ID", "left_semi")
-                 .join(speeding, UNIT_KEY, "left_semi")
-                 .join(drivers, UNIT_KEY, "left_semi"))
-    return top_k(frequency(kept, "VEH_MAKE_ID", "count"), "count", "VEH_MAKE_ID", k)
+    # Unit rows are counted per (crash, unit, make) before the key joins, so
+    # repeated rows collapse on the map side and each unit meets the charge
+    # and driver keys once; the counts carry the repeats to the total.
+    candidates = (units.where(real("VEH_MAKE_ID"))
+                       .join(F.broadcast(top_colours), "VEH_COLOR_ID", "left_semi")
+                       .join(F.broadcast(top_states), "VEH_LIC_STATE_ID", "left_semi"))
+    kept = (counted(candidates, UNIT_KEY, "_n", groups="VEH_MAKE_ID")
+            .join(speeding, UNIT_KEY, "left_semi")
+            .join(drivers, UNIT_KEY, "left_semi"))
+    counts = kept.groupBy("VEH_MAKE_ID").agg(F.sum("_n").cast("bigint").alias("count"))
+    return top_k(counts, "count", "VEH_MAKE_ID", k)
 
 
 TOP_SPEEDING_MAKES_SQL = """

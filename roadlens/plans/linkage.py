@@ -82,7 +82,7 @@ SELECT unit_count, count(*) AS crashes, CAST(sum(unit_count) AS BIGINT) AS units
 def orphan_person_rows(persons: DataFrame, units: DataFrame) -> DataFrame:
     """Person keys naming a unit absent from the units extract, with their row counts."""
     keys = frequency(persons, ["CRASH_ID", "UNIT_NBR", "PRSN_NBR"], "rows")
-    return keys.join(units.select(*UNIT_KEY), UNIT_KEY, "left_anti")
+    return keys.join(units.select(*UNIT_KEY).distinct(), UNIT_KEY, "left_anti")
 
 
 ORPHAN_PERSON_ROWS_SQL = """
@@ -117,7 +117,7 @@ def alcohol_units_without_dwi_charge(units: DataFrame, charges: DataFrame) -> Da
     """Units citing alcohol (any case) whose driver has no intoxication charge."""
     citing = units.where(P.cites_alcohol(ignore_case=True)).select(*UNIT_KEY).distinct()
     text = F.upper(F.col("CHARGE"))
-    intox = charges.where(text.contains("INTOX") | text.contains("DWI")).select(*UNIT_KEY)
+    intox = charges.where(text.contains("INTOX") | text.contains("DWI")).select(*UNIT_KEY).distinct()
     return citing.join(intox, UNIT_KEY, "left_anti")
 
 
