@@ -21,6 +21,11 @@ from roadlens.sources.tables import CHARGES, DAMAGES, PERSONS, UNITS, distinct_r
 
 UNIT_KEY = ["CRASH_ID", "UNIT_NBR"]
 
+# Output column and the exact injury-severity text it counts.
+SEVERITY_COLUMNS = (("killed", "KILLED"), ("serious", "SUSPECTED SERIOUS INJURY"),
+                    ("minor", "SUSPECTED MINOR INJURY"), ("possible", "POSSIBLE INJURY"),
+                    ("not_injured", "NOT INJURED"), ("unknown_severity", "UNKNOWN"))
+
 
 def _units(df: DataFrame) -> DataFrame:
     return distinct_rows(df, UNITS)
@@ -248,11 +253,8 @@ SELECT CRASH_ID, UNIT_NBR, PRSN_NBR, {_BAC_SQL} AS BAC, PRSN_BAC_TEST_RSLT AS BA
 def restraint_severity_matrix(persons: DataFrame) -> DataFrame:
     """Persons by restraint (rows) and injury severity (columns)."""
     sev = F.col("PRSN_INJRY_SEV_ID")
-    columns = (("killed", "KILLED"), ("serious", "SUSPECTED SERIOUS INJURY"),
-               ("minor", "SUSPECTED MINOR INJURY"), ("possible", "POSSIBLE INJURY"),
-               ("not_injured", "NOT INJURED"), ("unknown_severity", "UNKNOWN"))
     return _persons(persons).groupBy("PRSN_REST_ID").agg(
-        *[F.count_if(sev == value).alias(name) for name, value in columns])
+        *[F.count_if(sev == value).alias(name) for name, value in SEVERITY_COLUMNS])
 
 
 RESTRAINT_SEVERITY_MATRIX_SQL = """
@@ -421,6 +423,60 @@ FROM u JOIN p ON u.CRASH_ID = p.CRASH_ID AND u.UNIT_NBR = p.UNIT_NBR
 """
 
 
+def unit_severity_by_damage_level(units: DataFrame, persons: DataFrame) -> DataFrame:
+    """Persons by their own unit's worse damage level and injury severity.
+
+    Copies count once.  One row per max_level (NULL when neither scale has a
+    level); the columns count persons by exact severity text.
+    """
+    pairs = _unit_person_pairs(units, persons, list(P.DAMAGE_SCALES), ["PRSN_INJRY_SEV_ID"])
+    sev = F.col("PRSN_INJRY_SEV_ID")
+    return (pairs.withColumn("max_level", L.max_damage_level())
+                 .groupBy("max_level").agg(
+                     F.count(F.lit(1)).alias("persons"),
+                     *[F.count_if(sev == value).alias(name) for name, value in SEVERITY_COLUMNS]))
+
+
+UNIT_SEVERITY_BY_DAMAGE_LEVEL_SQL = f"""
+WITH u AS (SELECT DISTINCT * FROM crash_units), p AS (SELECT DISTINCT * FROM crash_persons)
+SELECT CAST(greatest({_LEVEL_SQL.format(c='u.VEH_DMAG_SCL_1_ID')}, {_LEVEL_SQL.format(c='u.VEH_DMAG_SCL_2_ID')})
+            AS INTEGER) AS max_level,
+  count(*) AS persons,
+  count(*) FILTER (WHERE p.PRSN_INJRY_SEV_ID = 'KILLED') AS killed,
+  count(*) FILTER (WHERE p.PRSN_INJRY_SEV_ID = 'SUSPECTED SERIOUS INJURY') AS serious,
+  count(*) FILTER (WHERE p.PRSN_INJRY_SEV_ID = 'SUSPECTED MINOR INJURY') AS minor,
+  count(*) FILTER (WHERE p.PRSN_INJRY_SEV_ID = 'POSSIBLE INJURY') AS possible,
+  count(*) FILTER (WHERE p.PRSN_INJRY_SEV_ID = 'NOT INJURED') AS not_injured,
+  count(*) FILTER (WHERE p.PRSN_INJRY_SEV_ID = 'UNKNOWN') AS unknown_severity
+FROM u JOIN p ON u.CRASH_ID = p.CRASH_ID AND u.UNIT_NBR = p.UNIT_NBR GROUP BY 1
+"""
+
+
+def make_speeding_share(units: DataFrame, charges: DataFrame) -> DataFrame:
+    """Per make: distinct units, those with any charge, those with a speeding
+    charge (any letter case), and the speeding share of charged units."""
+    per_unit = (charges.groupBy(*UNIT_KEY)
+                       .agg(F.count_if(F.upper(F.col("CHARGE")).contains("SPEED")).alias("_speed")))
+    u = _units(units).select(*UNIT_KEY, "VEH_MAKE_ID")
+    joined = u.join(per_unit, UNIT_KEY, "left")
+    return (joined.groupBy("VEH_MAKE_ID")
+                  .agg(F.count(F.lit(1)).alias("units"),
+                       F.count("_speed").alias("charged_units"),
+                       F.count_if(F.col("_speed") > 0).alias("speeding_units"))
+                  .withColumn("speeding_share", _ratio("speeding_units", "charged_units")))
+
+
+MAKE_SPEEDING_SHARE_SQL = """
+WITH u AS (SELECT DISTINCT CRASH_ID, UNIT_NBR, VEH_MAKE_ID FROM crash_units),
+c AS (SELECT CRASH_ID, UNIT_NBR, count(*) FILTER (WHERE contains(upper(CHARGE), 'SPEED')) AS s
+      FROM crash_charges GROUP BY 1, 2),
+m AS (SELECT u.VEH_MAKE_ID, count(*) AS units, count(c.s) AS charged_units,
+             count(*) FILTER (WHERE c.s > 0) AS speeding_units
+      FROM u LEFT JOIN c ON u.CRASH_ID = c.CRASH_ID AND u.UNIT_NBR = c.UNIT_NBR GROUP BY 1)
+SELECT *, CASE WHEN charged_units > 0 THEN speeding_units / charged_units END AS speeding_share FROM m
+"""
+
+
 # ---------------------------------------------------------------- charges
 
 def charge_category_counts(charges: DataFrame) -> DataFrame:
@@ -577,3 +633,11 @@ def citation_reuse_from(spark: SparkSession, d: str) -> DataFrame:
 
 def plate_state_offence_rank_from(spark: SparkSession, d: str) -> DataFrame:
     return plate_state_offence_rank(_t(spark, d, UNITS), _t(spark, d, CHARGES))
+
+
+def unit_severity_by_damage_level_from(spark: SparkSession, d: str) -> DataFrame:
+    return unit_severity_by_damage_level(_t(spark, d, UNITS), _t(spark, d, PERSONS))
+
+
+def make_speeding_share_from(spark: SparkSession, d: str) -> DataFrame:
+    return make_speeding_share(_t(spark, d, UNITS), _t(spark, d, CHARGES))

@@ -73,6 +73,24 @@ FROM s GROUP BY 1
 """
 
 
+def county_late_report_share(reports: DataFrame, days: int = 30) -> DataFrame:
+    """Per county: distinct submissions, those received more than ``days`` after the crash, and the share."""
+    subs = reports.dropDuplicates(list(COPY_KEYS[REPORTS]))
+    late = F.col("RECEIVED_TS") > F.col("CRASH_TS") + F.make_interval(days=F.lit(days))
+    return (subs.groupBy("CNTY_NAME")
+                .agg(F.count(F.lit(1)).alias("submissions"), F.count_if(late).alias("late"))
+                .withColumn("late_share", F.col("late") / F.col("submissions")))
+
+
+COUNTY_LATE_REPORT_SHARE_SQL = """
+WITH s AS (SELECT DISTINCT * FROM crash_reports)
+SELECT CNTY_NAME, count(*) AS submissions,
+       count(*) FILTER (WHERE RECEIVED_TS > CRASH_TS + INTERVAL 30 DAY) AS late,
+       (count(*) FILTER (WHERE RECEIVED_TS > CRASH_TS + INTERVAL 30 DAY)) / count(*) AS late_share
+FROM s GROUP BY 1
+"""
+
+
 def county_monthly_crashes(reports: DataFrame) -> DataFrame:
     cur = current_reports(reports, ("CNTY_NAME", "CRASH_TS"))
     return frequency(cur.withColumn("month", F.date_format("CRASH_TS", "yyyy-MM")), ["CNTY_NAME", "month"], "crashes")
@@ -281,3 +299,7 @@ def county_rank_by_year_from(spark: SparkSession, d: str) -> DataFrame:
 
 def crash_grid_hotspots_from(spark: SparkSession, d: str) -> DataFrame:
     return crash_grid_hotspots(_t(spark, d, REPORTS))
+
+
+def county_late_report_share_from(spark: SparkSession, d: str) -> DataFrame:
+    return county_late_report_share(_t(spark, d, REPORTS))

@@ -22,6 +22,7 @@ CASES = [
     (R.weekday_hour_crash_counts_from, R.WEEKDAY_HOUR_CRASH_COUNTS_SQL),
     (R.county_rank_by_year_from, R.COUNTY_RANK_BY_YEAR_SQL),
     (R.crash_grid_hotspots_from, R.CRASH_GRID_HOTSPOTS_SQL),
+    (R.county_late_report_share_from, R.COUNTY_LATE_REPORT_SHARE_SQL),
 ]
 IDS = [c[0].__name__ for c in CASES]
 
