@@ -76,3 +76,18 @@ def test_malformed_records_dropped_whatever_is_read(spark, scratch_dir):
     assert df.count() == 3
     assert len(df.collect()) == 3
     assert df.select("A").count() == 3
+
+
+def test_job_from_csv_extracts(spark, small_dir, scratch_dir):
+    """The whole job from CSV extracts to CSV results, compared with Parquet."""
+    from roadlens.sources.tables import RECORD_TABLES, read_table
+    csv_paths = {}
+    for name in RECORD_TABLES:
+        path = os.path.join(scratch_dir, "in", f"{name}.csv")
+        write_csv(read_table(spark, small_dir, name), path)
+        csv_paths[name] = path
+    from_csv = {"tables": csv_paths, "format": "csv",
+                "output_file_path": {k: os.path.join(scratch_dir, "csv_out", k) for k in job.ANALYSES}}
+    from_parquet = job.folder_config(small_dir, os.path.join(scratch_dir, "pq_out"))
+    assert job.run_job(spark, from_csv, list(job.ANALYSES), echo=False) == \
+        job.run_job(spark, from_parquet, list(job.ANALYSES), echo=False)
