@@ -14,8 +14,8 @@ analysis writes its result table as CSV with a header (replacing what was
 there) and prints its answer, and any failure makes the process exit
 non-zero.  Usage::
 
-    spark-submit -m roadlens.plans.job --config conf.json --key top_5_vehicle_brand
-    spark-submit -m roadlens.plans.job --config conf.json --all
+    python -m roadlens.plans.job --config conf.json --key top_5_vehicle_brand
+    spark-submit --py-files roadlens.zip roadlens/plans/job.py --config conf.json --all
 """
 
 from __future__ import annotations
@@ -171,6 +171,24 @@ def analysis_by_key(spark: SparkSession, tables_dir: str, key: str = "top_5_vehi
     return spark.read.option("header", "true").csv(config["output_file_path"][key])
 
 
+def _rows_of(sql: str) -> str:
+    return f"(SELECT count(*) FROM ({sql}))"
+
+
+# Rows each analysis writes: the selected rows, the one-row or banded tables,
+# and one row per qualifying crash for the damage count.
+ALL_ANALYSES_RUN_SQL = f"""
+SELECT 'count_male' AS analysis, (SELECT n FROM ({A.MALE_FATALITY_COUNT_SQL})) AS result_rows
+UNION ALL SELECT 'count_2_wheeler_crash', (SELECT n FROM ({A.MOTORCYCLE_UNIT_COUNT_SQL}))
+UNION ALL SELECT 'state_with_highest_female_accident', {_rows_of(A.TOP_FEMALE_LICENCE_STATE_SQL)}
+UNION ALL SELECT 'top_vehicle_contributing_to_injuries', {_rows_of(A.CASUALTY_MAKE_BAND_SQL)}
+UNION ALL SELECT 'top_ethnic_user_group_crash_for_each_body_style', {_rows_of(A.ETHNICITY_BY_BODY_STYLE_SQL)}
+UNION ALL SELECT 'top_5_zip_codes_with_alcohols_as_reason_for_crash', {_rows_of(A.TOP_ALCOHOL_ZIPS_SQL)}
+UNION ALL SELECT 'crash_ids_with_no_damage', (SELECT n FROM ({A.INSURED_UNDAMAGED_CRASH_COUNT_SQL}))
+UNION ALL SELECT 'top_5_vehicle_brand', {_rows_of(A.TOP_SPEEDING_MAKES_SQL)}
+"""
+
+
 def all_analyses_run_from(spark: SparkSession, tables_dir: str) -> DataFrame:
     return all_analyses_run(spark, tables_dir)
 
