@@ -1,12 +1,13 @@
-"""The eight crash analyses, as coded in the original application and as
-their questions ask.
+"""The eight standard crash analyses, in their established definitions and
+as their questions ask.
 
 Each analysis is a lazy function from DataFrames to a DataFrame.  The
 ``*_from(spark, tables_dir)`` forms load the extracts they need from a folder
 of Parquet tables.  The DuckDB SQL constants state the same results over
 views named after the tables; the test-suite compares both.
 
-Coded semantics (the default) keep the original behaviour exactly, quirks
+The established definitions (the default, and what the batch job writes)
+are kept exactly because reports built on them depend on it, quirks
 included: rows rather than crashes are counted, some joins pair every unit
 with every person of a crash, and the body-style ranking keeps every pair.
 The ``*_asked`` functions answer the questions as worded.
@@ -113,7 +114,7 @@ ORDER BY state_count DESC, DRVR_LIC_STATE_ID ASC LIMIT 1
 def casualty_make_band(units: DataFrame, first: int = 6, last: int = 15) -> DataFrame:
     """Makes at positions 6..15 by number of unit rows with an injury or death.
 
-    A NULL count makes the sum NULL, so such rows drop out, as coded.
+    A NULL count makes the sum NULL, so such rows drop out.
     """
     casualties = F.col("TOT_INJRY_CNT").cast("bigint") + F.col("DEATH_CNT").cast("bigint")
     kept = units.where(P.not_in("VEH_MAKE_ID", ("NA",)) & (casualties > 0))
@@ -151,7 +152,7 @@ ORDER BY VEH_MAKE_COUNT DESC, VEH_MAKE_ID ASC LIMIT 11 OFFSET 4
 def ethnicity_by_body_style(units: DataFrame, persons: DataFrame) -> DataFrame:
     """Distinct (body style, ethnicity) pairs co-occurring in a crash.
 
-    The original ranks inside a window keyed by both columns, so every pair
+    The established definition ranks inside a window keyed by both columns, so every pair
     ranks first; the result is the set of pairs.  Each side is reduced to its
     distinct (crash, value) rows before the crash join, which bounds the
     join output by styles x ethnicities per crash instead of units x persons.
@@ -202,7 +203,7 @@ QUALIFY n = max(n) OVER (PARTITION BY VEH_BODY_STYL_ID)
 def top_alcohol_zips(units: DataFrame, persons: DataFrame, k: int = 5) -> DataFrame:
     """Driver zips with most unit-person pairs in crashes whose unit cites alcohol.
 
-    The original pairs every unit with every person of the crash.  The pair
+    The established definition pairs every unit with every person of the crash.  The pair
     count per zip is sum over crashes of (citing units) x (persons with the
     zip), computed from per-crash counts so no pair is materialised.
     """
@@ -256,8 +257,8 @@ def _no_damage_crashes(damages: DataFrame) -> DataFrame:
 def insured_undamaged_crash_rows(damages: DataFrame, units: DataFrame) -> DataFrame:
     """One qualifying damages-unit row per crash (the lowest unit number).
 
-    Columns are CRASH_ID, the damages columns, then the units columns, as the
-    original join produces them.
+    Columns are CRASH_ID, the damages columns, then the units columns, as a
+    join of damages with units on CRASH_ID produces them.
     """
     unit_rows = _insured_damaged_units(units, P.DAMAGE_LEVEL_4_UP)
     # min of a struct compares field by field: the lowest unit number wins,

@@ -8,7 +8,7 @@ Config (JSON)::
       "output_file_path": {"count_male": "out/count_male_crash.csv", ...}
     }
 
-Keys are the original command-line keys.  Unknown keys are rejected before
+Keys are the established analysis keys.  Unknown keys are rejected before
 any table is read, two keys sharing an output folder are rejected, every
 analysis writes its result table as CSV with a header (replacing what was
 there) and prints its answer, and any failure makes the process exit
