@@ -1,13 +1,19 @@
 """Connected components of a bipartite graph, as iterated DataFrame joins.
 
 Nodes on the left (crashes) are linked through shared right-hand values
-(vehicles).  Every left node starts with its own id as label; each round a
-right value takes the smallest label of its left nodes and each left node
-the smallest label of its right values.  Labels only decrease, and the loop
-stops when no label changed, which takes about as many rounds as the longest
-chain.  Each round is two partial aggregations and two joins; the label table
-is checkpointed to the shared checkpoint folder so lineage stays short and a
-lost executor recomputes at most one round.
+(vehicles).  Every left node starts with its own id as label.  Each round:
+
+1. every right value takes the smallest label among its left nodes, and
+   every left node the smallest label among its right values;
+2. pointer jumping: a node whose label is another node's id takes that
+   node's label too, so labels travel along chains in doubling steps.
+
+Labels only decrease and always name a node of the same component, so they
+end at the component's smallest id.  The loop stops when a round changes no
+label; with pointer jumping that takes a number of rounds logarithmic in the
+longest chain rather than linear.  Every round is partial aggregations and
+equi-joins, and the label table is checkpointed to the shared checkpoint
+folder so lineage stays short and a lost executor recomputes one round.
 """
 
 from __future__ import annotations
@@ -18,7 +24,7 @@ from pyspark.sql import functions as F
 from roadlens.session import checkpoint_root
 
 
-def bipartite_components(edges: DataFrame, left: str, right: str, max_rounds: int = 100) -> DataFrame:
+def bipartite_components(edges: DataFrame, left: str, right: str, max_rounds: int = 64) -> DataFrame:
     """Component label (smallest left id) for every left node with an edge.
 
     ``edges`` holds (left, right) pairs; duplicates are removed first.
@@ -29,11 +35,14 @@ def bipartite_components(edges: DataFrame, left: str, right: str, max_rounds: in
     labels = e.select(left).distinct().withColumn("label", F.col(left))
     for _ in range(max_rounds):
         right_min = e.join(labels, left).groupBy(right).agg(F.min("label").alias("_rl"))
-        new_labels = (e.join(right_min, right).groupBy(left).agg(F.min("_rl").alias("label"))
-                        .checkpoint())
-        changed = (new_labels.join(labels.withColumnRenamed("label", "_old"), left)
-                             .where(F.col("label") < F.col("_old")).limit(1).count())
-        labels = new_labels
+        hop = e.join(right_min, right).groupBy(left).agg(F.min("_rl").alias("label"))
+        parent = hop.select(F.col(left).alias("label"), F.col("label").alias("_parent"))
+        jumped = (hop.join(parent, "label", "left")
+                     .select(left, F.least("label", F.coalesce("_parent", "label")).alias("label"))
+                     .checkpoint())
+        changed = (jumped.join(labels.withColumnRenamed("label", "_old"), left)
+                         .where(F.col("label") < F.col("_old")).limit(1).count())
+        labels = jumped
         if changed == 0:
             return labels
     raise RuntimeError(f"components did not converge in {max_rounds} rounds")

@@ -74,13 +74,11 @@ def dense_rank_desc(df: DataFrame, measure: str, alias: str,
     return df.withColumn(alias, F.dense_rank().over(w).cast("int"))
 
 
-def semi_top_n(df: DataFrame, base: DataFrame, column: str, n: int,
-               exclude_null: bool = False) -> DataFrame:
+def semi_top_n(df: DataFrame, base: DataFrame, column: str, n: int) -> DataFrame:
     """Keep ``df`` rows whose ``column`` is among the ``n`` most frequent in ``base``.
 
     NULL may take a slot in the list but never matches.  The list has at most
     ``n`` rows, so broadcasting it is bounded by construction.
     """
-    candidates = base.where(F.col(column).isNotNull()) if exclude_null else base
-    top = top_k(frequency(candidates, column, "_n"), "_n", column, n).select(column)
+    top = top_k(frequency(base, column, "_n"), "_n", column, n).select(column)
     return df.join(F.broadcast(top), column, "left_semi")

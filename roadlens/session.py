@@ -7,14 +7,24 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every roadlens job relies on: adaptive execution re-plans joins and
-# coalesces shuffle partitions at run time, skewed joins are split, and all
-# time arithmetic is done in UTC (crash timestamps are UTC wall-clock values).
+# Settings every roadlens job relies on:
+# * adaptive execution re-plans joins from runtime sizes, coalesces small
+#   shuffle partitions towards the advisory size and splits skewed join
+#   partitions;
+# * all time arithmetic is in UTC (crash timestamps are UTC wall-clock values);
+# * streaming state lives in RocksDB, so millions of crash or submission keys
+#   stay off the JVM heap, and session windows merge within a task before
+#   their shuffle, which absorbs an agency with a large share of submissions.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     "spark.ui.enabled": "false",
 }
 

@@ -126,3 +126,12 @@ def test_location_clusters(spark, sf_dir):
     out = models.crash_location_clusters(read_table(spark, sf_dir, REPORTS), k=5)
     assert out.select("cluster").distinct().count() <= 5
     assert out.count() == out.select("CRASH_ID").distinct().count()
+
+
+def test_components_long_chain(spark):
+    # Crash i shares a vehicle with crash i + 1: one chain of 200 crashes.
+    pairs = [(i, f"V{i}") for i in range(200)] + [(i + 1, f"V{i}") for i in range(199)]
+    edges = spark.createDataFrame(pairs, "CRASH_ID long, VIN string")
+    labels = bipartite_components(edges, "CRASH_ID", "VIN", max_rounds=20)
+    assert {r.label for r in labels.collect()} == {0}
+    assert labels.count() == 200
