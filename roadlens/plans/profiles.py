@@ -84,10 +84,16 @@ WHERE contains(VEH_BODY_STYL_ID, 'MOTORCYCLE') GROUP BY VEH_MAKE_ID
 
 
 def makes_without_casualties(units: DataFrame) -> DataFrame:
-    """Makes never seen on a unit row with an injury or death."""
-    casualty = P.is_true((F.col("TOT_INJRY_CNT").cast("bigint") + F.col("DEATH_CNT").cast("bigint")) > 0)
-    return (units.groupBy("VEH_MAKE_ID").agg(F.count_if(casualty).alias("_c"))
-                 .where(F.col("_c") == 0).select("VEH_MAKE_ID"))
+    """Makes never seen on a unit row with an injury or death.
+
+    All makes except those with a casualty row: ``subtract`` is EXCEPT
+    DISTINCT, which compares NULL as equal to NULL, so a NULL make is kept
+    or removed like any other value.  Spark plans it as a null-safe anti-join
+    of two partially aggregated distinct sets.
+    """
+    makes = units.select("VEH_MAKE_ID")
+    casualty = (F.col("TOT_INJRY_CNT").cast("bigint") + F.col("DEATH_CNT").cast("bigint")) > 0
+    return makes.subtract(units.where(casualty).select("VEH_MAKE_ID"))
 
 
 MAKES_WITHOUT_CASUALTIES_SQL = """
