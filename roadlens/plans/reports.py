@@ -11,6 +11,7 @@ or window over the whole log is needed.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -23,14 +24,40 @@ from roadlens.sources.tables import COPY_KEYS, REPORTS, UNITS, read_table
 ORDER_FIELDS = ("RPT_VERSION", "RECEIVED_TS", "SUBMISSION_ID")
 CURRENT_COLUMNS = ("SUBMISSION_ID", "RPT_VERSION", "RPT_STATUS", "CRASH_TS", "CNTY_NAME",
                    "LATITUDE", "LONGITUDE")
+# Columns kept in the current-report table: the ordering fields and the report.
+TABLE_COLUMNS = ("RPT_VERSION", "RECEIVED_TS", "SUBMISSION_ID", "RPT_STATUS", "CRASH_TS", "CNTY_NAME",
+                 "LATITUDE", "LONGITUDE")
 
 
-def current_reports(reports: DataFrame, columns: Sequence[str] = CURRENT_COLUMNS) -> DataFrame:
-    """One row per crash with a current (non-void) report, with ``columns``."""
+def best_reports(reports: DataFrame, columns: Sequence[str] = TABLE_COLUMNS) -> DataFrame:
+    """Per crash, its row with the highest (version, arrival, submission id), voids included."""
     payload = [c for c in dict.fromkeys(["RPT_STATUS", *columns]) if c not in ORDER_FIELDS]
     best = reports.groupBy("CRASH_ID").agg(F.max(F.struct(*ORDER_FIELDS, *payload)).alias("_r"))
-    flat = best.select("CRASH_ID", *[F.col(f"_r.{c}").alias(c) for c in (*ORDER_FIELDS, *payload)])
-    return flat.where(F.upper(F.col("RPT_STATUS")) != "VOID").select("CRASH_ID", *columns)
+    return best.select("CRASH_ID", *[F.col(f"_r.{c}").alias(c) for c in (*ORDER_FIELDS, *payload)])
+
+
+def current_reports(reports: DataFrame, columns: Sequence[str] = CURRENT_COLUMNS) -> DataFrame:
+    """One row per crash with a current (non-void) report, with ``columns``."""
+    best = best_reports(reports, columns)
+    return best.where(F.upper(F.col("RPT_STATUS")) != "VOID").select("CRASH_ID", *columns)
+
+
+def merge_into_current_table(reports: DataFrame, table: str) -> None:
+    """Merge a batch of submissions into the current-report table at ``table``.
+
+    The table is a log of per-crash best rows (void rows included, as
+    deletion markers), one partition per merge; reading it takes the best
+    row per crash over all merges.  Taking a maximum is order-independent and
+    idempotent, so merges may arrive in any order and re-merging the same
+    submissions leaves the current table unchanged.
+    """
+    run = int(time.time() * 1000)
+    best_reports(reports).write.mode("append").parquet(f"{table.rstrip('/')}/batch_id={run}")
+
+
+def read_current_table(spark: SparkSession, table: str, columns: Sequence[str] = CURRENT_COLUMNS) -> DataFrame:
+    """The current report of every crash in the table; voided crashes have none."""
+    return current_reports(spark.read.parquet(table).drop("batch_id"), columns)
 
 
 CURRENT_SQL = """cur AS (

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from roadlens.plans.reports import ORDER_FIELDS
+from roadlens.plans.reports import best_reports, read_current_table
 from roadlens.streaming.sinks import latest_per_key, read_batches, write_batch
 from roadlens.streaming.sources import utc_instant, utc_wall_clock
 
@@ -39,28 +39,22 @@ def start_report_upsert(submissions: DataFrame, table: str, checkpoint: str,
     A streaming aggregation holds, per crash, the maximum of (version,
     arrival, submission id) with the report fields; it only grows, so a late
     older version never replaces a newer one.  Each micro-batch merges the
-    crashes whose current report it touched into the table as a change
-    batch; a void current report is written as a deletion marker.
+    crashes whose best row it changed into the current-report table (see
+    ``plans.reports.merge_into_current_table``); a void best row is the
+    deletion marker that removes the crash from the current table.
     """
-    payload = [c for c in UPSERT_COLUMNS if c not in ORDER_FIELDS]
-    best = (submissions.groupBy("CRASH_ID")
-                       .agg(F.max(F.struct(*ORDER_FIELDS, *payload)).alias("_r"))
-                       .select("CRASH_ID", *[F.col(f"_r.{c}").alias(c) for c in (*ORDER_FIELDS, *payload)]))
+    best = best_reports(submissions)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        changes = batch.withColumn("deleted", F.upper(F.col("RPT_STATUS")) == "VOID")
-        write_batch(changes.select("CRASH_ID", *UPSERT_COLUMNS, "deleted"), table, batch_id)
+        write_batch(batch, table, batch_id)
 
     return _start(best.writeStream.outputMode("update").foreachBatch(merge), checkpoint, trigger,
                   "report_upsert")
 
 
-def read_current_table(spark: SparkSession, table: str) -> DataFrame:
-    """The current-report table: latest change per crash, deletions applied."""
-    changes = read_batches(spark, table, "CRASH_ID bigint, SUBMISSION_ID bigint, RPT_VERSION int, "
-                                         "RPT_STATUS string, CRASH_TS timestamp_ntz, deleted boolean")
-    latest = latest_per_key(changes, ["CRASH_ID"])
-    return latest.where(~F.col("deleted")).select("CRASH_ID", *UPSERT_COLUMNS)
+def read_upserted_reports(spark: SparkSession, table: str) -> DataFrame:
+    """The current-report table kept by :func:`start_report_upsert`."""
+    return read_current_table(spark, table, UPSERT_COLUMNS)
 
 
 # ---------------------------------------------------------------- exactly-once pass-through

@@ -58,3 +58,29 @@ def test_current_version_rules(spark):
     df = spark.createDataFrame(rows, SCHEMA)
     got = {r.CRASH_ID: (r.SUBMISSION_ID, r.CNTY_NAME) for r in R.current_reports(df).collect()}
     assert got == {10: (2, "B"), 30: (7, "Y")}
+
+
+def test_merge_into_current_table_is_idempotent_and_order_free(spark, scratch_dir):
+    t = dt.datetime(2024, 1, 1)
+    later = dt.datetime(2024, 2, 1)
+    first = spark.createDataFrame([(1, 10, 1, "ORIGINAL", t, t, "A", None, None),
+                                   (2, 20, 1, "ORIGINAL", t, t, "A", None, None)], SCHEMA)
+    second = spark.createDataFrame([(3, 10, 2, "AMENDED", t, later, "B", None, None),
+                                    (4, 20, 2, "VOID", t, later, "A", None, None)], SCHEMA)
+    table = os.path.join(scratch_dir, "current")
+    R.merge_into_current_table(second, table)
+    R.merge_into_current_table(first, table)          # an older log merged later changes nothing
+    once = sorted(tuple(r) for r in R.read_current_table(spark, table).collect())
+    R.merge_into_current_table(second, table)         # re-merging the same log leaves it unchanged
+    assert sorted(tuple(r) for r in R.read_current_table(spark, table).collect()) == once
+    assert [(r[0], r[1], r[5]) for r in once] == [(10, 3, "B")]
+
+
+def test_null_crash_id_fails_the_load(spark):
+    from roadlens.plans.linkage import extract_quality_report
+    from roadlens.sources.tables import RECORD_TABLES, read_table
+    from tests.conftest import data_root
+    tables = {n: read_table(spark, os.path.join(data_root(), "sf0.001"), n) for n in RECORD_TABLES}
+    tables["crash_damages"] = spark.createDataFrame([(None, "NONE")], "CRASH_ID long, DAMAGED_PROPERTY string")
+    with pytest.raises(Exception, match="NULL in key column CRASH_ID"):
+        extract_quality_report(tables).collect()

@@ -50,7 +50,7 @@ def test_upsert_keeps_highest_version_and_applies_voids(spark, scratch_dir):
                   report(5, 20, 2, "Void", T0, T0 + dt.timedelta(days=2)),
                   report(3, 10, 2, "AMENDED", T0, T0 + dt.timedelta(days=1))])
     land.run(start)
-    got = {r.CRASH_ID: (r.SUBMISSION_ID, r.RPT_VERSION) for r in SR.read_current_table(spark, table).collect()}
+    got = {r.CRASH_ID: (r.SUBMISSION_ID, r.RPT_VERSION) for r in SR.read_upserted_reports(spark, table).collect()}
     assert got == {10: (3, 2)}
 
 
