@@ -8,7 +8,7 @@ each task summarises its rows and only the sketches cross the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlens.sources.tables import PERSONS, UNITS, distinct_rows, read_table
@@ -48,15 +48,14 @@ def frequent_makes_approx(units: DataFrame, share: float = 0.02) -> DataFrame:
     """Makes holding at least ``share`` of all unit rows, with their row counts.
 
     Counts are exact per-make partial aggregates (a few bytes per make and
-    task), so the estimate has no error; the share is taken against the
-    total of the per-make counts.
+    task), so the estimate has no error.
     """
-    counts = units.groupBy("VEH_MAKE_ID").agg(F.count(F.lit(1)).alias("_n"))
-    # The total over the per-make counts (NULL make included) is every row;
-    # the window runs over one row per make.
-    with_total = counts.withColumn("_total", F.sum("_n").over(Window.partitionBy()))
-    return (with_total.where(F.col("VEH_MAKE_ID").isNotNull() & (F.col("_n") >= F.lit(share) * F.col("_total")))
-                      .select("VEH_MAKE_ID", F.col("_n").cast("double").alias("units_estimate")))
+    # The row total is a scalar subquery: computed once (from Parquet
+    # metadata when no filter applies) and compared inside each task.
+    total = units.agg(F.count(F.lit(1))).scalar()
+    counts = units.where(F.col("VEH_MAKE_ID").isNotNull()).groupBy("VEH_MAKE_ID").agg(F.count(F.lit(1)).alias("_n"))
+    return (counts.where(F.col("_n") >= F.lit(share) * total)
+                  .select("VEH_MAKE_ID", F.col("_n").cast("double").alias("units_estimate")))
 
 
 def sampled_casualty_estimate(units: DataFrame, fraction: float = 0.01, seed: int = 20240101) -> DataFrame:
