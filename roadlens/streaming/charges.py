@@ -14,13 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from roadlens.sources.charge_files import CHARGE_COLUMNS, classify_lines, parsed_charges, quarantined_lines
+from roadlens.streaming.dedup import drop_copies
 from roadlens.streaming.reports import CATCH_UP
 from roadlens.streaming.sinks import read_batches, write_batch
 
 
 def start_charge_ingest(lines: DataFrame, charges_table: str, quarantine_table: str, checkpoint: str,
                         trigger: dict | None = None) -> StreamingQuery:
-    firsts = lines.dropDuplicates(["FILE_NAME", "LINE_NBR"])
+    firsts = drop_copies(lines, ["FILE_NAME", "LINE_NBR"])
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
         classified = classify_lines(batch, deduplicate=False).persist()

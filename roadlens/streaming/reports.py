@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from roadlens.plans.reports import best_reports, read_current_table
+from roadlens.streaming.dedup import drop_copies
 from roadlens.streaming.sinks import latest_per_key, read_batches, write_batch
 from roadlens.streaming.sources import utc_instant, utc_wall_clock
 
@@ -63,12 +64,12 @@ def start_report_dedup(submissions: DataFrame, output: str, checkpoint: str,
                        trigger: dict | None = None) -> StreamingQuery:
     """Append each submission once, dropping resent copies however late.
 
-    The set of seen submission ids is kept in the state store (use the
-    RocksDB provider for large state); the file sink's commit log makes the
-    append exactly-once across restarts.
+    The set of seen submission ids is kept in the state store (RocksDB for
+    large state), with copies spread before they meet (``drop_copies``); the
+    file sink's commit log makes the append exactly-once across restarts.
     """
-    firsts = (submissions.dropDuplicates(["SUBMISSION_ID"])
-                         .select("SUBMISSION_ID", "CRASH_ID", "RPT_VERSION", "RECEIVED_TS"))
+    firsts = drop_copies(submissions, ["SUBMISSION_ID"]).select("SUBMISSION_ID", "CRASH_ID", "RPT_VERSION",
+                                                                "RECEIVED_TS")
     return _start(firsts.writeStream.outputMode("append").format("parquet").option("path", output),
                   checkpoint, trigger, "report_dedup")
 
@@ -82,7 +83,7 @@ def read_dedup_output(spark: SparkSession, output: str) -> DataFrame:
 def start_late_routing(submissions: DataFrame, main_table: str, late_table: str, checkpoint: str,
                        late_after_days: int = 30, trigger: dict | None = None) -> StreamingQuery:
     """Route each distinct submission to the main or the late table, never both."""
-    firsts = submissions.dropDuplicates(["SUBMISSION_ID"]).select(
+    firsts = drop_copies(submissions, ["SUBMISSION_ID"]).select(
         "SUBMISSION_ID", "CRASH_ID",
         (F.col("RECEIVED_TS") > F.col("CRASH_TS") + F.make_interval(days=F.lit(late_after_days))).alias("is_late"))
 
@@ -113,7 +114,7 @@ def start_hourly_counts(submissions: DataFrame, table: str, checkpoint: str,
     No watermark: every row counts however late, so window state is kept;
     each micro-batch writes the windows it changed.
     """
-    originals = submissions.where(F.col("RPT_VERSION") == 1).dropDuplicates(["SUBMISSION_ID"])
+    originals = drop_copies(submissions.where(F.col("RPT_VERSION") == 1), ["SUBMISSION_ID"])
     counts = (originals.groupBy(F.window("CRASH_TS", "1 hour").start.alias("window_start"), "CNTY_NAME")
                        .agg(F.count(F.lit(1)).alias("reports")))
 

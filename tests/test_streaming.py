@@ -144,3 +144,15 @@ def test_running_totals_across_restart(spark, scratch_dir):
     land.run(start)
     got = {r.VEH_MAKE_ID: (r.units, r.injuries, r.deaths) for r in SU.read_running_casualties(spark, table).collect()}
     assert got == {"FORD": (3, 4, 0), None: (1, 0, 1)}
+
+
+def test_hot_resent_submission_passes_once(spark, scratch_dir):
+    land = Landing(spark, scratch_dir, REPORT_SCHEMA)
+    out = os.path.join(scratch_dir, "out")
+    start = lambda s, c: SR.start_report_dedup(s, out, c)
+    hot = report(7, 70, 1, "ORIGINAL", T0, T0)
+    land.deliver([hot] * 3000 + [report(8, 80, 1, "ORIGINAL", T0, T0)])
+    land.run(start)
+    land.deliver([hot] * 500)
+    land.run(start)
+    assert sorted(r.SUBMISSION_ID for r in SR.read_dedup_output(spark, out).collect()) == [7, 8]
