@@ -213,9 +213,11 @@ def start_fatal_crash_alerts(submissions: DataFrame, units: DataFrame, output: s
     a per-crash state flag makes sure a crash alerts once, also across
     restarts.  The county is taken from the earliest-received original.
     """
-    originals = (submissions.where(F.col("RPT_VERSION") == 1)
-                            .select("CRASH_ID", "SUBMISSION_ID", "RECEIVED_TS", "CNTY_NAME")
-                            .join(fatal_crashes(units), "CRASH_ID"))
+    # Copies are removed first, so a crash's group holds its distinct
+    # original submissions only (a handful), however often one is resent.
+    originals = (drop_copies(submissions.where(F.col("RPT_VERSION") == 1), ["SUBMISSION_ID"])
+                 .select("CRASH_ID", "SUBMISSION_ID", "RECEIVED_TS", "CNTY_NAME")
+                 .join(fatal_crashes(units), "CRASH_ID"))
     alerts = originals.groupBy("CRASH_ID").applyInPandasWithState(
         _alert_once, ALERT_SCHEMA, ALERT_STATE, "append", GroupStateTimeout.NoTimeout)
     return _start(alerts.writeStream.outputMode("append").format("parquet").option("path", output),
