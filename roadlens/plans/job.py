@@ -33,7 +33,7 @@ from roadlens.plans import analyses as A
 from roadlens.session import build_session, scratch_folder
 from roadlens.sources.csv_io import write_csv
 from roadlens.sources.tables import (
-    CHARGES, DAMAGES, ENDORSEMENTS, PERSONS, RECORD_TABLES, UNITS, CrashTables, table_path,
+    CHARGES, DAMAGES, ENDORSEMENTS, PERSONS, RECORD_TABLES, RESTRICTIONS, UNITS, CrashTables, table_path,
 )
 
 
@@ -92,6 +92,23 @@ class JobError(RuntimeError):
     pass
 
 
+# Flat config keys naming one extract each, as existing job configs write
+# them; such configs point at CSV files.
+FLAT_TABLE_KEYS = {
+    "charge_use": CHARGES, "damages_use": DAMAGES, "endorse_use": ENDORSEMENTS,
+    "primary_person_use": PERSONS, "restrict_use": RESTRICTIONS, "units_use": UNITS,
+}
+
+
+def normalise_config(config: Mapping) -> dict:
+    """Accept ``{"tables": {...}}`` or the flat per-extract keys (CSV)."""
+    if "tables" in config:
+        return dict(config)
+    tables = {FLAT_TABLE_KEYS[k]: v for k, v in config.items() if k in FLAT_TABLE_KEYS}
+    return {"tables": tables, "format": config.get("format", "csv"),
+            "output_file_path": dict(config.get("output_file_path", {}))}
+
+
 def check_plan(keys: list[str], outputs: Mapping[str, str]) -> None:
     """Reject unknown keys, missing outputs and shared output folders, before any read."""
     unknown = [k for k in keys if k not in ANALYSES]
@@ -130,6 +147,7 @@ def run_analysis(tables: Mapping[str, DataFrame], key: str, output_path: str) ->
 
 def run_job(spark: SparkSession, config: Mapping, keys: list[str], echo: bool = True) -> dict[str, int]:
     """Run ``keys`` from ``config``; return rows written per key."""
+    config = normalise_config(config)
     outputs = config.get("output_file_path", {})
     check_plan(keys, outputs)
     tables = CrashTables(spark, paths=config["tables"], fmt=config.get("format", "parquet"))
@@ -199,13 +217,14 @@ def analysis_by_key_from(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(description="Run crash analyses from a config file.")
-    parser.add_argument("--config", required=True, help="JSON config with tables and output folders")
+    parser.add_argument("-i", "--config", "--inp_config", dest="config", default="config/config.json",
+                        help="JSON config with tables and output folders")
     group = parser.add_mutually_exclusive_group(required=True)
-    group.add_argument("--key", action="append", help="analysis key (repeatable)")
+    group.add_argument("-k", "--key", action="append", help="analysis key (repeatable)")
     group.add_argument("--all", action="store_true", help="run all eight analyses")
     args = parser.parse_args(argv)
     with open(args.config) as fh:
-        config = json.load(fh)
+        config = normalise_config(json.load(fh))
     keys = list(ANALYSES) if args.all else args.key
     try:
         check_plan(keys, config.get("output_file_path", {}))

@@ -91,3 +91,21 @@ def test_job_from_csv_extracts(spark, small_dir, scratch_dir):
     from_parquet = job.folder_config(small_dir, os.path.join(scratch_dir, "pq_out"))
     assert job.run_job(spark, from_csv, list(job.ANALYSES), echo=False) == \
         job.run_job(spark, from_parquet, list(job.ANALYSES), echo=False)
+
+
+def test_flat_config_keys_read_csv(spark, small_dir, scratch_dir):
+    from roadlens.sources.tables import read_table
+    flat = {}
+    for key, name in job.FLAT_TABLE_KEYS.items():
+        path = os.path.join(scratch_dir, "in", f"{name}.csv")
+        write_csv(read_table(spark, small_dir, name), path)
+        flat[key] = path
+    flat["output_file_path"] = {"count_male": os.path.join(scratch_dir, "out", "count_male_crash.csv")}
+    _, male = duck_rows(small_dir, "SELECT count(*) FROM crash_persons WHERE PRSN_GNDR_ID = 'MALE' AND DEATH_CNT = 1")
+    assert job.run_job(spark, flat, ["count_male"], echo=False) == {"count_male": male[0][0]}
+
+
+def test_cli_short_flags(tmp_path):
+    conf = tmp_path / "c.json"
+    conf.write_text(json.dumps({"units_use": "u.csv", "output_file_path": {}}))
+    assert job.main(["-i", str(conf), "-k", "count_male"]) == 2      # no output folder configured
