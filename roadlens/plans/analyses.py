@@ -203,9 +203,10 @@ QUALIFY n = max(n) OVER (PARTITION BY VEH_BODY_STYL_ID)
 def top_alcohol_zips(units: DataFrame, persons: DataFrame, k: int = 5) -> DataFrame:
     """Driver zips with most unit-person pairs in crashes whose unit cites alcohol.
 
-    The established definition pairs every unit with every person of the crash.  The pair
-    count per zip is sum over crashes of (citing units) x (persons with the
-    zip), computed from per-crash counts so no pair is materialised.
+    The established definition pairs every unit with every person of the
+    crash.  The pair count per zip is the sum over crashes of (citing units)
+    x (persons with the zip), computed from per-crash counts so no pair is
+    materialised.
     """
     citing = counted(units.where(P.cites_alcohol()), KEY, "_c0")
     zips = counted(persons.where(F.col("DRVR_ZIP").isNotNull()), KEY, "_c1", groups="DRVR_ZIP")
@@ -263,11 +264,12 @@ def insured_undamaged_crash_rows(damages: DataFrame, units: DataFrame) -> DataFr
     unit_rows = _insured_damaged_units(units, P.DAMAGE_LEVEL_4_UP)
     # min of a struct compares field by field: the lowest unit number wins,
     # the remaining fields break ties between copies deterministically.
-    fields = [c for c in unit_rows.columns if c != KEY]
-    first_unit = unit_rows.groupBy(KEY).agg(F.min(F.struct(*fields)).alias("_u"))
+    fields = [c for c in unit_rows.columns if c not in (KEY, "UNIT_NBR")]
+    first_unit = unit_rows.groupBy(KEY).agg(F.min(F.struct("UNIT_NBR", *fields)).alias("_u"))
     none_rows = damages.where(F.col("DAMAGED_PROPERTY") == "NONE").dropDuplicates([KEY])
     joined = none_rows.join(first_unit, KEY)
-    return joined.select(KEY, *[c for c in damages.columns if c != KEY], "_u.*")
+    unit_cols = [F.col(f"_u.{c}").alias(c) for c in unit_rows.columns if c != KEY]
+    return joined.select(KEY, *[c for c in damages.columns if c != KEY], *unit_cols)
 
 
 def insured_undamaged_crash_count(damages: DataFrame, units: DataFrame) -> DataFrame:
