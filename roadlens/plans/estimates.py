@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlens.sources.tables import PERSONS, UNITS, distinct_rows, read_table
+from roadlens.sources.tables import PERSONS, REPORTS, UNITS, distinct_rows, read_table
 
 UNIT_KEY = ["CRASH_ID", "UNIT_NBR"]
 
@@ -58,6 +58,17 @@ def frequent_makes_approx(units: DataFrame, share: float = 0.02) -> DataFrame:
                   .select("VEH_MAKE_ID", F.col("_n").cast("double").alias("units_estimate")))
 
 
+def agency_report_latency(reports: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
+    """Per reporting agency: distinct submissions and the median and 90th
+    percentile of hours from crash to receipt (approximate quantiles)."""
+    subs = reports.dropDuplicates(["SUBMISSION_ID"])
+    hours = F.timestamp_diff("SECOND", F.col("CRASH_TS"), F.col("RECEIVED_TS")) / F.lit(3600.0)
+    q = F.percentile_approx(hours, [0.5, 0.9], accuracy)
+    return (subs.groupBy("AGENCY_NAME").agg(F.count(F.lit(1)).alias("submissions"), q.alias("_q"))
+                .select("AGENCY_NAME", "submissions", F.col("_q")[0].alias("median_hours"),
+                        F.col("_q")[1].alias("p90_hours")))
+
+
 def sampled_casualty_estimate(units: DataFrame, fraction: float = 0.01, seed: int = 20240101) -> DataFrame:
     """Casualties per make scaled up from a Bernoulli sample of unit rows."""
     sample = units.sample(withReplacement=False, fraction=fraction, seed=seed)
@@ -90,3 +101,7 @@ def frequent_makes_approx_from(spark: SparkSession, d: str) -> DataFrame:
 
 def sampled_casualty_estimate_from(spark: SparkSession, d: str) -> DataFrame:
     return sampled_casualty_estimate(_t(spark, d, UNITS))
+
+
+def agency_report_latency_from(spark: SparkSession, d: str) -> DataFrame:
+    return agency_report_latency(_t(spark, d, REPORTS))

@@ -483,6 +483,50 @@ SELECT *, CASE WHEN charged_units > 0 THEN speeding_units / charged_units END AS
 """
 
 
+def helmet_use_by_age_band(units: DataFrame, persons: DataFrame) -> DataFrame:
+    """Motorcycle riders by helmet use and age band, with deaths and fatality rate.
+
+    Riders are distinct persons matched to their own distinct unit whose body
+    style contains MOTORCYCLE; NULL helmet use is a group of its own.
+    """
+    pairs = _unit_person_pairs(units, persons, ["VEH_BODY_STYL_ID"],
+                               ["PRSN_HELMET_ID", "PRSN_INJRY_SEV_ID", "PRSN_AGE"])
+    riders = pairs.where(F.col("VEH_BODY_STYL_ID").contains("MOTORCYCLE")).withColumn("age_band", L.age_band())
+    return (riders.groupBy("PRSN_HELMET_ID", "age_band")
+                  .agg(F.count(F.lit(1)).alias("riders"),
+                       F.count_if(F.col("PRSN_INJRY_SEV_ID") == "KILLED").alias("killed"))
+                  .withColumn("fatality_rate", F.col("killed") / F.col("riders")))
+
+
+HELMET_USE_BY_AGE_BAND_SQL = f"""
+WITH u AS (SELECT DISTINCT * FROM crash_units), p AS (SELECT DISTINCT * FROM crash_persons),
+r AS (SELECT p.PRSN_HELMET_ID, {_BAND_SQL} AS age_band, p.PRSN_INJRY_SEV_ID
+      FROM u JOIN p ON u.CRASH_ID = p.CRASH_ID AND u.UNIT_NBR = p.UNIT_NBR
+      WHERE contains(u.VEH_BODY_STYL_ID, 'MOTORCYCLE'))
+SELECT PRSN_HELMET_ID, age_band, count(*) AS riders,
+       count(*) FILTER (WHERE PRSN_INJRY_SEV_ID = 'KILLED') AS killed,
+       (count(*) FILTER (WHERE PRSN_INJRY_SEV_ID = 'KILLED')) / count(*) AS fatality_rate
+FROM r GROUP BY 1, 2
+"""
+
+
+def multi_offence_drivers(charges: DataFrame, persons: DataFrame, min_categories: int = 2) -> DataFrame:
+    """Per licence type: charged drivers and those charged in several offence categories.
+
+    A driver is a (crash, unit); categories come from ``charge_category``
+    (missing charges are not a category).  Drivers without a person row fall
+    in the NULL licence type.
+    """
+    cats = (charges.select("CRASH_ID", "UNIT_NBR", L.charge_category().alias("category"))
+                   .where(F.col("category") != "missing").distinct()
+                   .groupBy(*UNIT_KEY).agg(F.count(F.lit(1)).alias("_categories")))
+    types = distinct_rows(persons, PERSONS).groupBy(*UNIT_KEY).agg(F.min("DRVR_LIC_TYPE_ID").alias("DRVR_LIC_TYPE_ID"))
+    return (cats.join(types, UNIT_KEY, "left")
+                .groupBy("DRVR_LIC_TYPE_ID")
+                .agg(F.count(F.lit(1)).alias("charged_drivers"),
+                     F.count_if(F.col("_categories") >= min_categories).alias("multi_category_drivers")))
+
+
 # ---------------------------------------------------------------- charges
 
 def charge_category_counts(charges: DataFrame) -> DataFrame:
@@ -543,6 +587,22 @@ GROUP BY 1
 """
 
 
+MULTI_OFFENCE_DRIVERS_SQL = r"""
+WITH t AS (SELECT CRASH_ID, UNIT_NBR, upper(regexp_replace(CHARGE, '^\s+|\s+$', '', 'g')) AS x FROM crash_charges),
+c AS (SELECT DISTINCT CRASH_ID, UNIT_NBR,
+        CASE WHEN x IS NULL OR x = '' THEN 'missing'
+             WHEN contains(x, 'SPEED') THEN 'speed'
+             WHEN contains(x, 'INTOX') OR contains(x, 'DWI') OR contains(x, 'OPEN CONTAINER') THEN 'alcohol'
+             WHEN contains(x, 'INSURANCE') OR contains(x, 'FINANCIAL') THEN 'insurance'
+             WHEN contains(x, 'LICENSE') THEN 'licence'
+             ELSE 'other' END AS category FROM t),
+d AS (SELECT CRASH_ID, UNIT_NBR, count(*) AS k FROM c WHERE category <> 'missing' GROUP BY 1, 2),
+p AS (SELECT CRASH_ID, UNIT_NBR, min(DRVR_LIC_TYPE_ID) AS DRVR_LIC_TYPE_ID FROM crash_persons GROUP BY 1, 2)
+SELECT p.DRVR_LIC_TYPE_ID, count(*) AS charged_drivers, count(*) FILTER (WHERE d.k >= 2) AS multi_category_drivers
+FROM d LEFT JOIN p ON d.CRASH_ID = p.CRASH_ID AND d.UNIT_NBR = p.UNIT_NBR GROUP BY 1
+"""
+
+
 # ---------------------------------------------------------------- loaders
 
 def _t(spark, d, name):
@@ -647,3 +707,11 @@ def unit_severity_by_damage_level_from(spark: SparkSession, d: str) -> DataFrame
 
 def make_speeding_share_from(spark: SparkSession, d: str) -> DataFrame:
     return make_speeding_share(_t(spark, d, UNITS), _t(spark, d, CHARGES))
+
+
+def helmet_use_by_age_band_from(spark: SparkSession, d: str) -> DataFrame:
+    return helmet_use_by_age_band(_t(spark, d, UNITS), _t(spark, d, PERSONS))
+
+
+def multi_offence_drivers_from(spark: SparkSession, d: str) -> DataFrame:
+    return multi_offence_drivers(_t(spark, d, CHARGES), _t(spark, d, PERSONS))

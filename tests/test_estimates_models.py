@@ -135,3 +135,18 @@ def test_components_long_chain(spark):
     labels = bipartite_components(edges, "CRASH_ID", "VIN", max_rounds=20)
     assert {r.label for r in labels.collect()} == {0}
     assert labels.count() == 200
+
+
+def test_agency_latency_rank_bounds(spark, sf_dir):
+    got = {r.AGENCY_NAME: r for r in S.agency_report_latency_from(spark, sf_dir).collect()}
+    _, lat = duck_rows(sf_dir, """
+        SELECT AGENCY_NAME, list(date_diff('second', CRASH_TS, RECEIVED_TS) / 3600.0 ORDER BY 1)
+        FROM (SELECT DISTINCT * FROM crash_reports) GROUP BY 1""")
+    for agency, values in lat:
+        values = sorted(values)
+        n = len(values)
+        row = got[agency]
+        assert row.submissions == n
+        for q, v in ((0.5, row.median_hours), (0.9, row.p90_hours)):
+            ranks = [i for i, a in enumerate(values, start=1) if abs(a - v) < 1e-9]
+            assert ranks and min(abs(r - q * n) for r in ranks) <= 0.01 * n + 1
