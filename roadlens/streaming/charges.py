@@ -15,12 +15,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from roadlens.sources.charge_files import CHARGE_COLUMNS, classify_lines, parsed_charges, quarantined_lines
 from roadlens.streaming.dedup import drop_copies
-from roadlens.streaming.reports import CATCH_UP
+from roadlens.streaming.runner import start_query
 from roadlens.streaming.sinks import read_batches, write_batch
 
 
 def start_charge_ingest(lines: DataFrame, charges_table: str, quarantine_table: str, checkpoint: str,
-                        trigger: dict | None = None) -> StreamingQuery:
+                        trigger: dict | None = None,
+                        state_partitions: int | None = None) -> StreamingQuery:
     firsts = drop_copies(lines, ["FILE_NAME", "LINE_NBR"])
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
@@ -31,9 +32,8 @@ def start_charge_ingest(lines: DataFrame, charges_table: str, quarantine_table:
         finally:
             classified.unpersist()
 
-    return (firsts.writeStream.outputMode("append").foreachBatch(ingest)
-                  .option("checkpointLocation", checkpoint).queryName("charge_ingest")
-                  .trigger(**(trigger or CATCH_UP)).start())
+    return start_query(firsts.writeStream.outputMode("append").foreachBatch(ingest),
+                       firsts.sparkSession, checkpoint, "charge_ingest", trigger, state_partitions)
 
 
 def read_ingested_charges(spark: SparkSession, charges_table: str) -> DataFrame:

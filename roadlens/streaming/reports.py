@@ -6,6 +6,8 @@ the started ``StreamingQuery``.  State lives in the state store under the
 checkpoint, so a stopped job resumes where it left off with no lost or
 doubled effect.  ``trigger`` defaults to processing everything available and
 stopping; pass ``{"processingTime": "1 minute"}`` to run continuously.
+``state_partitions`` sets the number of state partitions of a new
+checkpoint (see ``streaming.runner``).
 """
 
 from __future__ import annotations
@@ -17,15 +19,13 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from roadlens.plans.reports import best_reports, read_current_table
 from roadlens.streaming.dedup import drop_copies
+from roadlens.streaming.runner import start_query
 from roadlens.streaming.sinks import latest_per_key, read_batches, write_batch
 from roadlens.streaming.sources import utc_instant, utc_wall_clock
 
-CATCH_UP = {"availableNow": True}
-
-
-def _start(writer, checkpoint: str, trigger: dict | None, name: str) -> StreamingQuery:
-    return (writer.option("checkpointLocation", checkpoint).queryName(name)
-                  .trigger(**(trigger or CATCH_UP)).start())
+def _start(df: DataFrame, writer, checkpoint: str, trigger: dict | None, name: str,
+           state_partitions: int | None) -> StreamingQuery:
+    return start_query(writer, df.sparkSession, checkpoint, name, trigger, state_partitions)
 
 
 # ---------------------------------------------------------------- current-report upsert
@@ -34,7 +34,8 @@ UPSERT_COLUMNS = ("SUBMISSION_ID", "RPT_VERSION", "RPT_STATUS", "CRASH_TS")
 
 
 def start_report_upsert(submissions: DataFrame, table: str, checkpoint: str,
-                        trigger: dict | None = None) -> StreamingQuery:
+                        trigger: dict | None = None,
+                        state_partitions: int | None = None) -> StreamingQuery:
     """Keep the current report of every crash in a table keyed by CRASH_ID.
 
     A streaming aggregation holds, per crash, the maximum of (version,
@@ -49,8 +50,8 @@ def start_report_upsert(submissions: DataFrame, table: str, checkpoint: str,
     def merge(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, table, batch_id)
 
-    return _start(best.writeStream.outputMode("update").foreachBatch(merge), checkpoint, trigger,
-                  "report_upsert")
+    return _start(best, best.writeStream.outputMode("update").foreachBatch(merge), checkpoint, trigger,
+                  "report_upsert", state_partitions)
 
 
 def read_upserted_reports(spark: SparkSession, table: str) -> DataFrame:
@@ -61,7 +62,8 @@ def read_upserted_reports(spark: SparkSession, table: str) -> DataFrame:
 # ---------------------------------------------------------------- exactly-once pass-through
 
 def start_report_dedup(submissions: DataFrame, output: str, checkpoint: str,
-                       trigger: dict | None = None) -> StreamingQuery:
+                       trigger: dict | None = None,
+                       state_partitions: int | None = None) -> StreamingQuery:
     """Append each submission once, dropping resent copies however late.
 
     The set of seen submission ids is kept in the state store (RocksDB for
@@ -70,8 +72,8 @@ def start_report_dedup(submissions: DataFrame, output: str, checkpoint: str,
     """
     firsts = drop_copies(submissions, ["SUBMISSION_ID"]).select("SUBMISSION_ID", "CRASH_ID", "RPT_VERSION",
                                                                 "RECEIVED_TS")
-    return _start(firsts.writeStream.outputMode("append").format("parquet").option("path", output),
-                  checkpoint, trigger, "report_dedup")
+    return _start(firsts, firsts.writeStream.outputMode("append").format("parquet").option("path", output),
+                  checkpoint, trigger, "report_dedup", state_partitions)
 
 
 def read_dedup_output(spark: SparkSession, output: str) -> DataFrame:
@@ -81,7 +83,8 @@ def read_dedup_output(spark: SparkSession, output: str) -> DataFrame:
 # ---------------------------------------------------------------- late-report routing
 
 def start_late_routing(submissions: DataFrame, main_table: str, late_table: str, checkpoint: str,
-                       late_after_days: int = 30, trigger: dict | None = None) -> StreamingQuery:
+                       late_after_days: int = 30, trigger: dict | None = None,
+                       state_partitions: int | None = None) -> StreamingQuery:
     """Route each distinct submission to the main or the late table, never both."""
     firsts = drop_copies(submissions, ["SUBMISSION_ID"]).select(
         "SUBMISSION_ID", "CRASH_ID",
@@ -95,8 +98,8 @@ def start_late_routing(submissions: DataFrame, main_table: str, late_table: str,
         finally:
             batch.unpersist()
 
-    return _start(firsts.writeStream.outputMode("append").foreachBatch(route), checkpoint, trigger,
-                  "late_routing")
+    return _start(firsts, firsts.writeStream.outputMode("append").foreachBatch(route), checkpoint, trigger,
+                  "late_routing", state_partitions)
 
 
 def read_routed(spark: SparkSession, main_table: str, late_table: str) -> DataFrame:
@@ -108,7 +111,8 @@ def read_routed(spark: SparkSession, main_table: str, late_table: str) -> DataFr
 # ---------------------------------------------------------------- hourly windows
 
 def start_hourly_counts(submissions: DataFrame, table: str, checkpoint: str,
-                        trigger: dict | None = None) -> StreamingQuery:
+                        trigger: dict | None = None,
+                        state_partitions: int | None = None) -> StreamingQuery:
     """Original reports per county and event-time hour, updated as late rows arrive.
 
     No watermark: every row counts however late, so window state is kept;
@@ -121,8 +125,8 @@ def start_hourly_counts(submissions: DataFrame, table: str, checkpoint: str,
     def merge(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, table, batch_id)
 
-    return _start(counts.writeStream.outputMode("update").foreachBatch(merge), checkpoint, trigger,
-                  "hourly_counts")
+    return _start(counts, counts.writeStream.outputMode("update").foreachBatch(merge), checkpoint, trigger,
+                  "hourly_counts", state_partitions)
 
 
 def read_hourly_counts(spark: SparkSession, table: str) -> DataFrame:
@@ -131,7 +135,8 @@ def read_hourly_counts(spark: SparkSession, table: str) -> DataFrame:
 
 
 def start_hourly_counts_with_watermark(submissions: DataFrame, output: str, checkpoint: str,
-                                       delay: str = "2 days", trigger: dict | None = None) -> StreamingQuery:
+                                       delay: str = "2 days", trigger: dict | None = None,
+                                       state_partitions: int | None = None) -> StreamingQuery:
     """Reports per county and event-time hour, final once the watermark passes.
 
     Rows whose crash time is older than the watermark (latest crash time
@@ -144,8 +149,8 @@ def start_hourly_counts_with_watermark(submissions: DataFrame, output: str, chec
     counts = (recent.groupBy(F.window("_event", "1 hour"), "CNTY_NAME")
                     .agg(F.count(F.lit(1)).alias("reports"))
                     .select(utc_wall_clock(F.col("window.start")).alias("window_start"), "CNTY_NAME", "reports"))
-    return _start(counts.writeStream.outputMode("append").format("parquet").option("path", output),
-                  checkpoint, trigger, "hourly_counts_watermark")
+    return _start(counts, counts.writeStream.outputMode("append").format("parquet").option("path", output),
+                  checkpoint, trigger, "hourly_counts_watermark", state_partitions)
 
 
 # ---------------------------------------------------------------- agency sessions
@@ -154,7 +159,8 @@ SESSION_GAP = "2 hours 1 microsecond"   # a gap of exactly two hours keeps the s
 
 
 def start_agency_sessions(submissions: DataFrame, table: str, checkpoint: str,
-                          delay: str = "1 hour", trigger: dict | None = None) -> StreamingQuery:
+                          delay: str = "1 hour", trigger: dict | None = None,
+                          state_partitions: int | None = None) -> StreamingQuery:
     """Sessions of each agency's submissions, split by more than two quiet hours.
 
     The stream arrives in arrival-time order, so a watermark on arrival time
@@ -170,8 +176,8 @@ def start_agency_sessions(submissions: DataFrame, table: str, checkpoint: str,
                            F.count(F.lit(1)).alias("submissions"))
                       .select("AGENCY_NAME", "session_start", "last_arrival", "submissions"))
 
-    return _start(sessions.writeStream.outputMode("append").format("parquet").option("path", table),
-                  checkpoint, trigger, "agency_sessions")
+    return _start(sessions, sessions.writeStream.outputMode("append").format("parquet").option("path", table),
+                  checkpoint, trigger, "agency_sessions", state_partitions)
 
 
 def read_agency_sessions(spark: SparkSession, table: str) -> DataFrame:
@@ -206,7 +212,8 @@ def _alert_once(key, batches, state: GroupState):
 
 
 def start_fatal_crash_alerts(submissions: DataFrame, units: DataFrame, output: str, checkpoint: str,
-                             trigger: dict | None = None) -> StreamingQuery:
+                             trigger: dict | None = None,
+                             state_partitions: int | None = None) -> StreamingQuery:
     """One alert per fatal crash when its first original report arrives.
 
     Original submissions are joined with the static per-crash death totals;
@@ -220,5 +227,5 @@ def start_fatal_crash_alerts(submissions: DataFrame, units: DataFrame, output: s
                  .join(fatal_crashes(units), "CRASH_ID"))
     alerts = originals.groupBy("CRASH_ID").applyInPandasWithState(
         _alert_once, ALERT_SCHEMA, ALERT_STATE, "append", GroupStateTimeout.NoTimeout)
-    return _start(alerts.writeStream.outputMode("append").format("parquet").option("path", output),
-                  checkpoint, trigger, "fatal_alerts")
+    return _start(alerts, alerts.writeStream.outputMode("append").format("parquet").option("path", output),
+                  checkpoint, trigger, "fatal_alerts", state_partitions)

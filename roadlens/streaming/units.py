@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from roadlens.streaming.reports import CATCH_UP
+from roadlens.streaming.runner import start_query
 from roadlens.streaming.sinks import latest_per_key, read_batches, write_batch
 
 
 def start_running_casualties(units: DataFrame, table: str, checkpoint: str,
-                             trigger: dict | None = None) -> StreamingQuery:
+                             trigger: dict | None = None,
+                             state_partitions: int | None = None) -> StreamingQuery:
     """Units, injuries and deaths per make, re-emitted for makes each batch touches.
 
     Rows count as given (repeats included); the totals live in the state
@@ -25,9 +26,8 @@ def start_running_casualties(units: DataFrame, table: str, checkpoint: str,
     def merge(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, table, batch_id)
 
-    return (totals.writeStream.outputMode("update").foreachBatch(merge)
-                  .option("checkpointLocation", checkpoint).queryName("running_casualties")
-                  .trigger(**(trigger or CATCH_UP)).start())
+    return start_query(totals.writeStream.outputMode("update").foreachBatch(merge),
+                       totals.sparkSession, checkpoint, "running_casualties", trigger, state_partitions)
 
 
 def read_running_casualties(spark: SparkSession, table: str) -> DataFrame:

@@ -156,3 +156,16 @@ def test_hot_resent_submission_passes_once(spark, scratch_dir):
     land.deliver([hot] * 500)
     land.run(start)
     assert sorted(r.SUBMISSION_ID for r in SR.read_dedup_output(spark, out).collect()) == [7, 8]
+
+
+def test_state_partitions_apply_to_the_query_only(spark, scratch_dir):
+    land = Landing(spark, scratch_dir, REPORT_SCHEMA)
+    out = os.path.join(scratch_dir, "out")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    land.deliver([report(1, 10, 1, "ORIGINAL", T0, T0), report(2, 11, 1, "ORIGINAL", T0, T0)])
+    land.run(lambda s, c: SR.start_report_dedup(s, out, c, state_partitions=3))
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    operators = os.path.join(scratch_dir, "checkpoint", "state")
+    for op in os.listdir(operators):
+        parts = [p for p in os.listdir(os.path.join(operators, op)) if p.isdigit()]
+        assert sorted(parts) == ["0", "1", "2"]
