@@ -8,11 +8,11 @@ Config (JSON)::
       "output_file_path": {"count_male": "out/count_male_crash.csv", ...}
     }
 
-Keys are the established analysis keys.  Unknown keys are rejected before
-any table is read, two keys sharing an output folder are rejected, every
-analysis writes its result table as CSV with a header (replacing what was
-there) and prints its answer, and any failure makes the process exit
-non-zero.  Usage::
+Keys are the established analysis keys.  Unknown keys, two keys sharing an
+output folder and output folders that already exist are rejected before any
+table is read (earlier results are never deleted); every analysis writes its
+result table as CSV with a header into its new folder and prints its answer,
+and any failure makes the process exit non-zero.  Usage::
 
     python -m roadlens.plans.job --config conf.json --key top_5_vehicle_brand
     spark-submit --py-files roadlens.zip roadlens/plans/job.py --config conf.json --all
@@ -145,11 +145,24 @@ def run_analysis(tables: Mapping[str, DataFrame], key: str, output_path: str) ->
         result.unpersist()
 
 
+def _existing(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def run_job(spark: SparkSession, config: Mapping, keys: list[str], echo: bool = True) -> dict[str, int]:
-    """Run ``keys`` from ``config``; return rows written per key."""
+    """Run ``keys`` from ``config``; return rows written per key.
+
+    Output folders must be new: earlier results are never deleted, so a key
+    whose folder exists is rejected before any table is read.
+    """
     config = normalise_config(config)
     outputs = config.get("output_file_path", {})
     check_plan(keys, outputs)
+    taken = [outputs[k] for k in keys if _existing(spark, outputs[k])]
+    if taken:
+        raise JobError(f"output folder(s) already exist, choose new ones: {', '.join(taken)}")
     tables = CrashTables(spark, paths=config["tables"], fmt=config.get("format", "parquet"))
     for name in RECORD_TABLES:
         if name not in config["tables"]:

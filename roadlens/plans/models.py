@@ -4,7 +4,8 @@ risk of a crash from road conditions, and map clusters of crash locations.
 Training, scoring and evaluation are distributed Spark ML stages (string
 indexing, one-hot encoding, logistic regression, k-means); rows are split
 into training and held-out sets by crash id, so all persons of a crash land
-on the same side.  Fitted models are saved to a folder the caller names.
+on the same side.  Fitted models are saved to a new folder the caller names
+(an existing folder is never replaced).
 """
 
 from __future__ import annotations
@@ -77,7 +78,7 @@ def _fit_and_score(rows: DataFrame, pipeline: Pipeline, keys, model_path: str |
     test = rows.where(_holdout())
     model = pipeline.fit(train)
     if model_path:
-        model.write().overwrite().save(model_path)
+        model.write().save(model_path)
     predicted = model.transform(test)
     auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction",
                                         metricName="areaUnderROC").evaluate(predicted)

@@ -85,8 +85,12 @@ def charge_file_parse(lines: DataFrame) -> DataFrame:
 
 
 def write_parsed_charges(lines: DataFrame, charges_path: str, quarantine_path: str,
-                         mode: str = "overwrite") -> dict[str, int]:
-    """Parse once, write charges and quarantine tables, return their row counts."""
+                         mode: str = "errorifexists") -> dict[str, int]:
+    """Parse once, write charges and quarantine tables, return their row counts.
+
+    By default both tables must be new folders; ``mode="append"`` adds to
+    existing ones.  Nothing already at either path is deleted.
+    """
     classified = classify_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         parsed_charges(classified).write.mode(mode).parquet(charges_path)

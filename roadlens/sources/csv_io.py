@@ -61,12 +61,15 @@ def read_crash_csv(spark: SparkSession, path: str, table: str | None = None) ->
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Replace ``path`` with ``df`` as CSV part files, each with a header.
+    """Write ``df`` to the new folder ``path`` as CSV part files, each with a header.
 
-    Text is written as is: no trimming of surrounding spaces, and the empty
-    string is quoted so it reads back distinct from NULL.
+    The folder must not exist yet: a sink never deletes what is already at a
+    path it is given, so results from an earlier run are kept and the write
+    fails instead.  Text is written as is: no trimming of surrounding
+    spaces, and the empty string is quoted so it reads back distinct from
+    NULL.  An empty result still writes a header-only part file.
     """
-    (df.write.mode("overwrite")
+    (df.write.mode("errorifexists")
        .option("header", "true")
        .option("ignoreLeadingWhiteSpace", "false")
        .option("ignoreTrailingWhiteSpace", "false")

@@ -1,10 +1,12 @@
 """Restart-safe sinks for micro-batch output.
 
-A micro-batch may run again after a failure (same id, same rows).  Writing
-each batch into its own ``batch_id=<n>`` partition with overwrite makes such
-a re-run replace, not repeat, its output, so the table holds every batch's
-effect exactly once.  Keyed results in update mode are stored as a change
-log: a key's current value is its row from the highest batch.
+A micro-batch may run again after a failure (same id, same rows) when its
+output was written but the query stopped before recording the batch as
+done.  Each batch writes its own ``batch_id=<n>`` folder; a batch whose
+folder was already committed (it holds the ``_SUCCESS`` marker) is not
+written again, so the table holds every batch's effect once, and nothing is
+ever deleted.  Keyed results in update mode are stored as a change log: a
+key's current value is its row from the highest batch.
 """
 
 from __future__ import annotations
@@ -16,9 +18,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 
+def _committed(spark: SparkSession, folder: str) -> bool:
+    """Whether a Spark write to ``folder`` finished (its ``_SUCCESS`` marker exists)."""
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
+    fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(marker)
+
+
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write (or rewrite) one micro-batch's rows as partition ``batch_id``."""
-    df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch_id={batch_id}")
+    """Write one micro-batch's rows as partition ``batch_id``, once.
+
+    A re-run of a batch whose partition is already committed writes
+    nothing; an earlier attempt that never committed left only hidden
+    temporary files, so the new rows are appended next to them.
+    """
+    folder = f"{path.rstrip('/')}/batch_id={batch_id}"
+    if _committed(df.sparkSession, folder):
+        return
+    df.write.mode("append").parquet(folder)
 
 
 def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:

@@ -62,10 +62,14 @@ def test_csv_round_trip_keeps_text(spark, scratch_dir):
     assert back[0].DEATH_CNT is None and back[1].DEATH_CNT == 3      # NA is not a count
     assert back[0].DAMAGED_PROPERTY == "POLE, UTILITY" and back[0].CHARGE == " padded "
     assert back[1].DRVR_ZIP is None
-    write_csv(df.limit(1), path)                                        # overwrite replaces
-    assert read_crash_csv(spark, path).count() == 1
-    write_csv(df.limit(0), path)                                        # empty result still has a header
-    assert read_csv(spark, path).count() == 0
+    with pytest.raises(Exception, match="already exists"):
+        write_csv(df.limit(1), path)                                    # an existing folder is kept
+    assert read_crash_csv(spark, path).count() == 2
+    empty = os.path.join(scratch_dir, "empty.csv")
+    write_csv(df.limit(0), empty)                                       # empty result still has a header
+    assert read_csv(spark, empty).count() == 0
+    assert any(open(os.path.join(empty, f)).read().startswith("CRASH_ID") for f in os.listdir(empty)
+               if f.endswith(".csv"))
 
 
 def test_malformed_records_dropped_whatever_is_read(spark, scratch_dir):
@@ -109,3 +113,10 @@ def test_cli_short_flags(tmp_path):
     conf = tmp_path / "c.json"
     conf.write_text(json.dumps({"units_use": "u.csv", "output_file_path": {}}))
     assert job.main(["-i", str(conf), "-k", "count_male"]) == 2      # no output folder configured
+
+
+def test_existing_output_folder_is_kept(spark, small_dir, scratch_dir):
+    config = job.folder_config(small_dir, scratch_dir)
+    job.run_job(spark, config, ["count_male"], echo=False)
+    with pytest.raises(job.JobError, match="already exist"):
+        job.run_job(spark, config, ["count_male"], echo=False)
