@@ -7,6 +7,12 @@ the largest submission id; a current row marked VOID (any case) removes the
 crash.  It is one aggregation per crash: ``max`` over a struct whose leading
 fields are the ordering keys, combined partially on the map side, so no sort
 or window over the whole log is needed.
+
+The crash-level analyses take that current-report table (one row per crash,
+from ``current_reports`` or ``read_current_table``) rather than the log, so
+a deployment computes or maintains it once and every analysis reads it.
+Their ``*_from`` loaders derive it from the log with just the columns each
+needs.
 """
 
 from __future__ import annotations
@@ -118,8 +124,9 @@ FROM s GROUP BY 1
 """
 
 
-def county_monthly_crashes(reports: DataFrame) -> DataFrame:
-    cur = current_reports(reports, ("CNTY_NAME", "CRASH_TS"))
+def county_monthly_crashes(current: DataFrame) -> DataFrame:
+    """Current crashes per county (NULL a group) and crash month."""
+    cur = current
     return frequency(cur.withColumn("month", F.date_format("CRASH_TS", "yyyy-MM")), ["CNTY_NAME", "month"], "crashes")
 
 
@@ -129,9 +136,9 @@ SELECT CNTY_NAME, strftime(CRASH_TS, '%Y-%m') AS month, count(*) AS crashes FROM
 """
 
 
-def hour_of_day_alcohol_crashes(reports: DataFrame, units: DataFrame) -> DataFrame:
+def hour_of_day_alcohol_crashes(current: DataFrame, units: DataFrame) -> DataFrame:
     """Per hour of crash time: current crashes, those with a unit citing alcohol, and the share."""
-    cur = current_reports(reports, ("CRASH_TS",))
+    cur = current
     alcohol = (units.where(P.cites_alcohol(ignore_case=True)).select("CRASH_ID").distinct()
                .withColumn("_alcohol", F.lit(True)))
     return (_flagged(cur, alcohol).groupBy(F.hour("CRASH_TS").alias("hour"))
@@ -151,9 +158,9 @@ FROM current c LEFT JOIN a ON a.CRASH_ID = c.CRASH_ID GROUP BY 1
 """
 
 
-def speed_limit_fatal_crashes(reports: DataFrame, units: DataFrame) -> DataFrame:
+def speed_limit_fatal_crashes(current: DataFrame, units: DataFrame) -> DataFrame:
     """Per posted speed limit (NULL when not reported): crashes, fatal crashes, share."""
-    cur = current_reports(reports, ("SPEED_LIMIT",))
+    cur = current
     limit = F.when(F.col("SPEED_LIMIT") > 0, F.col("SPEED_LIMIT")).cast("int")
     return (_flagged(cur, _fatal_crashes(units)).groupBy(limit.alias("speed_limit"))
             .agg(F.count(F.lit(1)).alias("crashes"), F.count_if("_flag").alias("fatal_crashes"))
@@ -169,8 +176,9 @@ FROM current c LEFT JOIN f ON f.CRASH_ID = c.CRASH_ID GROUP BY 1
 """
 
 
-def weather_light_fatal_crashes(reports: DataFrame, units: DataFrame) -> DataFrame:
-    cur = current_reports(reports, ("WTHR_COND_ID", "LIGHT_COND_ID"))
+def weather_light_fatal_crashes(current: DataFrame, units: DataFrame) -> DataFrame:
+    """Current crashes and fatal crashes per (weather, light condition)."""
+    cur = current
     return (_flagged(cur, _fatal_crashes(units)).groupBy("WTHR_COND_ID", "LIGHT_COND_ID")
             .agg(F.count(F.lit(1)).alias("crashes"), F.count_if("_flag").alias("fatal_crashes")))
 
@@ -183,9 +191,9 @@ FROM current c LEFT JOIN f ON f.CRASH_ID = c.CRASH_ID GROUP BY 1, 2
 """
 
 
-def rolling_30day_county_crashes(reports: DataFrame, days: int = 30) -> DataFrame:
+def rolling_30day_county_crashes(current: DataFrame, days: int = 30) -> DataFrame:
     """Per county and day with crashes: that day's crashes and the trailing ``days``-day total."""
-    cur = current_reports(reports, ("CNTY_NAME", "CRASH_TS")).where(F.col("CNTY_NAME").isNotNull())
+    cur = current.where(F.col("CNTY_NAME").isNotNull())
     daily = frequency(cur.withColumn("day", F.to_date("CRASH_TS")), ["CNTY_NAME", "day"], "crashes_day")
     # The window runs over one county's daily rows (one per calendar day).
     w = Window.partitionBy("CNTY_NAME").orderBy(F.unix_date("day")).rangeBetween(-(days - 1), 0)
@@ -224,9 +232,9 @@ FROM g WHERE previous_version IS NOT NULL
 """
 
 
-def weekday_hour_crash_counts(reports: DataFrame) -> DataFrame:
+def weekday_hour_crash_counts(current: DataFrame) -> DataFrame:
     """Current crashes by weekday (1 Monday .. 7 Sunday) and hour."""
-    cur = current_reports(reports, ("CRASH_TS",))
+    cur = current
     return frequency(cur.select((F.weekday("CRASH_TS") + 1).alias("weekday"), F.hour("CRASH_TS").alias("hour")),
                      ["weekday", "hour"], "crashes")
 
@@ -239,9 +247,9 @@ FROM current GROUP BY 1, 2
 """
 
 
-def county_rank_by_year(reports: DataFrame) -> DataFrame:
+def county_rank_by_year(current: DataFrame) -> DataFrame:
     """Counties ranked by crashes within each year, with the move from the year before."""
-    cur = current_reports(reports, ("CNTY_NAME", "CRASH_TS")).where(F.col("CNTY_NAME").isNotNull())
+    cur = current.where(F.col("CNTY_NAME").isNotNull())
     yearly = frequency(cur.withColumn("year", F.year("CRASH_TS")), ["year", "CNTY_NAME"], "crashes")
     ranked = dense_rank_desc(yearly, "crashes", "county_rank", within="year")
     before = ranked.select((F.col("year") + 1).alias("year"), "CNTY_NAME", F.col("county_rank").alias("_before"))
@@ -260,9 +268,9 @@ FROM r LEFT JOIN r p ON p.year = r.year - 1 AND p.CNTY_NAME = r.CNTY_NAME
 """
 
 
-def crash_grid_hotspots(reports: DataFrame, k: int = 20, cell: float = 0.1) -> DataFrame:
+def crash_grid_hotspots(current: DataFrame, k: int = 20, cell: float = 0.1) -> DataFrame:
     """The busiest map cells (south-west corners of ``cell``-degree squares)."""
-    cur = current_reports(reports, ("LATITUDE", "LONGITUDE")).where(
+    cur = current.where(
         F.col("LATITUDE").isNotNull() & F.col("LONGITUDE").isNotNull())
     scale = round(1 / cell)
     cells = cur.select((F.floor(F.col("LATITUDE") * scale) / scale).alias("lat_cell"),
@@ -284,6 +292,10 @@ def _t(spark, d, name):
     return read_table(spark, d, name)
 
 
+def _current(spark, d, *columns):
+    return current_reports(_t(spark, d, REPORTS), columns)
+
+
 def report_current_versions_from(spark: SparkSession, d: str) -> DataFrame:
     return current_reports(_t(spark, d, REPORTS))
 
@@ -293,23 +305,23 @@ def report_lateness_profile_from(spark: SparkSession, d: str) -> DataFrame:
 
 
 def county_monthly_crashes_from(spark: SparkSession, d: str) -> DataFrame:
-    return county_monthly_crashes(_t(spark, d, REPORTS))
+    return county_monthly_crashes(_current(spark, d, "CNTY_NAME", "CRASH_TS"))
 
 
 def hour_of_day_alcohol_crashes_from(spark: SparkSession, d: str) -> DataFrame:
-    return hour_of_day_alcohol_crashes(_t(spark, d, REPORTS), _t(spark, d, UNITS))
+    return hour_of_day_alcohol_crashes(_current(spark, d, "CRASH_TS"), _t(spark, d, UNITS))
 
 
 def speed_limit_fatal_crashes_from(spark: SparkSession, d: str) -> DataFrame:
-    return speed_limit_fatal_crashes(_t(spark, d, REPORTS), _t(spark, d, UNITS))
+    return speed_limit_fatal_crashes(_current(spark, d, "SPEED_LIMIT"), _t(spark, d, UNITS))
 
 
 def weather_light_fatal_crashes_from(spark: SparkSession, d: str) -> DataFrame:
-    return weather_light_fatal_crashes(_t(spark, d, REPORTS), _t(spark, d, UNITS))
+    return weather_light_fatal_crashes(_current(spark, d, "WTHR_COND_ID", "LIGHT_COND_ID"), _t(spark, d, UNITS))
 
 
 def rolling_30day_county_crashes_from(spark: SparkSession, d: str) -> DataFrame:
-    return rolling_30day_county_crashes(_t(spark, d, REPORTS))
+    return rolling_30day_county_crashes(_current(spark, d, "CNTY_NAME", "CRASH_TS"))
 
 
 def report_version_gaps_from(spark: SparkSession, d: str) -> DataFrame:
@@ -317,15 +329,15 @@ def report_version_gaps_from(spark: SparkSession, d: str) -> DataFrame:
 
 
 def weekday_hour_crash_counts_from(spark: SparkSession, d: str) -> DataFrame:
-    return weekday_hour_crash_counts(_t(spark, d, REPORTS))
+    return weekday_hour_crash_counts(_current(spark, d, "CRASH_TS"))
 
 
 def county_rank_by_year_from(spark: SparkSession, d: str) -> DataFrame:
-    return county_rank_by_year(_t(spark, d, REPORTS))
+    return county_rank_by_year(_current(spark, d, "CNTY_NAME", "CRASH_TS"))
 
 
 def crash_grid_hotspots_from(spark: SparkSession, d: str) -> DataFrame:
-    return crash_grid_hotspots(_t(spark, d, REPORTS))
+    return crash_grid_hotspots(_current(spark, d, "LATITUDE", "LONGITUDE"))
 
 
 def county_late_report_share_from(spark: SparkSession, d: str) -> DataFrame:
