@@ -248,6 +248,9 @@ def main(argv: list[str] | None = None) -> int:
     try:
         run_job(spark, config, keys)
         return 0
+    except JobError as err:
+        print(f"error: {err}", file=sys.stderr)
+        return 2
     except Exception as err:
         print(f"error: analysis failed: {err}", file=sys.stderr)
         return 1
