@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -72,16 +73,24 @@ def _classifier(categories, numeric=()) -> Pipeline:
 
 
 def _fit_and_score(rows: DataFrame, pipeline: Pipeline, keys, model_path: str | None) -> FittedModel:
+    """Fit on the training crashes, score and evaluate the held-out ones.
+
+    The prepared rows are persisted while the stages fit (indexers, imputer
+    and the regression each pass over them), so the joins behind them run
+    once; the returned scores are recomputed lazily from the sources.
+    """
     cats = [s for s in pipeline.getStages() if isinstance(s, StringIndexer)][0].getInputCols()
-    rows = rows.fillna("(missing)", subset=list(cats))
-    train = rows.where(~_holdout())
-    test = rows.where(_holdout())
-    model = pipeline.fit(train)
-    if model_path:
-        model.write().save(model_path)
-    predicted = model.transform(test)
-    auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction",
-                                        metricName="areaUnderROC").evaluate(predicted)
+    prepared = rows.fillna("(missing)", subset=list(cats))
+    cached = prepared.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = pipeline.fit(cached.where(~_holdout()))
+        if model_path:
+            model.write().save(model_path)
+        auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction",
+                                            metricName="areaUnderROC").evaluate(model.transform(cached.where(_holdout())))
+    finally:
+        cached.unpersist()
+    predicted = model.transform(prepared.where(_holdout()))
     scored = predicted.select(*keys, vector_to_array("probability")[1].alias("probability"))
     return FittedModel(model, scored, auc, model_path)
 
