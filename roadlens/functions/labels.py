@@ -46,6 +46,7 @@ def strip(c: str | Column) -> Column:
 
 
 def age_band(age: str | Column = "PRSN_AGE") -> Column:
+    """Age band label; NULL and ages outside 0..120 are "unknown"."""
     a = _col(age)
     expr = None
     for label, low, high in AGE_BANDS:

@@ -35,10 +35,12 @@ def _col(c: str | Column) -> Column:
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
+    """OR of the conditions."""
     return reduce(lambda a, b: a | b, conditions)
 
 
 def all_of(conditions: Iterable[Column]) -> Column:
+    """AND of the conditions."""
     return reduce(lambda a, b: a & b, conditions)
 
 

@@ -35,6 +35,7 @@ def frequency(df: DataFrame, key: str | Sequence[str], alias: str = "count",
 
 
 def top_k(df: DataFrame, measure: str, key: str | Sequence[str], k: int) -> DataFrame:
+    """The first ``k`` rows by measure descending, then key ascending with NULL last."""
     return df.orderBy(*order_desc(measure, key)).limit(k)
 
 
@@ -46,6 +47,7 @@ def rank_band(df: DataFrame, measure: str, key: str | Sequence[str],
 
 
 def most_frequent(df: DataFrame, key: str, alias: str, count_non_null: bool = False) -> DataFrame:
+    """The most frequent value of ``key`` with its count (non-NULL values only if asked)."""
     counts = frequency(df, key, alias, count_non_null=key if count_non_null else None)
     return top_k(counts, alias, key, 1)
 

@@ -68,6 +68,7 @@ def motorcycle_unit_rows(units: DataFrame) -> DataFrame:
 
 
 def motorcycle_unit_count(units: DataFrame) -> DataFrame:
+    """Number of motorcycle unit rows (repeats count)."""
     return _count_rows(motorcycle_unit_rows(units))
 
 

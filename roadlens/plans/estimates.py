@@ -23,11 +23,13 @@ QUANTILE_ACCURACY = 10_000
 
 
 def approx_distinct_crashes_by_licence_state(persons: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+    """Estimated distinct crashes per driver-licence state (NULL a group)."""
     return (persons.groupBy("DRVR_LIC_STATE_ID")
                    .agg(F.approx_count_distinct("CRASH_ID", rsd).cast("double").alias("crashes_estimate")))
 
 
 def approx_distinct_vins_by_make(units: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+    """Estimated distinct vehicles (VIN) per make."""
     kept = units.where(F.col("VIN").isNotNull() & F.col("VEH_MAKE_ID").isNotNull())
     return kept.groupBy("VEH_MAKE_ID").agg(F.approx_count_distinct("VIN", rsd).cast("double").alias("vins_estimate"))
 

@@ -229,6 +229,7 @@ def analysis_by_key_from(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Command line: exit 0 on success, 2 on a configuration error, 1 when an analysis fails."""
     parser = argparse.ArgumentParser(description="Run crash analyses from a config file.")
     parser.add_argument("-i", "--config", "--inp_config", dest="config", default="config/config.json",
                         help="JSON config with tables and output folders")

@@ -72,10 +72,12 @@ def classify_lines(lines: DataFrame, deduplicate: bool = True) -> DataFrame:
 
 
 def parsed_charges(classified: DataFrame) -> DataFrame:
+    """Well-formed lines as typed charge rows."""
     return classified.where(F.col("reason").isNull()).select(*CHARGE_COLUMNS)
 
 
 def quarantined_lines(classified: DataFrame) -> DataFrame:
+    """Malformed lines with file, line number, text, arrival and reason."""
     return classified.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
 
 

@@ -49,6 +49,7 @@ REQUIRED_COLUMNS: dict[str, tuple[str, ...]] = {
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Where extract ``name`` lives below ``tables_dir``."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 

@@ -22,6 +22,7 @@ from roadlens.streaming.sinks import read_batches, write_batch
 def start_charge_ingest(lines: DataFrame, charges_table: str, quarantine_table: str, checkpoint: str,
                         trigger: dict | None = None,
                         state_partitions: int | None = None) -> StreamingQuery:
+    """Parse arriving charge-file lines into the charges and quarantine tables."""
     firsts = drop_copies(lines, ["FILE_NAME", "LINE_NBR"])
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
@@ -37,6 +38,7 @@ def start_charge_ingest(lines: DataFrame, charges_table: str, quarantine_table:
 
 
 def read_ingested_charges(spark: SparkSession, charges_table: str) -> DataFrame:
+    """All charges ingested so far."""
     schema = ("FILE_NAME string, LINE_NBR bigint, CRASH_ID bigint, UNIT_NBR int, PRSN_NBR int, "
               "CHARGE string, CITATION_NBR string")
     return read_batches(spark, charges_table, schema).select(*CHARGE_COLUMNS)

@@ -77,6 +77,7 @@ def start_report_dedup(submissions: DataFrame, output: str, checkpoint: str,
 
 
 def read_dedup_output(spark: SparkSession, output: str) -> DataFrame:
+    """The submissions passed on so far, one row each."""
     return spark.read.parquet(output)
 
 
@@ -103,6 +104,7 @@ def start_late_routing(submissions: DataFrame, main_table: str, late_table: str,
 
 
 def read_routed(spark: SparkSession, main_table: str, late_table: str) -> DataFrame:
+    """Both routing tables together, with the is_late flag."""
     schema = "SUBMISSION_ID bigint, CRASH_ID bigint, is_late boolean"
     both = read_batches(spark, main_table, schema).unionByName(read_batches(spark, late_table, schema))
     return both.drop("batch_id")
@@ -130,6 +132,7 @@ def start_hourly_counts(submissions: DataFrame, table: str, checkpoint: str,
 
 
 def read_hourly_counts(spark: SparkSession, table: str) -> DataFrame:
+    """The latest count of every (hour, county) window."""
     changes = read_batches(spark, table, "window_start timestamp_ntz, CNTY_NAME string, reports bigint")
     return latest_per_key(changes, ["window_start", "CNTY_NAME"])
 
@@ -181,6 +184,7 @@ def start_agency_sessions(submissions: DataFrame, table: str, checkpoint: str,
 
 
 def read_agency_sessions(spark: SparkSession, table: str) -> DataFrame:
+    """The closed agency sessions."""
     return spark.read.parquet(table)
 
 

@@ -56,8 +56,10 @@ def _epoch() -> Column:
 
 
 def utc_instant(column: str) -> Column:
+    """The instant of a UTC wall-clock timestamp_ntz column."""
     return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch(), F.col(column)))
 
 
 def utc_wall_clock(c: Column) -> Column:
+    """The UTC wall-clock timestamp_ntz of an instant."""
     return F.timestamp_add("MICROSECOND", F.unix_micros(c), _epoch())

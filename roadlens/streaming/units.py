@@ -31,5 +31,6 @@ def start_running_casualties(units: DataFrame, table: str, checkpoint: str,
 
 
 def read_running_casualties(spark: SparkSession, table: str) -> DataFrame:
+    """The latest totals of every make."""
     changes = read_batches(spark, table, "VEH_MAKE_ID string, units bigint, injuries bigint, deaths bigint")
     return latest_per_key(changes, ["VEH_MAKE_ID"])
