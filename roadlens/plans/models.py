@@ -110,7 +110,11 @@ def severe_injury_rows(units: DataFrame, persons: DataFrame) -> DataFrame:
 
 
 def fit_injury_severity_model(units: DataFrame, persons: DataFrame, model_path: str | None = None) -> FittedModel:
-    """Train on crashes whose id mod 5 is not 0, score the others."""
+    """Probability that a person is killed or seriously injured.
+
+    Trained on crashes whose id mod 5 is not 0 and scored on the others;
+    the model is saved to ``model_path`` and its held-out AUC returned.
+    """
     pipeline = _classifier((*PERSON_CATEGORIES, *UNIT_CATEGORIES, "age_band"), numeric=("age", "bac"))
     return _fit_and_score(severe_injury_rows(units, persons), pipeline, ["CRASH_ID", "UNIT_NBR", "PRSN_NBR"],
                           model_path)
@@ -130,7 +134,10 @@ def fatal_condition_rows(reports: DataFrame, units: DataFrame) -> DataFrame:
 
 def fit_fatal_crash_condition_model(reports: DataFrame, units: DataFrame,
                                     model_path: str | None = None) -> FittedModel:
-    """Train on crashes whose id mod 5 is not 0, score the others."""
+    """Probability that a crash is fatal from weather, light and posted speed.
+
+    Trained on crashes whose id mod 5 is not 0 and scored on the others.
+    """
     pipeline = _classifier(CONDITION_CATEGORIES, numeric=("speed_limit",))
     return _fit_and_score(fatal_condition_rows(reports, units), pipeline, ["CRASH_ID"], model_path)
 
