@@ -10,6 +10,7 @@ on the same side.  Fitted models are saved to a new folder the caller names
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -44,6 +45,14 @@ UNIT_CATEGORIES = (
 CONDITION_CATEGORIES = ("WTHR_COND_ID", "LIGHT_COND_ID", "speed_band")
 
 
+log = logging.getLogger(__name__)
+
+
+def metrics_path(model_path: str) -> str:
+    """Folder holding the held-out metrics of the model saved at ``model_path``."""
+    return model_path.rstrip("/") + "_metrics"
+
+
 @dataclass
 class FittedModel:
     model: PipelineModel
@@ -84,12 +93,16 @@ def _fit_and_score(rows: DataFrame, pipeline: Pipeline, keys, model_path: str |
     cached = prepared.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         model = pipeline.fit(cached.where(~_holdout()))
-        if model_path:
-            model.write().save(model_path)
         auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction",
                                             metricName="areaUnderROC").evaluate(model.transform(cached.where(_holdout())))
+        if model_path:
+            model.write().save(model_path)
+            # The held-out quality is kept beside the model it describes.
+            rows.sparkSession.createDataFrame([("areaUnderROC", float(auc))], "metric string, value double") \
+                .coalesce(1).write.json(metrics_path(model_path))
     finally:
         cached.unpersist()
+    log.info("held-out area under the ROC curve: %.4f", auc)
     predicted = model.transform(prepared.where(_holdout()))
     scored = predicted.select(*keys, vector_to_array("probability")[1].alias("probability"))
     return FittedModel(model, scored, auc, model_path)

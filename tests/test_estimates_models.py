@@ -116,6 +116,8 @@ def test_injury_model_quality(spark, sf_dir, scratch_dir):
                                               path)
     assert fitted.auc >= 0.75
     assert os.path.isdir(path)
+    saved = spark.read.json(models.metrics_path(path)).first()
+    assert saved.metric == "areaUnderROC" and abs(saved.value - fitted.auc) < 1e-12
     scored = fitted.scored
     assert scored.where((F.col("CRASH_ID") % 5) != 0).count() == 0
     assert scored.where(~F.col("probability").between(0, 1)).count() == 0
