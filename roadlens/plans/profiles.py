@@ -158,6 +158,29 @@ FROM crash_units WHERE VIN IS NOT NULL GROUP BY VIN HAVING count(DISTINCT CRASH_
 """
 
 
+def vin_make_conflicts(units: DataFrame) -> DataFrame:
+    """VINs recorded under two or more makes, with the sorted makes and crash count.
+
+    A data-quality check: one vehicle should carry one make.  The make list
+    per VIN is bounded by the number of makes it was recorded under.
+    """
+    kept = units.where(F.col("VIN").isNotNull() & F.col("VEH_MAKE_ID").isNotNull())
+    return (kept.groupBy("VIN")
+                .agg(F.count_distinct("VEH_MAKE_ID").alias("makes"),
+                     F.array_join(F.array_sort(F.collect_set("VEH_MAKE_ID")), "|").alias("make_list"),
+                     F.count_distinct("CRASH_ID").alias("crashes"))
+                .where(F.col("makes") >= 2))
+
+
+VIN_MAKE_CONFLICTS_SQL = """
+SELECT VIN, count(DISTINCT VEH_MAKE_ID) AS makes,
+       array_to_string(list_sort(list(DISTINCT VEH_MAKE_ID)), '|') AS make_list,
+       count(DISTINCT CRASH_ID) AS crashes
+FROM crash_units WHERE VIN IS NOT NULL AND VEH_MAKE_ID IS NOT NULL
+GROUP BY VIN HAVING count(DISTINCT VEH_MAKE_ID) >= 2
+"""
+
+
 # ---------------------------------------------------------------- body styles and damage
 
 def body_style_fatality_rank(units: DataFrame, min_units: int = 100) -> DataFrame:
@@ -715,3 +738,7 @@ def helmet_use_by_age_band_from(spark: SparkSession, d: str) -> DataFrame:
 
 def multi_offence_drivers_from(spark: SparkSession, d: str) -> DataFrame:
     return multi_offence_drivers(_t(spark, d, CHARGES), _t(spark, d, PERSONS))
+
+
+def vin_make_conflicts_from(spark: SparkSession, d: str) -> DataFrame:
+    return vin_make_conflicts(_t(spark, d, UNITS))

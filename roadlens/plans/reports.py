@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from roadlens.functions import predicates as P
 from roadlens.operators.ranking import dense_rank_desc, frequency, top_k
-from roadlens.sources.tables import COPY_KEYS, REPORTS, UNITS, read_table
+from roadlens.sources.tables import COPY_KEYS, PERSONS, REPORTS, UNITS, distinct_rows, read_table
 
 ORDER_FIELDS = ("RPT_VERSION", "RECEIVED_TS", "SUBMISSION_ID")
 CURRENT_COLUMNS = ("SUBMISSION_ID", "RPT_VERSION", "RPT_STATUS", "CRASH_TS", "CNTY_NAME",
@@ -286,6 +286,58 @@ GROUP BY 1, 2 ORDER BY crashes DESC, lat_cell, lon_cell LIMIT 20
 """
 
 
+def night_crash_fatality_by_light(current: DataFrame, units: DataFrame) -> DataFrame:
+    """Current crashes, fatal crashes and fatal share per light condition and
+    six-hour band of the crash time (00-05, 06-11, 12-17, 18-23)."""
+    hour = F.hour("CRASH_TS")
+    band = (F.when(hour < 6, "00-05").when(hour < 12, "06-11").when(hour < 18, "12-17").otherwise("18-23"))
+    return (_flagged(current, _fatal_crashes(units)).groupBy("LIGHT_COND_ID", band.alias("hour_band"))
+            .agg(F.count(F.lit(1)).alias("crashes"), F.count_if("_flag").alias("fatal_crashes"))
+            .withColumn("fatal_share", F.col("fatal_crashes") / F.col("crashes")))
+
+
+NIGHT_CRASH_FATALITY_BY_LIGHT_SQL = f"""
+WITH {CURRENT_SQL},
+f AS (SELECT DISTINCT CRASH_ID FROM crash_units WHERE DEATH_CNT >= 1)
+SELECT LIGHT_COND_ID,
+       CASE WHEN hour(CRASH_TS) < 6 THEN '00-05' WHEN hour(CRASH_TS) < 12 THEN '06-11'
+            WHEN hour(CRASH_TS) < 18 THEN '12-17' ELSE '18-23' END AS hour_band,
+       count(*) AS crashes, count(f.CRASH_ID) AS fatal_crashes, count(f.CRASH_ID) / count(*) AS fatal_share
+FROM current c LEFT JOIN f ON f.CRASH_ID = c.CRASH_ID GROUP BY 1, 2
+"""
+
+# Body styles counted as passenger vehicles by restraint_use_trend.
+PASSENGER_STYLES = ("PASSENGER CAR, 4-DOOR", "PASSENGER CAR, 2-DOOR", "SPORT UTILITY VEHICLE", "PICKUP", "VAN")
+
+
+def restraint_use_trend(current: DataFrame, units: DataFrame, persons: DataFrame) -> DataFrame:
+    """Per crash month: persons of passenger vehicles (distinct persons on their
+    own distinct unit), those with restraint NONE, and the unrestrained share."""
+    u = (distinct_rows(units, UNITS).where(F.col("VEH_BODY_STYL_ID").isin(list(PASSENGER_STYLES)))
+         .select("CRASH_ID", "UNIT_NBR"))
+    p = distinct_rows(persons, PERSONS).select("CRASH_ID", "UNIT_NBR", "PRSN_REST_ID")
+    months = current.select("CRASH_ID", F.date_format("CRASH_TS", "yyyy-MM").alias("month"))
+    occupants = p.join(u, ["CRASH_ID", "UNIT_NBR"]).join(months, "CRASH_ID")
+    return (occupants.groupBy("month")
+                     .agg(F.count(F.lit(1)).alias("occupants"),
+                          F.count_if(F.col("PRSN_REST_ID") == "NONE").alias("unrestrained"))
+                     .withColumn("unrestrained_share", F.col("unrestrained") / F.col("occupants")))
+
+
+RESTRAINT_USE_TREND_SQL = f"""
+WITH {CURRENT_SQL},
+u AS (SELECT DISTINCT CRASH_ID, UNIT_NBR FROM crash_units
+      WHERE VEH_BODY_STYL_ID IN ('PASSENGER CAR, 4-DOOR', 'PASSENGER CAR, 2-DOOR', 'SPORT UTILITY VEHICLE',
+                                 'PICKUP', 'VAN')),
+p AS (SELECT DISTINCT * FROM crash_persons)
+SELECT strftime(c.CRASH_TS, '%Y-%m') AS month, count(*) AS occupants,
+       count(*) FILTER (WHERE p.PRSN_REST_ID = 'NONE') AS unrestrained,
+       (count(*) FILTER (WHERE p.PRSN_REST_ID = 'NONE')) / count(*) AS unrestrained_share
+FROM p JOIN u ON p.CRASH_ID = u.CRASH_ID AND p.UNIT_NBR = u.UNIT_NBR
+JOIN current c ON c.CRASH_ID = p.CRASH_ID GROUP BY 1
+"""
+
+
 # ---------------------------------------------------------------- loaders
 
 def _t(spark, d, name):
@@ -342,3 +394,11 @@ def crash_grid_hotspots_from(spark: SparkSession, d: str) -> DataFrame:
 
 def county_late_report_share_from(spark: SparkSession, d: str) -> DataFrame:
     return county_late_report_share(_t(spark, d, REPORTS))
+
+
+def night_crash_fatality_by_light_from(spark: SparkSession, d: str) -> DataFrame:
+    return night_crash_fatality_by_light(_current(spark, d, "LIGHT_COND_ID", "CRASH_TS"), _t(spark, d, UNITS))
+
+
+def restraint_use_trend_from(spark: SparkSession, d: str) -> DataFrame:
+    return restraint_use_trend(_current(spark, d, "CRASH_TS"), _t(spark, d, UNITS), _t(spark, d, PERSONS))

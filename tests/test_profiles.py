@@ -39,6 +39,7 @@ CASES = [
     (R.make_speeding_share_from, R.MAKE_SPEEDING_SHARE_SQL),
     (R.helmet_use_by_age_band_from, R.HELMET_USE_BY_AGE_BAND_SQL),
     (R.multi_offence_drivers_from, R.MULTI_OFFENCE_DRIVERS_SQL),
+    (R.vin_make_conflicts_from, R.VIN_MAKE_CONFLICTS_SQL),
     (K.crash_summary_from, K.CRASH_SUMMARY_SQL),
     (K.crash_size_distribution_from, K.CRASH_SIZE_DISTRIBUTION_SQL),
     (K.orphan_person_rows_from, K.ORPHAN_PERSON_ROWS_SQL),

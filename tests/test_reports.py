@@ -23,6 +23,8 @@ CASES = [
     (R.county_rank_by_year_from, R.COUNTY_RANK_BY_YEAR_SQL),
     (R.crash_grid_hotspots_from, R.CRASH_GRID_HOTSPOTS_SQL),
     (R.county_late_report_share_from, R.COUNTY_LATE_REPORT_SHARE_SQL),
+    (R.night_crash_fatality_by_light_from, R.NIGHT_CRASH_FATALITY_BY_LIGHT_SQL),
+    (R.restraint_use_trend_from, R.RESTRAINT_USE_TREND_SQL),
 ]
 IDS = [c[0].__name__ for c in CASES]
 
