@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import functions as F
 
 from roadlens.functions import labels as L
 from roadlens.functions import predicates as P
