@@ -62,6 +62,7 @@ UNIT_SCHEMA = T.StructType([
 ])
 
 
+# The hand-worked rows below are made up for the tests.
 def person(spark, rows):
     full = [tuple(list(r) + [None] * (len(PERSON_SCHEMA) - len(r))) for r in rows]
     return spark.createDataFrame(full, PERSON_SCHEMA)

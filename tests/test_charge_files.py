@@ -23,6 +23,7 @@ def test_matches_sql_on_odd_rows(spark):
 
 def test_dirty_lines(spark, scratch_dir):
     t1, t2 = dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 5)
+    # Lines made up for the test, several deliberately malformed.
     lines = [
         "﻿crash_id,unit_nbr,prsn_nbr,charge,citation_nbr",       # header with byte-order mark
         '14000001,1,1,"SPEEDING, 15 OVER",C1',                         # quoted comma

@@ -15,6 +15,7 @@ from roadlens.streaming.sources import CHARGE_LINE_SCHEMA, REPORT_SCHEMA, UNIT_S
 T0 = dt.datetime(2024, 3, 1, 8, 0, 0)
 
 
+# Every submission, unit and charge line below is made up for the tests.
 def report(sub, crash, version, status, crash_ts, received, county="A", agency="AG"):
     return (sub, crash, version, status, crash_ts, received, county, None, agency, None, None, None, None, None)
 
