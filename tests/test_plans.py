@@ -65,3 +65,20 @@ def test_result_ignores_partitioning(spark, sf_dir):
     assert base == shuffled
     band = analyses.casualty_make_band(units).collect()
     assert band == analyses.casualty_make_band(units.repartition(11, "VEH_COLOR_ID")).collect()
+
+
+@pytest.mark.parametrize("query,columns", [
+    (analyses.male_fatality_count_from, {"PRSN_GNDR_ID", "DEATH_CNT"}),
+    (analyses.motorcycle_unit_count_from, {"VEH_BODY_STYL_ID"}),
+    (profiles.casualties_by_make_from, {"CRASH_ID", "UNIT_NBR", "VEH_MAKE_ID", "TOT_INJRY_CNT", "DEATH_CNT"}),
+    (reports.county_monthly_crashes_from,
+     {"SUBMISSION_ID", "CRASH_ID", "RPT_VERSION", "RPT_STATUS", "CRASH_TS", "RECEIVED_TS", "CNTY_NAME"}),
+], ids=["male_fatality_count", "motorcycle_unit_count", "casualties_by_make", "county_monthly_crashes"])
+def test_scans_read_only_needed_columns(spark, sf_dir, query, columns):
+    import re
+    plan = _plan(query(spark, sf_dir))
+    outputs = re.findall(r"FileScan \w+ \[([^\]]*)\]", plan)
+    assert outputs
+    for output in outputs:
+        read = {field.split("#")[0] for field in output.split(",") if field}
+        assert read <= columns, read - columns
