@@ -120,3 +120,13 @@ def test_existing_output_folder_is_kept(spark, small_dir, scratch_dir):
     job.run_job(spark, config, ["count_male"], echo=False)
     with pytest.raises(job.JobError, match="already exist"):
         job.run_job(spark, config, ["count_male"], echo=False)
+
+
+def test_validated_tables_fail_on_null_keys(spark, scratch_dir):
+    from roadlens.sources.tables import CrashTables
+    path = os.path.join(scratch_dir, "crash_damages.parquet")
+    spark.createDataFrame([(1, "NONE"), (None, "FENCE")], "CRASH_ID long, DAMAGED_PROPERTY string").write.parquet(path)
+    tables = CrashTables(spark, scratch_dir, validate=True)
+    with pytest.raises(Exception, match="NULL in key column CRASH_ID"):
+        tables["crash_damages"].collect()
+    assert CrashTables(spark, scratch_dir)["crash_damages"].count() == 2
