@@ -10,12 +10,15 @@ collected on the Spark driver except bounded final answers.
 
 Layout:
 
-* ``sources``   -- table loading, CSV source/sink, charge-file parsing
+* ``sources``   -- table loading and validation, CSV source/sink, charge-file
+                   parsing with quarantine
 * ``functions`` -- column expressions (predicates, bands, typed readers)
-* ``operators`` -- reusable DataFrame operators (ranking, fan-out counts,
-                   deduplication, connected components)
-* ``plans``     -- the analyses themselves, the batch job and the models
-* ``streaming`` -- Structured Streaming jobs over arriving submissions
+* ``operators`` -- reusable DataFrame operators (ranking and top-k, fan-out
+                   counts, connected components)
+* ``plans``     -- the analyses, profiles, report-log analyses, estimates,
+                   models and the batch job
+* ``streaming`` -- Structured Streaming jobs over arriving submissions,
+                   charge files and unit rows, with restart-safe sinks
 """
 
 __all__ = ["__version__"]
