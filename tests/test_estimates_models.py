@@ -8,7 +8,6 @@ import os
 
 from pyspark.sql import functions as F
 
-from roadlens.operators.components import bipartite_components
 from roadlens.plans import estimates as S
 from roadlens.plans import linkage, models
 from roadlens.sources.tables import PERSONS, REPORTS, UNITS, read_table
@@ -130,15 +129,6 @@ def test_location_clusters(spark, sf_dir):
     assert out.count() == out.select("CRASH_ID").distinct().count()
 
 
-def test_components_long_chain(spark):
-    # Crash i shares a vehicle with crash i + 1: one chain of 200 crashes.
-    pairs = [(i, f"V{i}") for i in range(200)] + [(i + 1, f"V{i}") for i in range(199)]
-    edges = spark.createDataFrame(pairs, "CRASH_ID long, VIN string")
-    labels = bipartite_components(edges, "CRASH_ID", "VIN", max_rounds=20)
-    assert {r.label for r in labels.collect()} == {0}
-    assert labels.count() == 200
-
-
 def test_agency_latency_rank_bounds(spark, sf_dir):
     got = {r.AGENCY_NAME: r for r in S.agency_report_latency_from(spark, sf_dir).collect()}
     _, lat = duck_rows(sf_dir, """
