@@ -161,7 +161,8 @@ def join_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     met = bands.join(centres, "band").where("first > centre").select("first", "centre").distinct()
     clusters = connected_components(met, "first", "centre").withColumnRenamed("label", "cluster")
     texts = (rows.join(clusters, F.col("id") == F.col("node"))
-             .join(sets.select("first", "copies"), F.col("id") == F.col("first")))
+             .join(sets.select("first", "copies"), F.col("id") == F.col("first"))
+             .groupBy("id", "cluster", "copies").agg(F.min("text").alias("text")))  # repeated rows are in ``copies``
     bins = max(1, math.ceil((rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / bin_bytes))
     dealt = deal_groups(texts, "cluster", "id", slice_rows, bins).select("bin", "pair", "side", "id", "copies", "text")
     found = classes(compare_groups(dealt, lambda t: _links_of_bin(t, threshold)))

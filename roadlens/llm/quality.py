@@ -165,8 +165,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
     share = min(1.0, most / max(1, known.count()))
     # At most about TRAINING_TEXTS ids of 8 bytes, whatever the size of the tables.
     drawn = F.broadcast(known.where(F.pmod(F.xxhash64("_id", F.lit("draw")), F.lit(1 << 30)) < int(share * (1 << 30))))
-    sample = (docs.join(drawn, F.col(id_col) == F.col("_id"))
-              .select(F.col("label").cast("double").alias("label"), F.col(text_col).alias("text")).checkpoint())
+    texts = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("text"))
+    sample = texts.join(drawn, "_id").select(F.col("label").cast("double").alias("label"), "text").checkpoint()
     sums = (sample.select("text").mapInArrow(_neighbour_sums, "block int, sums binary")
             .groupBy("block").applyInArrow(_sum_block, "block int, sums binary").collect())
     vectors = np.zeros((BLOCKS, SLOTS // BLOCKS * SIZE), np.float32)
