@@ -37,8 +37,8 @@ def approx_distinct_vins_by_make(units: DataFrame, rsd: float = DISTINCT_RSD) ->
 def approx_age_quantiles_by_body_style(units: DataFrame, persons: DataFrame,
                                        accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     """Median and 90th-percentile age of persons per body style of their own unit."""
-    u = distinct_rows(units, UNITS).where(F.col("VEH_BODY_STYL_ID").isNotNull()).select(*UNIT_KEY, "VEH_BODY_STYL_ID")
-    p = distinct_rows(persons, PERSONS).where(F.col("PRSN_AGE").between(0, 120)).select(*UNIT_KEY, "PRSN_AGE")
+    u = distinct_rows(units, UNITS, "VEH_BODY_STYL_ID").where(F.col("VEH_BODY_STYL_ID").isNotNull())
+    p = distinct_rows(persons, PERSONS, "PRSN_AGE").where(F.col("PRSN_AGE").between(0, 120))
     q = F.percentile_approx("PRSN_AGE", [0.5, 0.9], accuracy)
     return (u.join(p, UNIT_KEY).groupBy("VEH_BODY_STYL_ID")
              .agg(F.count(F.lit(1)).alias("persons"), q.alias("_q"))

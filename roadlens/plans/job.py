@@ -5,14 +5,17 @@ Config (JSON)::
     {
       "tables": {"crash_units": "path", "crash_persons": "path", ...},
       "format": "parquet" | "csv",
-      "output_file_path": {"count_male": "out/count_male_crash.csv", ...}
+      "output_file_path": {"count_male": "out/count_male_crash.csv", ...},
+      "if_exists": "reject" | "replace"
     }
 
 Keys are the established analysis keys.  Unknown keys, two keys sharing an
-output folder and output folders that already exist are rejected before any
-table is read (earlier results are never deleted); every analysis writes its
-result table as CSV with a header into its new folder and prints its answer,
-and any failure makes the process exit non-zero.  Usage::
+output folder and, by default, output folders that already exist are rejected
+before any table is read.  With ``"if_exists": "replace"`` every run writes a
+new version into the folder, and ``csv_io.current_result`` names the newest, so
+a config can be run again and again.  Every analysis writes its result table as
+CSV with a header and prints its answer, and any failure makes the process exit
+non-zero.  Usage::
 
     python -m roadlens.plans.job --config conf.json --key top_5_vehicle_brand
     spark-submit --py-files roadlens.zip roadlens/plans/job.py --config conf.json --all
@@ -31,7 +34,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadlens.plans import analyses as A
 from roadlens.session import build_session, scratch_folder
-from roadlens.sources.csv_io import write_csv
+from roadlens.sources.csv_io import replace_csv, write_csv
 from roadlens.sources.tables import (
     CHARGES, DAMAGES, ENDORSEMENTS, PERSONS, RECORD_TABLES, RESTRICTIONS, UNITS, CrashTables, table_path,
 )
@@ -106,7 +109,7 @@ def normalise_config(config: Mapping) -> dict:
         return dict(config)
     tables = {FLAT_TABLE_KEYS[k]: v for k, v in config.items() if k in FLAT_TABLE_KEYS}
     return {"tables": tables, "format": config.get("format", "csv"),
-            "output_file_path": dict(config.get("output_file_path", {}))}
+            "output_file_path": dict(config.get("output_file_path", {})), "if_exists": config.get("if_exists", "reject")}
 
 
 def check_plan(keys: list[str], outputs: Mapping[str, str]) -> None:
@@ -129,7 +132,8 @@ def check_plan(keys: list[str], outputs: Mapping[str, str]) -> None:
             raise JobError(f"keys {seen[p]} and {key} share the output folder {p}")
 
 
-def run_analysis(tables: Mapping[str, DataFrame], key: str, output_path: str) -> tuple[object, int]:
+def run_analysis(tables: Mapping[str, DataFrame], key: str, output_path: str,
+                 write: Callable[[DataFrame, str], object] = write_csv) -> tuple[object, int]:
     """Write one analysis's result table and return (answer, rows written).
 
     The result is persisted while it is written and the answer derived, so
@@ -138,7 +142,7 @@ def run_analysis(tables: Mapping[str, DataFrame], key: str, output_path: str) ->
     analysis = ANALYSES[key]
     result = analysis.build(tables).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        write_csv(result, output_path)
+        write(result, output_path)
         rows = result.count()
         return analysis.answer(result), rows
     finally:
@@ -154,13 +158,14 @@ def _existing(spark: SparkSession, path: str) -> bool:
 def run_job(spark: SparkSession, config: Mapping, keys: list[str], echo: bool = True) -> dict[str, int]:
     """Run ``keys`` from ``config``; return rows written per key.
 
-    Output folders must be new: earlier results are never deleted, so a key
+    Unless ``if_exists`` is ``replace``, output folders must be new, and a key
     whose folder exists is rejected before any table is read.
     """
     config = normalise_config(config)
     outputs = config.get("output_file_path", {})
     check_plan(keys, outputs)
-    taken = [outputs[k] for k in keys if _existing(spark, outputs[k])]
+    replace = config.get("if_exists", "reject") == "replace"
+    taken = [] if replace else [outputs[k] for k in keys if _existing(spark, outputs[k])]
     if taken:
         raise JobError(f"output folder(s) already exist, choose new ones: {', '.join(taken)}")
     tables = CrashTables(spark, paths=config["tables"], fmt=config.get("format", "parquet"))
@@ -170,7 +175,7 @@ def run_job(spark: SparkSession, config: Mapping, keys: list[str], echo: bool =
         tables[name]  # bind all six extracts, restrictions included
     written = {}
     for key in keys:
-        answer, rows = run_analysis(tables, key, outputs[key])
+        answer, rows = run_analysis(tables, key, outputs[key], replace_csv if replace else write_csv)
         written[key] = rows
         if echo:
             print(f"{ANALYSES[key].question}: {answer}")

@@ -37,7 +37,7 @@ def crash_summary(units: DataFrame, persons: DataFrame, charges: DataFrame,
     # shuffle, so even a huge group of repeated rows collapses per task; the
     # per-crash counts are partial as well, so one very large crash is
     # combined per task before it reaches a single reducer.
-    u = (distinct_rows(units, UNITS).groupBy("CRASH_ID")
+    u = (distinct_rows(units, UNITS, "DEATH_CNT", "TOT_INJRY_CNT").groupBy("CRASH_ID")
          .agg(F.count_distinct("UNIT_NBR").alias("units"),
               F.sum(_zero("DEATH_CNT")).cast("bigint").alias("deaths"),
               F.sum(_zero("TOT_INJRY_CNT")).cast("bigint").alias("injuries")))
@@ -157,7 +157,7 @@ GROUP BY 1
 
 def endorsement_mix_by_licence_type(persons: DataFrame, endorsements: DataFrame) -> DataFrame:
     """Matched (licence type, endorsement) row pairs of the same driver."""
-    p = distinct_rows(persons, PERSONS).select(*UNIT_KEY, "DRVR_LIC_TYPE_ID")
+    p = distinct_rows(persons, PERSONS, "DRVR_LIC_TYPE_ID")
     e = distinct_rows(endorsements).select(*UNIT_KEY, "DRVR_LIC_ENDORS_ID")
     return frequency(p.join(e, UNIT_KEY), ["DRVR_LIC_TYPE_ID", "DRVR_LIC_ENDORS_ID"], "pairs")
 

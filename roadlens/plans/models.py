@@ -110,8 +110,8 @@ def _fit_and_score(rows: DataFrame, pipeline: Pipeline, keys, model_path: str |
 
 def severe_injury_rows(units: DataFrame, persons: DataFrame) -> DataFrame:
     """Distinct persons matched to their unit, known severity, with a 0/1 label."""
-    u = distinct_rows(units, UNITS).select(*UNIT_KEY, *UNIT_CATEGORIES)
-    p = (distinct_rows(persons, PERSONS)
+    u = distinct_rows(units, UNITS, *UNIT_CATEGORIES)
+    p = (distinct_rows(persons, PERSONS, "PRSN_INJRY_SEV_ID", "PRSN_AGE", "PRSN_BAC_TEST_RSLT", *PERSON_CATEGORIES)
          .where(F.col("PRSN_INJRY_SEV_ID").isNotNull() & (F.col("PRSN_INJRY_SEV_ID") != "UNKNOWN"))
          .select(*UNIT_KEY, "PRSN_NBR", "PRSN_INJRY_SEV_ID", "PRSN_AGE", *PERSON_CATEGORIES,
                  L.bac_decimal().cast("double").alias("bac"),
@@ -134,15 +134,18 @@ def fit_injury_severity_model(units: DataFrame, persons: DataFrame, model_path:
 
 
 def fatal_condition_rows(reports: DataFrame, units: DataFrame) -> DataFrame:
-    """Current crash reports with weather, light, speed band and a fatal label."""
+    """Current crash reports with weather, light, speed band and a fatal label.
+
+    Crashes without unit rows are left out: whether anybody died is not known.
+    """
     cur = current_reports(reports, ("WTHR_COND_ID", "LIGHT_COND_ID", "SPEED_LIMIT"))
-    fatal = units.where(F.col("DEATH_CNT") >= 1).select("CRASH_ID").distinct().withColumn("_f", F.lit(1.0))
+    fatal = units.groupBy("CRASH_ID").agg(F.max((F.coalesce("DEATH_CNT", F.lit(0)) >= 1).cast("double")).alias("label"))
     speed = F.when(F.col("SPEED_LIMIT") > 0, (F.floor(F.col("SPEED_LIMIT") / 10) * 10).cast("string")) \
              .otherwise(F.lit("not reported"))
-    return (cur.join(fatal, "CRASH_ID", "left")
+    return (cur.join(fatal, "CRASH_ID")
                .select("CRASH_ID", "WTHR_COND_ID", "LIGHT_COND_ID", speed.alias("speed_band"),
                        F.when(F.col("SPEED_LIMIT") > 0, F.col("SPEED_LIMIT")).cast("double").alias("speed_limit"),
-                       F.coalesce("_f", F.lit(0.0)).alias("label")))
+                       "label"))
 
 
 def fit_fatal_crash_condition_model(reports: DataFrame, units: DataFrame,

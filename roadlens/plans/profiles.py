@@ -27,12 +27,12 @@ SEVERITY_COLUMNS = (("killed", "KILLED"), ("serious", "SUSPECTED SERIOUS INJURY"
                     ("not_injured", "NOT INJURED"), ("unknown_severity", "UNKNOWN"))
 
 
-def _units(df: DataFrame) -> DataFrame:
-    return distinct_rows(df, UNITS)
+def _units(df: DataFrame, *columns: str) -> DataFrame:
+    return distinct_rows(df, UNITS, *columns)
 
 
-def _persons(df: DataFrame) -> DataFrame:
-    return distinct_rows(df, PERSONS)
+def _persons(df: DataFrame, *columns: str) -> DataFrame:
+    return distinct_rows(df, PERSONS, *columns)
 
 
 def _zero(c: str):
@@ -52,7 +52,7 @@ def _lng(c):
 
 def casualties_by_make(units: DataFrame) -> DataFrame:
     """Per make: units, units with a casualty, total injuries, total deaths."""
-    u = _units(units)
+    u = _units(units, "VEH_MAKE_ID", "TOT_INJRY_CNT", "DEATH_CNT")
     casualty = (_zero("TOT_INJRY_CNT") + _zero("DEATH_CNT")) > 0
     return u.groupBy("VEH_MAKE_ID").agg(
         F.count(F.lit(1)).alias("units"),
@@ -185,7 +185,7 @@ GROUP BY VIN HAVING count(DISTINCT VEH_MAKE_ID) >= 2
 
 def body_style_fatality_rank(units: DataFrame, min_units: int = 100) -> DataFrame:
     """Body styles with enough units, ranked by deaths per thousand units."""
-    u = _units(units).where(P.not_in("VEH_BODY_STYL_ID", P.BODY_STYLE_SENTINELS))
+    u = _units(units, "VEH_BODY_STYL_ID", "DEATH_CNT").where(P.not_in("VEH_BODY_STYL_ID", P.BODY_STYLE_SENTINELS))
     styles = (u.groupBy("VEH_BODY_STYL_ID")
                .agg(F.count(F.lit(1)).alias("units"), _lng(_zero("DEATH_CNT")).alias("deaths"))
                .where(F.col("units") >= min_units)
@@ -207,7 +207,7 @@ FROM s
 
 def max_damage_level_histogram(units: DataFrame) -> DataFrame:
     """Units per worse-of-two damage level (NULL when neither has a level)."""
-    u = _units(units).select(L.max_damage_level().alias("max_level"))
+    u = _units(units, "VEH_DMAG_SCL_1_ID", "VEH_DMAG_SCL_2_ID").select(L.max_damage_level().alias("max_level"))
     return frequency(u, "max_level", "units")
 
 
@@ -282,7 +282,7 @@ SELECT CRASH_ID, UNIT_NBR, PRSN_NBR, {_BAC_SQL} AS BAC, PRSN_BAC_TEST_RSLT AS BA
 def restraint_severity_matrix(persons: DataFrame) -> DataFrame:
     """Persons by restraint (rows) and injury severity (columns)."""
     sev = F.col("PRSN_INJRY_SEV_ID")
-    return _persons(persons).groupBy("PRSN_REST_ID").agg(
+    return _persons(persons, "PRSN_REST_ID", "PRSN_INJRY_SEV_ID").groupBy("PRSN_REST_ID").agg(
         *[F.count_if(sev == value).alias(name) for name, value in SEVERITY_COLUMNS])
 
 
@@ -301,7 +301,7 @@ FROM p GROUP BY PRSN_REST_ID
 
 def age_band_casualties(persons: DataFrame) -> DataFrame:
     """Persons, killed and injured per age band."""
-    return (_persons(persons).withColumn("age_band", L.age_band())
+    return (_persons(persons, "PRSN_AGE", "DEATH_CNT", "TOT_INJRY_CNT").withColumn("age_band", L.age_band())
             .groupBy("age_band").agg(F.count(F.lit(1)).alias("persons"),
                                      F.count_if(F.col("DEATH_CNT") >= 1).alias("killed"),
                                      F.count_if(F.col("TOT_INJRY_CNT") >= 1).alias("injured")))
@@ -319,7 +319,7 @@ FROM p GROUP BY 1
 def alcohol_result_by_age_band(persons: DataFrame) -> DataFrame:
     """Tested persons, positives and positive share per age band."""
     result = F.col("PRSN_ALC_RSLT_ID")
-    counts = (_persons(persons).withColumn("age_band", L.age_band())
+    counts = (_persons(persons, "PRSN_AGE", "PRSN_ALC_RSLT_ID").withColumn("age_band", L.age_band())
               .groupBy("age_band").agg(F.count_if(result.isin("Positive", "Negative")).alias("tested"),
                                        F.count_if(result == "Positive").alias("positive")))
     return counts.withColumn("positive_share", _ratio("positive", "tested"))
@@ -338,7 +338,8 @@ SELECT age_band, tested, positive, CASE WHEN tested > 0 THEN positive / tested E
 
 def bac_over_limit_persons(persons: DataFrame) -> DataFrame:
     """Persons with a readable BAC and those at or over 0.08, by gender and age band."""
-    p = (_persons(persons).withColumn("_bac", L.bac_decimal()).where(F.col("_bac").isNotNull())
+    p = (_persons(persons, "PRSN_GNDR_ID", "PRSN_AGE", "PRSN_BAC_TEST_RSLT")
+         .withColumn("_bac", L.bac_decimal()).where(F.col("_bac").isNotNull())
          .withColumn("age_band", L.age_band()))
     return p.groupBy("PRSN_GNDR_ID", "age_band").agg(
         F.count(F.lit(1)).alias("with_result"),
@@ -369,8 +370,8 @@ WHERE PRSN_GNDR_ID = 'FEMALE' GROUP BY DRVR_LIC_STATE_ID
 # ---------------------------------------------------------------- units with their persons
 
 def _unit_person_pairs(units: DataFrame, persons: DataFrame, unit_cols, person_cols) -> DataFrame:
-    u = _units(units).select(*UNIT_KEY, *unit_cols)
-    p = _persons(persons).select(*UNIT_KEY, *person_cols)
+    u = _units(units, *unit_cols).select(*UNIT_KEY, *unit_cols)
+    p = _persons(persons, *person_cols).select(*UNIT_KEY, *person_cols)
     return u.join(p, UNIT_KEY)
 
 
@@ -486,7 +487,7 @@ def make_speeding_share(units: DataFrame, charges: DataFrame) -> DataFrame:
     charge (any letter case), and the speeding share of charged units."""
     per_unit = (charges.groupBy(*UNIT_KEY)
                        .agg(F.count_if(F.upper(F.col("CHARGE")).contains("SPEED")).alias("_speed")))
-    u = _units(units).select(*UNIT_KEY, "VEH_MAKE_ID")
+    u = _units(units, "VEH_MAKE_ID")
     joined = u.join(per_unit, UNIT_KEY, "left")
     return (joined.groupBy("VEH_MAKE_ID")
                   .agg(F.count(F.lit(1)).alias("units"),
@@ -543,7 +544,7 @@ def multi_offence_drivers(charges: DataFrame, persons: DataFrame, min_categories
     cats = (charges.select("CRASH_ID", "UNIT_NBR", L.charge_category().alias("category"))
                    .where(F.col("category") != "missing").distinct()
                    .groupBy(*UNIT_KEY).agg(F.count(F.lit(1)).alias("_categories")))
-    types = distinct_rows(persons, PERSONS).groupBy(*UNIT_KEY).agg(F.min("DRVR_LIC_TYPE_ID").alias("DRVR_LIC_TYPE_ID"))
+    types = distinct_rows(persons, PERSONS, "DRVR_LIC_TYPE_ID").groupBy(*UNIT_KEY).agg(F.min("DRVR_LIC_TYPE_ID").alias("DRVR_LIC_TYPE_ID"))
     return (cats.join(types, UNIT_KEY, "left")
                 .groupBy("DRVR_LIC_TYPE_ID")
                 .agg(F.count(F.lit(1)).alias("charged_drivers"),

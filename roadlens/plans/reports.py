@@ -313,9 +313,9 @@ PASSENGER_STYLES = ("PASSENGER CAR, 4-DOOR", "PASSENGER CAR, 2-DOOR", "SPORT UTI
 def restraint_use_trend(current: DataFrame, units: DataFrame, persons: DataFrame) -> DataFrame:
     """Per crash month: persons of passenger vehicles (distinct persons on their
     own distinct unit), those with restraint NONE, and the unrestrained share."""
-    u = (distinct_rows(units, UNITS).where(F.col("VEH_BODY_STYL_ID").isin(list(PASSENGER_STYLES)))
+    u = (distinct_rows(units, UNITS, "VEH_BODY_STYL_ID").where(F.col("VEH_BODY_STYL_ID").isin(list(PASSENGER_STYLES)))
          .select("CRASH_ID", "UNIT_NBR"))
-    p = distinct_rows(persons, PERSONS).select("CRASH_ID", "UNIT_NBR", "PRSN_REST_ID")
+    p = distinct_rows(persons, PERSONS, "PRSN_REST_ID")
     months = current.select("CRASH_ID", F.date_format("CRASH_TS", "yyyy-MM").alias("month"))
     occupants = p.join(u, ["CRASH_ID", "UNIT_NBR"]).join(months, "CRASH_ID")
     return (occupants.groupBy("month")

@@ -7,7 +7,8 @@ worker.  A line is well-formed when the whole line is exactly five fields:
 
 * a quoted field starts with a double quote and runs to its closing quote,
   with ``""`` standing for one quote;
-* an unquoted field holds no comma and no quote;
+* an unquoted field holds no comma and does not begin with a quote;
+* the quotes of the whole line balance;
 * the first three fields, after trimming spaces, are decimal integers that
   fit CRASH_ID (64 bits), UNIT_NBR and PRSN_NBR (32 bits).
 
@@ -27,7 +28,7 @@ from roadlens.sources.tables import CHARGE_LINES, read_table
 
 # One CSV field, in Java regex syntax.  Possessive quantifiers keep the
 # matcher from backtracking (and from deep recursion on long narratives).
-FIELD = r'("(?:[^"]++|"")*+"|[^,"]*+)'
+FIELD = r'("(?:[^"]++|"")*+"|(?:[^,"][^,]*+)?)'
 LINE_PATTERN = "^" + ",".join([FIELD] * 5) + "$"
 INTEGER = r"^[+-]?[0-9]+$"
 
@@ -53,7 +54,7 @@ def classify_lines(lines: DataFrame, deduplicate: bool = True) -> DataFrame:
     """Every data line with its parsed fields and a ``reason`` (NULL when well-formed)."""
     data = latest_lines(lines) if deduplicate else lines
     data = data.where((F.col("LINE_NBR") != 1) & (F.col("LINE") != ""))
-    shaped = F.col("LINE").rlike(LINE_PATTERN)
+    shaped = F.col("LINE").rlike(LINE_PATTERN) & (F.regexp_count("LINE", F.lit('"')) % 2 == 0)
     fields = {f"_f{i}": _field_text(i) for i in range(1, 6)}
     parsed = data.withColumn("_shaped", shaped).withColumns(
         {k: F.when(F.col("_shaped"), v) for k, v in fields.items()})
@@ -109,11 +110,11 @@ WITH d AS (
   SELECT FILE_NAME, LINE_NBR, arg_min(LINE, RECEIVED_TS) AS LINE FROM charge_lines GROUP BY 1, 2),
 m AS (
   SELECT FILE_NAME, LINE_NBR,
-         regexp_extract(LINE, '^("(?:[^"]|"")*"|[^,"]*),("(?:[^"]|"")*"|[^,"]*),("(?:[^"]|"")*"|[^,"]*),("(?:[^"]|"")*"|[^,"]*),("(?:[^"]|"")*"|[^,"]*)$',
+         regexp_extract(LINE, '^("(?:[^"]|"")*"|(?:[^,"][^,]*)?),("(?:[^"]|"")*"|(?:[^,"][^,]*)?),("(?:[^"]|"")*"|(?:[^,"][^,]*)?),("(?:[^"]|"")*"|(?:[^,"][^,]*)?),("(?:[^"]|"")*"|(?:[^,"][^,]*)?)$',
                         ['a', 'b', 'c', 'd', 'e']) AS f
   FROM d
-  WHERE LINE_NBR <> 1 AND LINE <> ''
-    AND regexp_full_match(LINE, '("(?:[^"]|"")*"|[^,"]*),("(?:[^"]|"")*"|[^,"]*),("(?:[^"]|"")*"|[^,"]*),("(?:[^"]|"")*"|[^,"]*),("(?:[^"]|"")*"|[^,"]*)')),
+  WHERE LINE_NBR <> 1 AND LINE <> '' AND (length(LINE) - length(replace(LINE, '"', ''))) % 2 = 0
+    AND regexp_full_match(LINE, '("(?:[^"]|"")*"|(?:[^,"][^,]*)?),("(?:[^"]|"")*"|(?:[^,"][^,]*)?),("(?:[^"]|"")*"|(?:[^,"][^,]*)?),("(?:[^"]|"")*"|(?:[^,"][^,]*)?),("(?:[^"]|"")*"|(?:[^,"][^,]*)?)')),
 u AS (
   SELECT FILE_NAME, LINE_NBR,
     list_transform([f.a, f.b, f.c, f.d, f.e],

@@ -9,6 +9,8 @@ and an explicit reader schema would bind by position rather than by header.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,6 +62,33 @@ def read_crash_csv(spark: SparkSession, path: str, table: str | None = None) ->
     return raw.withColumns(casts) if casts else raw
 
 
+def _versions(spark: SparkSession, folder: str) -> list[str]:
+    """The finished versions of the result kept in ``folder``, oldest first."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/version-*/_SUCCESS")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    return sorted(status.getPath().getParent().toString() for status in found or [])
+
+
+def replace_csv(df: DataFrame, folder: str) -> str:
+    """Write ``df`` as the new version of the result kept in ``folder``; return its path.
+
+    Readers that use :func:`current_result` see the old result until the new one
+    is complete, and only the new one from then on.  Earlier versions stay on
+    disk until their owner removes them.
+    """
+    versions = _versions(df.sparkSession, folder)
+    number = int(versions[-1].rpartition("-")[2].partition(".")[0]) + 1 if versions else 1
+    path = f"{folder.rstrip('/')}/version-{number:06d}.{uuid.uuid4().hex[:8]}"
+    write_csv(df, path)
+    return path
+
+
+def current_result(spark: SparkSession, folder: str) -> str:
+    """The path of the newest version in ``folder``, or ``folder`` itself if it has none."""
+    versions = _versions(spark, folder)
+    return versions[-1] if versions else folder
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` to the new folder ``path`` as CSV part files, each with a header.
 

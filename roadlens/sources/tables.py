@@ -26,8 +26,8 @@ CHARGE_LINES = "charge_lines"
 RECORD_TABLES = (UNITS, PERSONS, CHARGES, ENDORSEMENTS, RESTRICTIONS, DAMAGES)
 
 # Columns that identify a row; rows equal on these are exact copies of one
-# another, so dropping duplicates on them equals dropping duplicate rows
-# while shuffling only the columns a query needs.
+# another, so distinct rows of the key and any other columns are the distinct
+# rows of the table.
 COPY_KEYS: dict[str, tuple[str, ...]] = {
     UNITS: ("CRASH_ID", "UNIT_NBR"),
     PERSONS: ("CRASH_ID", "UNIT_NBR", "PRSN_NBR"),
@@ -74,17 +74,16 @@ def require_not_null(df: DataFrame, columns: Iterable[str], table: str) -> DataF
     return df.withColumns(replaced) if replaced else df
 
 
-def distinct_rows(df: DataFrame, table: str | None = None) -> DataFrame:
+def distinct_rows(df: DataFrame, table: str | None = None, *columns: str) -> DataFrame:
     """Remove exact repeated rows.
 
-    Tables with a copy key are deduplicated on it (equal keys mean equal
-    rows), which lets Catalyst carry only the referenced columns through the
-    shuffle; other tables compare whole rows.
+    For a table with a copy key, name the ``columns`` that the query needs: the
+    result has them and the key.  As all of them are grouping columns,
+    later filters reach the scan and no column needs a sort to be carried along.
+    Other tables compare whole rows.
     """
     keys = COPY_KEYS.get(table or "")
-    if keys and all(k in df.columns for k in keys):
-        return df.dropDuplicates(list(keys))
-    return df.distinct()
+    return df.select(*dict.fromkeys((*keys, *columns))).distinct() if keys else df.distinct()
 
 
 class CrashTables(Mapping[str, DataFrame]):

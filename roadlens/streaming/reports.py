@@ -138,13 +138,14 @@ def read_hourly_counts(spark: SparkSession, table: str) -> DataFrame:
 
 
 def start_hourly_counts_with_watermark(submissions: DataFrame, output: str, checkpoint: str,
-                                       delay: str = "2 days", trigger: dict | None = None,
+                                       delay: str = "180 days", trigger: dict | None = None,
                                        state_partitions: int | None = None) -> StreamingQuery:
     """Reports per county and event-time hour, final once the watermark passes.
 
     Rows whose crash time is older than the watermark (latest crash time
     seen minus ``delay``) are dropped, which bounds the state; each window is
-    appended once, when closed.
+    appended once, when closed.  Reports arrive up to 180 days late, so with
+    the default delay none is lost, however the stream is cut into deliveries.
     """
     recent = (submissions.withColumn("_event", utc_instant("CRASH_TS"))
                          .withWatermark("_event", delay)
@@ -158,7 +159,7 @@ def start_hourly_counts_with_watermark(submissions: DataFrame, output: str, chec
 
 # ---------------------------------------------------------------- agency sessions
 
-SESSION_GAP = "2 hours 1 microsecond"   # a gap of exactly two hours keeps the session open
+SESSION_GAP = "2 hours"   # a gap of exactly two hours keeps the session open
 
 
 def start_agency_sessions(submissions: DataFrame, table: str, checkpoint: str,

@@ -36,6 +36,8 @@ def test_dirty_lines(spark, scratch_dir):
         '14000007,1,1,"UNTERMINATED,C7',                               # unterminated quote
         "99999999999999999999,1,1,X,C8",                               # does not fit 64 bits
         "14000009,1,1,,C9",                                            # empty charge is NULL
+        '14000010,1,1,DROVE "FAST" TODAY,C1',                          # balanced quotes within a field
+        '14000011,1,1,DROVE "FAST TODAY,C1',                           # unbalanced quote within a field
     ]
     rows = [("f.csv", i + 1, text, t1) for i, text in enumerate(lines)]
     rows += [("f.csv", i + 1, text, t2) for i, text in enumerate(lines)]   # redelivered file
@@ -43,15 +45,16 @@ def test_dirty_lines(spark, scratch_dir):
     classified = C.classify_lines(df)
     good = {r.LINE_NBR: r for r in C.parsed_charges(classified).collect()}
     bad = {r.LINE_NBR for r in C.quarantined_lines(classified).collect()}
-    assert set(good) == {2, 3, 4, 11}
-    assert bad == {6, 7, 8, 9, 10}
+    assert set(good) == {2, 3, 4, 11, 12}
+    assert good[12].CHARGE == 'DROVE "FAST" TODAY'
+    assert bad == {6, 7, 8, 9, 10, 13}
     assert good[2].CHARGE == "SPEEDING, 15 OVER"
     assert good[3].CHARGE == 'DISPLAYED "FICTITIOUS" PLATE' and good[3].CITATION_NBR is None
     assert good[4].CRASH_ID == 14000003
     assert good[11].CHARGE is None
 
     counts = C.write_parsed_charges(df, os.path.join(scratch_dir, "charges"), os.path.join(scratch_dir, "quarantine"))
-    assert counts == {"charges": 4, "quarantined": 5}
+    assert counts == {"charges": 5, "quarantined": 6}
     assert spark.read.parquet(os.path.join(scratch_dir, "quarantine")).count() == 5
 
 

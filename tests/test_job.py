@@ -9,7 +9,7 @@ import os
 import pytest
 
 from roadlens.plans import job
-from roadlens.sources.csv_io import read_crash_csv, read_csv, write_csv
+from roadlens.sources.csv_io import current_result, read_crash_csv, read_csv, write_csv
 from tests.conftest import duck_rows
 
 
@@ -130,3 +130,16 @@ def test_validated_tables_fail_on_null_keys(spark, scratch_dir):
     with pytest.raises(Exception, match="NULL in key column CRASH_ID"):
         tables["crash_damages"].collect()
     assert CrashTables(spark, scratch_dir)["crash_damages"].count() == 2
+
+
+def test_a_second_run_replaces_the_result(spark, small_dir, scratch_dir):
+    config = job.folder_config(small_dir, scratch_dir) | {"if_exists": "replace"}
+    key = "top_vehicle_contributing_to_injuries"
+    folder = config["output_file_path"][key]
+    job.run_job(spark, config, [key], echo=False)
+    first = current_result(spark, folder)
+    job.run_job(spark, config, [key], echo=False)
+    second = current_result(spark, folder)
+    assert first != second
+    rows = spark.read.option("header", "true").csv(second).collect()
+    assert len(rows) == 10 and rows == spark.read.option("header", "true").csv(first).collect()

@@ -82,3 +82,9 @@ def test_scans_read_only_needed_columns(spark, sf_dir, query, columns):
     for output in outputs:
         read = {field.split("#")[0] for field in output.split(",") if field}
         assert read <= columns, read - columns
+
+
+def test_filters_pass_copy_removal(spark, sf_dir):
+    rate = profiles.motorcycle_helmet_fatality_rate_from(spark, sf_dir)
+    plan = rate._jdf.queryExecution().executedPlan().toString()
+    assert "StringContains(VEH_BODY_STYL_ID,MOTORCYCLE)" in plan and "SortAggregate" not in plan
