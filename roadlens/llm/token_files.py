@@ -16,6 +16,7 @@ reported files count, so a task that ran twice or was lost leaves no doubles.
 
 from __future__ import annotations
 
+import os
 import re
 import uuid
 from collections.abc import Iterator
@@ -36,21 +37,23 @@ SEQUENCE = 2048
 #: Sequences in a record batch.
 BATCH = 128
 #: Distinct words whose ids a Python worker remembers; beyond that it starts anew.
-REMEMBERED = 600_000
+REMEMBERED = 1_000_000
 
 
 class WordEncoder:
     """Encodes texts with a byte-level tokenizer, each distinct word once.
 
-    Such tokenizers split a text before every single space between two visible
-    characters, so the parts can be encoded by themselves.
+    Such tokenizers split a text before every white-space character that stands
+    alone between two visible ones, and between a letter or digit and a sign other
+    than an apostrophe, so the parts can be encoded by themselves.
     """
 
     def __init__(self, tokenizer_json: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark gives each task one core
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
         self.type = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self._split = re.compile(r"(?<=\S)(?= \S)").split
+        self._split = re.compile(r"(?<=\S)(?=\s\S)|(?<=[^\W_])(?=[!-&(-/:-@[-`{-~])").split
         self._known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
