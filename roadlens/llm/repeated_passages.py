@@ -298,7 +298,7 @@ def _kept_of_home(rows: pa.Table, spans: pa.Table, schema: pa.Schema) -> pa.Tabl
 
 
 def strip_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                  min_length: int = 50, home_bytes: int = 12 << 20, bucket_bytes: int = 2 << 20) -> DataFrame:
+                  min_length: int = 50, home_bytes: int = 8 << 20, bucket_bytes: int = 3 << 19) -> DataFrame:
     """Every document without the passages that stand in a document with a smaller id.
 
     Returns one row per input row: ``row`` (struct of all columns but the
