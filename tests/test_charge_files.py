@@ -55,7 +55,7 @@ def test_dirty_lines(spark, scratch_dir):
 
     counts = C.write_parsed_charges(df, os.path.join(scratch_dir, "charges"), os.path.join(scratch_dir, "quarantine"))
     assert counts == {"charges": 5, "quarantined": 6}
-    assert spark.read.parquet(os.path.join(scratch_dir, "quarantine")).count() == 5
+    assert spark.read.parquet(os.path.join(scratch_dir, "quarantine")).count() == 6
 
 
 def test_long_quoted_narrative(spark):
