@@ -36,16 +36,31 @@ from roadlens.session import scratch_folder
 SEQUENCE = 2048
 #: Sequences in a record batch.
 BATCH = 128
-#: Distinct words whose ids a Python worker remembers; beyond that it starts anew.
+#: Distinct parts of texts whose ids a Python worker remembers; beyond that it starts anew.
 REMEMBERED = 1_000_000
 
 
+#: ASCII signs that always end a run of letters or digits; an apostrophe may go on with it.
+SIGNS = r"!-&(-/:-@\[-`{-~"
+#: Parts that such tokenizers encode by themselves: a word, a run of signs, a line break, or all up to the end of a word.
+PARTS = (rf" ?[^\W_]+(?![^ \n{SIGNS}])| ?[{SIGNS}]+(?=[ \n0-9A-Za-z])|\n(?=[!-~]|[^\W_])"
+         rf"|(?s:.)+?(?:(?<=[^\W_])(?=[ \n{SIGNS}])|\Z)")
+#: Parts that are a single run of letters, so that they need no further split.
+LETTERS = r" ?[A-Za-zÀ-ÖØ-öø-ɏ]+"
+
+
+def byte_letters() -> dict[int, str]:
+    """The visible character by which byte-level vocabularies write each byte."""
+    visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    hidden = [byte for byte in range(256) if byte not in visible]
+    return {byte: chr(byte) for byte in visible} | {byte: chr(256 + i) for i, byte in enumerate(hidden)}
+
+
 class WordEncoder:
-    """Encodes texts with a byte-level tokenizer, each distinct word once.
+    """Encodes texts with a byte-level tokenizer, each distinct part once.
 
-    Such tokenizers split a text before every white-space character that stands
-    alone between two visible ones, and between a letter or digit and a sign other
-    than an apostrophe, so the parts can be encoded by themselves.
+    A run of letters goes straight to the tokenizer's merge model; all other parts
+    take its full path.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -53,27 +68,36 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
         self.type = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self._split = re.compile(r"(?<=\S)(?=\s\S)|(?<=[^\W_])(?=[!-&(-/:-@[-`{-~])").split
+        self._split, self._is_letters = re.compile(PARTS).findall, re.compile(LETTERS).fullmatch
         self._known: dict[str, bytes] = {}
 
+    def _learn(self, parts: set[str]) -> None:
+        """Find the packed ids of new parts."""
+        letters = [part for part in parts if self._is_letters(part)]
+        merge, written, size = self.tokenizer.model.tokenize, byte_letters(), self.type.itemsize
+        for part in letters:
+            tokens = merge(part.encode().decode("latin-1").translate(written))
+            self._known[part] = b"".join([token.id.to_bytes(size, "little") for token in tokens])
+        others = list(parts.difference(letters))
+        for begin in range(0, len(others), 4096):
+            some = others[begin:begin + 4096]
+            coded = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            self._known.update((part, np.array(x.ids, self.type).tobytes()) for part, x in zip(some, coded))
+
     def encode(self, texts: list[str]) -> list[bytes]:
         split = [self._split(text) for text in texts]
         if len(self._known) > REMEMBERED:
             self._known.clear()
         new = set().union(*split)
         new.difference_update(self._known)
-        new = list(new)
-        for begin in range(0, len(new), 4096):
-            part = new[begin:begin + 4096]
-            coded = self.tokenizer.encode_batch_fast(part, add_special_tokens=False)
-            self._known.update((word, np.array(x.ids, self.type).tobytes()) for word, x in zip(part, coded))
+        self._learn(new)
         known = self._known.__getitem__
-        return [b"".join(map(known, words)) for words in split]
+        return [b"".join(map(known, parts)) for parts in split]
 
 
 @lru_cache(maxsize=1)
 def _encoder(tokenizer_json: str) -> WordEncoder:
-    """One encoder for all tasks of a Python worker, with the words that it knows."""
+    """One encoder for all tasks of a Python worker, with the parts that it knows."""
     return WordEncoder(tokenizer_json)
 
 

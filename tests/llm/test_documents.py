@@ -1,6 +1,7 @@
 """Document operators against brute-force versions, on odd and empty tables."""
 
 import hashlib
+import random
 import re
 import zlib
 from collections import Counter, defaultdict
@@ -120,6 +121,16 @@ def test_token_files(spark, odd_docs):
     assert ids[mask].tolist() == run[:mask.sum()].tolist()
 
 
+def test_parts_of_a_text_are_encoded_as_the_whole():
+    with open(byte_bpe.tokenizer_file("byte_bpe_50k.json"), encoding="utf-8") as text:
+        encoder = token_files.WordEncoder(text.read())
+    signs = [*" \n\t\r'_,.!-s tre aé×Ωя一①²́\xa0\x1c\x8509<>", "'s", "'ll", "  ", "\n\n", "<s>", "</s>", " foo", "bar", "😀"]
+    choose = random.Random(5)  # made-up texts that mix signs which end a word with signs that do not
+    texts = ["".join(choose.choices(signs, k=choose.randint(0, 14))) for _ in range(30_000)]
+    whole = encoder.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+    assert [np.frombuffer(x, encoder.type).tolist() for x in encoder.encode(texts)] == [x.ids for x in whole]
+
+
 def test_benchmark_leaks(spark, odd_docs):
     item = prose(9, 30)
     items = spark.createDataFrame([(1, item), (1, item), (2, "too short"), (3, None), (4, prose(10, 20))], "item_id long, text string")
