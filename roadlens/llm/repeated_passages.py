@@ -30,6 +30,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -96,7 +97,7 @@ def _joined(column: pa.ChunkedArray, kind: type) -> tuple[np.ndarray, np.ndarray
 
 def _in_order(rows: pa.Table) -> pa.Table:
     """A home's documents in an order that every pass finds again."""
-    return rows.take(pa.compute.sort_indices(rows.select(["id", "text"]), sort_keys=[("id", "ascending"), ("text", "ascending")]))
+    return rows.take(pc.sort_indices(rows.select(["id", "text"]), sort_keys=[("id", "ascending"), ("text", "ascending")]))
 
 
 def _anchors_of_home(rows: pa.Table, length: int, buckets: int) -> pa.Table:
