@@ -182,21 +182,27 @@ def _pieces_of_home(rows: pa.Table, shared: pa.Table, length: int, buckets: int)
 
 
 def suffix_order(text: np.ndarray, depth: int) -> np.ndarray:
-    """Positions of a byte array in the order of at least the first ``depth`` bytes from each."""
+    """Positions of a byte array in the order of at least the first ``depth`` bytes from each.
+
+    Each sort ranks strings by as many ranks of shorter ones as fit in 64 bits.
+    """
     n = len(text)
-    padded = np.concatenate([text, np.zeros(8, np.uint8)])
-    keys = np.ndarray((n,), ">u8", padded, 0, (1,)).astype(np.uint64)
-    known = 8
+    ranks = np.cumsum(np.bincount(text, minlength=256) > 0).astype(np.uint64)[text]
+    known = 1
     while True:
+        bits = int(ranks.max()).bit_length()
+        keys = ranks.copy()
+        for ahead in range(known, 64 // bits * known, known):
+            keys <<= np.uint64(bits)
+            keys[:-ahead] |= ranks[ahead:]
+        known *= 64 // bits
         order = np.argsort(keys)
+        if known >= depth:
+            return order
         ordered = keys[order]
-        ranks = np.empty(n, np.uint64)
-        ranks[order] = np.cumsum(np.concatenate([[1], ordered[1:] != ordered[:-1]]), dtype=np.uint64)
-        if known >= depth or ranks[order[-1]] == n:
+        ranks[order] = np.cumsum(np.concatenate([[True], ordered[1:] != ordered[:-1]]), dtype=np.uint64)
+        if ranks[order[-1]] == n:
             return order
-        keys = ranks << np.uint64(32)
-        keys[:-known] |= ranks[known:]
-        known *= 2
 
 
 def common_prefixes(text: np.ndarray, order: np.ndarray, length: int) -> np.ndarray:
@@ -224,9 +230,9 @@ def common_prefixes(text: np.ndarray, order: np.ndarray, length: int) -> np.ndar
         sizes = high - low + 1
         ends = np.cumsum(sizes)
         within = np.arange(ends[-1], dtype=np.int32) + np.repeat((low - ends + sizes).astype(np.int32), sizes)
-        to = step[within]
-        first = np.sort(to[(previous[within] < np.repeat(low, sizes)) & (to >= 0)])
-        last = np.sort(to[(following[within] > np.repeat(high, sizes)) & (to >= 0)])
+        first = step[within[previous[within] < np.repeat(low, sizes)]]
+        last = step[within[following[within] > np.repeat(high, sizes)]]
+        first, last = np.sort(first[first >= 0]), np.sort(last[last >= 0])
         new = prefixes[last + 1] == length
         low, high = first[new], last[new]
         prefixes[high + 1] = level
