@@ -5,8 +5,8 @@ order, with resent copies, late arrivals and voids.  The current report of a
 crash is its row with the highest version, ties to the latest arrival, then
 the largest submission id; a current row marked VOID (any case) removes the
 crash.  It is one aggregation per crash: ``max`` over a struct whose leading
-fields are the ordering keys, combined partially on the map side, so no sort
-or window over the whole log is needed.
+fields are the ordering keys, combined partially on the map side, so no
+window over the whole log is needed.
 
 The crash-level analyses take that current-report table (one row per crash,
 from ``current_reports`` or ``read_current_table``) rather than the log, so
@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from roadlens.functions import predicates as P
 from roadlens.operators.ranking import dense_rank_desc, frequency, top_k
 from roadlens.sources.tables import COPY_KEYS, PERSONS, REPORTS, UNITS, distinct_rows, read_table
+from roadlens.streaming.sinks import read_batches, write_batch
 
 ORDER_FIELDS = ("RPT_VERSION", "RECEIVED_TS", "SUBMISSION_ID")
 CURRENT_COLUMNS = ("SUBMISSION_ID", "RPT_VERSION", "RPT_STATUS", "CRASH_TS", "CNTY_NAME",
@@ -53,17 +54,20 @@ def merge_into_current_table(reports: DataFrame, table: str) -> None:
 
     The table is a log of per-crash best rows (void rows included, as
     deletion markers), one partition per merge; reading it takes the best
-    row per crash over all merges.  Taking a maximum is order-independent and
-    idempotent, so merges may arrive in any order and re-merging the same
-    submissions leaves the current table unchanged.
+    row per crash over all merges.  A merge writes only the rows that beat the
+    stored ones, so merging the same submissions again adds none.
     """
-    run = int(time.time() * 1000)
-    best_reports(reports).write.mode("append").parquet(f"{table.rstrip('/')}/batch_id={run}")
+    best, spark = best_reports(reports), reports.sparkSession
+    stored = best_reports(read_batches(spark, table, ", ".join(f"{name} {kind}" for name, kind in best.dtypes)))
+    order = F.struct(*ORDER_FIELDS)
+    beaten = best.join(stored.select("CRASH_ID", order.alias("_stored")), "CRASH_ID", "left")
+    better = beaten.where(F.col("_stored").isNull() | (order > F.col("_stored"))).select(best.columns)
+    write_batch(better, table, time.time_ns())
 
 
 def read_current_table(spark: SparkSession, table: str, columns: Sequence[str] = CURRENT_COLUMNS) -> DataFrame:
     """The current report of every crash in the table; voided crashes have none."""
-    return current_reports(spark.read.parquet(table).drop("batch_id"), columns)
+    return current_reports(read_batches(spark, table).drop("batch_id"), columns)
 
 
 CURRENT_SQL = """cur AS (

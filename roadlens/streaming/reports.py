@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from roadlens.plans.reports import best_reports, read_current_table
+from roadlens.session import scratch_folder
 from roadlens.streaming.dedup import drop_copies
 from roadlens.streaming.runner import start_query
 from roadlens.streaming.sinks import latest_per_key, read_batches, write_batch
@@ -224,12 +225,16 @@ def start_fatal_crash_alerts(submissions: DataFrame, units: DataFrame, output: s
     Original submissions are joined with the static per-crash death totals;
     a per-crash state flag makes sure a crash alerts once, also across
     restarts.  The county is taken from the earliest-received original.
+    The death totals are worked out once, when the job starts.
     """
+    totals = scratch_folder(submissions.sparkSession, "fatal-crashes")
+    fatal_crashes(units).write.parquet(totals)
+    fatal = submissions.sparkSession.read.parquet(totals)
     # Copies are removed first, so a crash's group holds its distinct
     # original submissions only (a handful), however often one is resent.
     originals = (drop_copies(submissions.where(F.col("RPT_VERSION") == 1), ["SUBMISSION_ID"])
                  .select("CRASH_ID", "SUBMISSION_ID", "RECEIVED_TS", "CNTY_NAME")
-                 .join(fatal_crashes(units), "CRASH_ID"))
+                 .join(fatal, "CRASH_ID"))
     alerts = originals.groupBy("CRASH_ID").applyInPandasWithState(
         _alert_once, ALERT_SCHEMA, ALERT_STATE, "append", GroupStateTimeout.NoTimeout)
     return _start(alerts, alerts.writeStream.outputMode("append").format("parquet").option("path", output),

@@ -1,42 +1,34 @@
 """Restart-safe sinks for micro-batch output.
 
-A micro-batch may run again after a failure (same id, same rows) when its
-output was written but the query stopped before recording the batch as
-done.  Each batch writes its own ``batch_id=<n>`` folder; a batch whose
-folder was already committed (it holds the ``_SUCCESS`` marker) is not
-written again, so the table holds every batch's effect once, and nothing is
-ever deleted.  Keyed results in update mode are stored as a change log: a
-key's current value is its row from the highest batch.
+A micro-batch may run again after a failure (same id, same rows), whether its
+output was written whole, in part or not at all.  Each attempt therefore writes
+a folder of its own, ``batch_id=<n>/attempt=<name>``, which counts once it holds
+the ``_SUCCESS`` marker.  A batch with a finished attempt is not written again,
+and readers take finished attempts only, so the table holds every batch's effect
+once and nothing is ever deleted.  Keyed results in update mode are stored as a
+change log: a key's current value is its row from the highest batch.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 
-def _committed(spark: SparkSession, folder: str) -> bool:
-    """Whether a Spark write to ``folder`` finished (its ``_SUCCESS`` marker exists)."""
-    jvm = spark.sparkContext._jvm
-    marker = jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
-    fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(marker)
+def _finished(spark: SparkSession, path: str, batch: str = "*") -> list[str]:
+    """Folders of the finished attempts at one batch, or at all batches."""
+    markers = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/batch_id={batch}/attempt=*/_SUCCESS")
+    found = markers.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(markers)
+    return [status.getPath().getParent().toString() for status in found or []]
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write one micro-batch's rows as partition ``batch_id``, once.
-
-    A re-run of a batch whose partition is already committed writes
-    nothing; an earlier attempt that never committed left only hidden
-    temporary files, so the new rows are appended next to them.
-    """
-    folder = f"{path.rstrip('/')}/batch_id={batch_id}"
-    if _committed(df.sparkSession, folder):
-        return
-    df.write.mode("append").parquet(folder)
+    """Write one micro-batch's rows as partition ``batch_id``, once."""
+    if not _finished(df.sparkSession, path, str(batch_id)):
+        df.write.parquet(f"{path.rstrip('/')}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
 
 
 def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
@@ -44,12 +36,10 @@ def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> D
 
     A table no batch has written yet reads as empty when ``schema`` is given.
     """
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        if schema is None:
-            raise
-        return spark.createDataFrame([], f"{schema}, batch_id int")
+    folders = _finished(spark, path)
+    if not folders and schema is not None:
+        return spark.createDataFrame([], f"{schema}, batch_id long")
+    return spark.read.option("basePath", path).parquet(*folders or [path]).drop("attempt")
 
 
 def latest_per_key(changes: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -8,6 +8,7 @@ import os
 import pytest
 
 from roadlens.plans import reports as R
+from roadlens.streaming.sinks import read_batches
 from tests.conftest import assert_same, data_root
 
 CASES = [
@@ -76,6 +77,7 @@ def test_merge_into_current_table_is_idempotent_and_order_free(spark, scratch_di
     R.merge_into_current_table(second, table)         # re-merging the same log leaves it unchanged
     assert sorted(tuple(r) for r in R.read_current_table(spark, table).collect()) == once
     assert [(r[0], r[1], r[5]) for r in once] == [(10, 3, "B")]
+    assert read_batches(spark, table).count() == 2    # only the first merge had rows that beat the stored ones
 
 
 def test_null_crash_id_fails_the_load(spark):

@@ -10,6 +10,7 @@ import os
 from roadlens.streaming import charges as SC
 from roadlens.streaming import reports as SR
 from roadlens.streaming import units as SU
+from roadlens.streaming.sinks import read_batches, write_batch
 from roadlens.streaming.sources import CHARGE_LINE_SCHEMA, REPORT_SCHEMA, UNIT_STREAM_SCHEMA, landing_stream
 
 T0 = dt.datetime(2024, 3, 1, 8, 0, 0)
@@ -170,3 +171,16 @@ def test_state_partitions_apply_to_the_query_only(spark, scratch_dir):
     for op in os.listdir(operators):
         parts = [p for p in os.listdir(os.path.join(operators, op)) if p.isdigit()]
         assert sorted(parts) == ["0", "1", "2"]
+
+
+def test_unfinished_attempts_at_a_batch_do_not_count(spark, scratch_dir):
+    table = os.path.join(scratch_dir, "table")
+    assert read_batches(spark, table, "id long").count() == 0
+    # An attempt that was lost after its files became visible, but before it was marked as finished.
+    (spark.range(3).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+          .parquet(f"{table}/batch_id=0/attempt=lost"))
+    assert read_batches(spark, table, "id long").count() == 0
+    for _ in range(2):
+        write_batch(spark.range(3), table, 0)
+    write_batch(spark.range(3, 5), table, 1)
+    assert sorted((r.batch_id, r.id) for r in read_batches(spark, table).collect()) == [(0, 0), (0, 1), (0, 2), (1, 3), (1, 4)]
