@@ -4,7 +4,9 @@
    ``WINDOW`` neighbouring hashes the smallest is kept.  These winnowed
    fingerprints form an inverted index: fingerprint to template and place.
 2. Documents are winnowed alike.  Any match of ``WINDOW + 2`` words shares a
-   fingerprint, which names a template and where it would begin.
+   fingerprint, which names a template and where it would begin.  Shorter
+   templates keep all their hashes, and all hashes of a document are looked up
+   among them.
 3. There the template is aligned with the document's words.  The alignment may
    leave out or skip words, but strays at most ``BAND`` words from the diagonal.
 
@@ -34,11 +36,12 @@ NOTICES = {
     "CC-BY-SA-4.0": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
     "BSD": "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.",
+    "All-Rights-Reserved": "All rights reserved.",
 }
 
 
-def winnow(words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(fingerprints, place of their first word) of each text of a chunk."""
+def winnow(words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(hashes, place of their first word, whether winnowing keeps them) of each text of a chunk."""
     grams, ends = shingle_hashes(words, bounds, GRAM)
     counts = np.diff(ends)
     place = np.repeat(bounds[:-1] - ends[:-1], counts) + np.arange(len(grams))
@@ -48,7 +51,7 @@ def winnow(words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarra
         windows = np.lib.stride_tricks.sliding_window_view(grams, WINDOW)
         least = np.arange(len(windows)) + windows.argmin(axis=1)
         kept[least[text[:len(windows)] == text[WINDOW - 1:]]] = True
-    return grams[kept], place[kept]
+    return grams, place, kept
 
 
 def align(template: np.ndarray, words: np.ndarray) -> tuple[int, int, int]:
@@ -82,26 +85,28 @@ class NoticeIndex:
         for number, text in enumerate(templates.values()):
             data = np.frombuffer(text.encode(), np.uint8)
             words, _, _, bounds = word_hashes(data, np.array([0, len(data)]))
-            prints, place = winnow(words, bounds)
+            prints, place, kept = winnow(words, bounds)
             self.words.append(words)
-            found += [(int(h), number, int(p)) for h, p in zip(prints, place)]
+            found += [(int(h), number, int(p)) for h, p, k in zip(prints, place, kept) if k or len(words) < WINDOW + GRAM - 1]
         found.sort()
         self.prints = np.array([x[0] for x in found], np.uint64)
         self.template, self.place = np.array([x[1:] for x in found], np.int64).reshape(-1, 2).T
+        self.short = np.array([len(words) < WINDOW + GRAM - 1 for words in self.words], bool)
 
     def scan(self, data: np.ndarray, offsets: np.ndarray, least: float) -> Iterator[tuple[int, str, int, float, int, int]]:
         """(text, name, matched words, coverage, first byte, end byte) of each notice in a chunk."""
         words, starts, ends, bounds = word_hashes(data, offsets)
-        prints, place = winnow(words, bounds)
+        prints, place, kept = winnow(words, bounds)
         low, high = np.searchsorted(self.prints, prints, "left"), np.searchsorted(self.prints, prints, "right")
         hits = np.flatnonzero(high > low)
         many = (high - low)[hits]
         entry = np.arange(many.sum()) + np.repeat(low[hits] - np.cumsum(many) + many, many)
         begin = np.repeat(place[hits], many) - self.place[entry]
         text = np.repeat(np.searchsorted(bounds, place[hits], "right") - 1, many)
+        valid = np.repeat(kept[hits], many) | self.short[self.template[entry]]
         last: tuple[int, int] | None = None
         done = 0
-        for number, row, at in sorted(set(zip(self.template[entry].tolist(), text.tolist(), begin.tolist()))):
+        for number, row, at in sorted(set(zip(self.template[entry[valid]].tolist(), text[valid].tolist(), begin[valid].tolist()))):
             template = self.words[number]
             if last == (number, row) and at <= done:
                 continue

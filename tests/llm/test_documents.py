@@ -150,6 +150,16 @@ def test_licenses(spark, odd_docs):
     assert got[0][3] == mit.rstrip(".")
 
 
+def test_short_notices_are_found_wherever_they_stand(spark):
+    notice = licenses.NOTICES["All-Rights-Reserved"]
+    docs = spark.createDataFrame([(i, f"{prose(i, 9 + i % 5)} {notice}\n{prose(i + 500, 9)}") for i in range(60)], "doc_id long, text string")
+    templates = {"three": notice, "four": "No rights are reserved."}
+    docs = docs.union(spark.createDataFrame([(100, f"{prose(1, 9)} {templates['four']} {prose(2, 9)}")], docs.schema))
+    got = licenses.scan_licenses(docs, templates).collect()
+    assert sorted((r.doc_id, r.license) for r in got) == [*((i, "three") for i in range(60)), (100, "four")]
+    assert licenses.scan_licenses(docs).where("license = 'All-Rights-Reserved' and coverage = 1").count() == 60
+
+
 def test_quality_learns_a_signal_and_takes_odd_rows(spark, odd_docs, no_docs):
     rows = [(i, prose(i, 60) if i % 2 else " | ".join(prose(i, 60).split()), i % 2) for i in range(1000, 1600)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
