@@ -9,6 +9,8 @@
    among them.
 3. There the template is aligned with the document's words.  The alignment may
    leave out or skip words, but strays at most ``BAND`` words from the diagonal.
+4. Of matches that overlap, the one with the most matched words stays, then the
+   one with the highest coverage: similar notices are told apart by it.
 
 Words are runs of letters and digits; case does not count.
 """
@@ -106,6 +108,7 @@ class NoticeIndex:
         valid = np.repeat(kept[hits], many) | self.short[self.template[entry]]
         last: tuple[int, int] | None = None
         done = 0
+        found = []
         for number, row, at in sorted(set(zip(self.template[entry[valid]].tolist(), text[valid].tolist(), begin[valid].tolist()))):
             template = self.words[number]
             if last == (number, row) and at <= done:
@@ -117,7 +120,12 @@ class NoticeIndex:
             if matches >= least * len(template):
                 last, done = (number, row), at - BAND + b - 1
                 a, b = a + at - BAND, b + at - BAND - 1
-                yield row, self.names[number], matches, matches / len(template), int(starts[a] - offsets[row]), int(ends[b] - offsets[row])
+                found.append((-matches, -matches / len(template), number, row, a, b))
+        taken = np.zeros(len(words), bool)
+        for matches, coverage, number, row, a, b in sorted(found):
+            if not taken[a:b + 1].any():
+                taken[a:b + 1] = True
+                yield row, self.names[number], -matches, -coverage, int(starts[a] - offsets[row]), int(ends[b] - offsets[row])
 
 
 def scan_licenses(docs: DataFrame, templates: Mapping[str, str] = NOTICES, id_col: str = "doc_id",

@@ -160,6 +160,14 @@ def test_short_notices_are_found_wherever_they_stand(spark):
     assert licenses.scan_licenses(docs).where("license = 'All-Rights-Reserved' and coverage = 1").count() == 60
 
 
+def test_only_the_best_of_overlapping_notices_counts(spark):
+    names = list(licenses.NOTICES)
+    docs = spark.createDataFrame([(i, licenses.NOTICES[name]) for i, name in enumerate(names)]
+                                 + [(100, " ".join(licenses.NOTICES.values()))], "doc_id long, text string")
+    got = sorted((r.doc_id, r.start, r.license) for r in licenses.scan_licenses(docs).collect())
+    assert [(i, name) for i, _, name in got] == [*enumerate(names), *((100, name) for name in names)]
+
+
 def test_quality_learns_a_signal_and_takes_odd_rows(spark, odd_docs, no_docs):
     rows = [(i, prose(i, 60) if i % 2 else " | ".join(prose(i, 60).split()), i % 2) for i in range(1000, 1600)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
