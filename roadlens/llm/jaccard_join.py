@@ -10,7 +10,7 @@
    threshold, from a uniform prior, falls below ``TOLERANCE``.  The sets of all
    other pairs are compared exactly.
 
-A word is a run of letters and digits; case and punctuation do not count.
+A word is a run of letters and digits of any script; case and punctuation do not count.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,6 +67,8 @@ def fewest_matches(threshold: float) -> dict[int, int]:
 
 def _sets(text: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """(first row, distinct shingles of each text in ascending order, bounds) by chunk."""
+    # word_hashes folds and splits ASCII only.
+    text = pc.replace_substring_regex(pc.utf8_lower(text), r"[^\p{L}\p{N}\x00-\x7F]+", " ")
     for row, data, offsets in text_chunks(text):
         words, _, _, bounds = word_hashes(data, offsets)
         shingles, bounds = shingle_hashes(words, bounds)
@@ -150,7 +153,7 @@ def join_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     id, links with nothing.  Rows that share an id get one answer: the
     most links and the smallest class of any of them.
     """
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.make_valid_utf8(F.col(text_col)).alias("text"))
     sketched = rows.where("id is not null and text is not null").mapInArrow(
         _sketched, "id long, digest long, check long, bands array<long>").checkpoint()
     sets = sketched.groupBy("digest", "check").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("copies"))

@@ -63,7 +63,7 @@ def test_similar_documents(odd_docs):
     rows = odd_texts()
     sets = []
     for i, text in rows:
-        words = re.findall(r"[a-z0-9\u0080-\U0010ffff]+", (text or "").lower()) if i is not None else []
+        words = re.findall(r"[^\W_]+", (text or "").lower()) if i is not None else []
         sets.append({tuple(words[k:k + 5]) for k in range(max(1, len(words) - 4))} if words else set())
     links, classes = defaultdict(int), {}
     for a, (i, _) in enumerate(rows):
@@ -76,6 +76,14 @@ def test_similar_documents(odd_docs):
     assert all(r.kept == (r.class_id == r.doc_id) for r in got)
 
 
+def test_case_and_punctuation_of_any_script_do_not_count(spark):
+    texts = ["Élan à l’été — «où» ÊTES vous donc allés, mes amis", "élan À l'ÉTÉ - \"OÙ\" êtes\xa0vous donc allés mes amis",
+             "СЛОВО о полку Игореве, сына Святославля", "слово О ПОЛКУ игореве… сына святославля",
+             "春天来了，花都开了。鸟在唱歌，人在走路。天很蓝！", "春天来了 花都开了 鸟在唱歌 人在走路 天很蓝"]
+    got = jaccard_join.join_similar(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.n_links, r.class_id) for r in got} == {i: (1, i - i % 2) for i in range(len(texts))}
+
+
 def test_shards(odd_docs):
     got = sharding.assign_shards(odd_docs, 5).collect()
     sizes = Counter((len((t or "").encode()) + 8, zlib.crc32((t or "").encode())) for _, t in odd_texts())
