@@ -81,7 +81,7 @@ def _sets(text: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
 
 
 def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Texts with at least one word as (id, digest, check, bands)."""
+    """Texts with at least one word as (id, hash, digest, check, bands)."""
     for batch in batches:
         for row, shingles, bounds in _sets(batch["text"]):
             some = np.flatnonzero(np.diff(bounds))
@@ -93,6 +93,7 @@ def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 bands = mix((signature * factors).sum(axis=2) + np.arange(BANDS, dtype=np.uint64))
                 yield pa.record_batch({
                     "id": batch["id"].take(pa.array(row + some)),
+                    "hash": batch["hash"].take(pa.array(row + some)),
                     "digest": np.add.reduceat(mix(shingles), starts).view(np.int64),
                     "check": np.bitwise_xor.reduceat(mix(~shingles), starts).view(np.int64),
                     "bands": pa.array(list(bands.view(np.int64)), pa.list_(pa.int64()))})
@@ -151,31 +152,40 @@ def join_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     ``kept`` (true for that id).  Texts of fewer than five words are compared as
     one word sequence.  A text that is null or has no word, and a row with a null
     id, links with nothing.  Rows that share an id get one answer: the
-    most links and the smallest class of any of them.
+    most links and the smallest class of any of them, and ``kept`` if any of
+    their texts has that id as its class, so that no class goes as a whole.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.make_valid_utf8(F.col(text_col)).alias("text"))
+    rows = rows.withColumn("hash", F.xxhash64("text"))
     sketched = rows.where("id is not null and text is not null").mapInArrow(
-        _sketched, "id long, digest long, check long, bands array<long>").checkpoint()
-    sets = sketched.groupBy("digest", "check").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("copies"))
+        _sketched, "id long, hash long, digest long, check long, bands array<long>").checkpoint()
+    # An id may stand for several texts, so each set has a key of its own and names one text that has it.
+    sets = (sketched.groupBy("digest", "check")
+            .agg(F.min("id").alias("first"), F.min_by("hash", "id").alias("first_hash"), F.count(F.lit(1)).alias("copies"))
+            .withColumn("key", F.monotonically_increasing_id()).checkpoint())
     members = sketched.join(sets, ["digest", "check"])
-    bands = (members.where("id = first").select("first", F.explode("bands").alias("band"))
-             .groupBy("band", "first").agg(F.count(F.lit(1))).select("band", "first"))
-    centres = bands.groupBy("band").agg(F.min("first").alias("centre"), F.max("first").alias("last")).where("centre < last")
-    met = bands.join(centres, "band").where("first > centre").select("first", "centre").distinct()
-    clusters = connected_components(met, "first", "centre").withColumnRenamed("label", "cluster")
-    texts = (rows.join(clusters, F.col("id") == F.col("node"))
-             .join(sets.select("first", "copies"), F.col("id") == F.col("first"))
-             .groupBy("id", "cluster", "copies").agg(F.min("text").alias("text")))  # repeated rows are in ``copies``
+    bands = (members.where("id = first and hash = first_hash").select("key", F.explode("bands").alias("band"))
+             .groupBy("band", "key").agg(F.count(F.lit(1))).select("band", "key"))
+    centres = bands.groupBy("band").agg(F.min("key").alias("centre"), F.max("key").alias("last")).where("centre < last")
+    met = bands.join(centres, "band").where("key > centre").select("key", "centre").distinct()
+    clusters = connected_components(met, "key", "centre").withColumnRenamed("label", "cluster")
+    named = sets.join(clusters, F.col("key") == F.col("node")).select("key", "cluster", "copies", "first", "first_hash")
+    texts = (rows.join(named, (F.col("id") == F.col("first")) & (F.col("hash") == F.col("first_hash")))
+             .groupBy("key", "cluster", "copies").agg(F.min("text").alias("text")))  # repeated rows are in ``copies``
     bins = max(1, math.ceil((rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / bin_bytes))
-    dealt = deal_groups(texts, "cluster", "id", slice_rows, bins).select("bin", "pair", "side", "id", "copies", "text")
+    dealt = (deal_groups(texts, "cluster", "key", slice_rows, bins)
+             .select("bin", "pair", "side", F.col("key").alias("id"), "copies", "text"))
     found = classes(compare_groups(dealt, lambda t: _links_of_bin(t, threshold)))
+    least = (found.join(sets.select("key", "first"), F.col("node") == F.col("key"))
+             .groupBy("label").agg(F.min("first").alias("least")))
+    found = found.join(least, "label").select("node", "n", "least")
     links = (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).cast("long")
-    answers = (members.join(found, F.col("first") == F.col("node"), "left").groupBy(F.col("id").alias("member"))
-               .agg(F.max(links).alias("links"), F.min(F.coalesce("label", "first")).alias("class")))
+    label = F.coalesce("least", "first")
+    answers = (members.join(found, F.col("key") == F.col("node"), "left").groupBy(F.col("id").alias("member"))
+               .agg(F.max(links).alias("links"), F.min(label).alias("class"), F.max(label == F.col("id")).alias("own")))
     answered = rows.select("id").join(answers, F.col("id") == F.col("member"), "left")
     return answered.select(F.col("id").alias(id_col), F.coalesce("links", F.lit(0)).cast("long").alias("n_links"),
-                           F.coalesce("class", "id").alias("class_id"),
-                           F.coalesce(F.col("class") == F.col("id"), F.lit(True)).alias("kept"))
+                           F.coalesce("class", "id").alias("class_id"), F.coalesce("own", F.lit(True)).alias("kept"))
 
 
 def similar_documents_from(spark: SparkSession, tables: str) -> DataFrame:

@@ -84,6 +84,13 @@ def test_case_and_punctuation_of_any_script_do_not_count(spark):
     assert {r.doc_id: (r.n_links, r.class_id) for r in got} == {i: (1, i - i % 2) for i in range(len(texts))}
 
 
+def test_every_text_of_a_repeated_id_is_compared(spark):
+    one, other = sorted([prose(21, 60), prose(22, 60)])
+    rows = [(5, one), (5, other), (7, other + " more"), (3, one + " more")]
+    got = jaccard_join.join_similar(spark.createDataFrame(rows, "doc_id long, text string")).distinct().collect()
+    assert {tuple(r) for r in got} == {(5, 1, 3, True), (7, 1, 5, False), (3, 1, 3, True)}
+
+
 def test_shards(odd_docs):
     got = sharding.assign_shards(odd_docs, 5).collect()
     sizes = Counter((len((t or "").encode()) + 8, zlib.crc32((t or "").encode())) for _, t in odd_texts())
