@@ -25,9 +25,15 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, tables: str) -> Data
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Keep the document with the smallest id of each class of near-copies."""
-    dropped = join_similar(docs).where(~F.col("kept")).select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """Keep the document with the smallest id of each class of near-copies.
+
+    Of rows with the same id and text one stays; rows without an id all stay.
+    """
+    marked = (join_similar(docs).where("doc_id is not null").groupBy("doc_id")
+              .agg(F.bool_and("kept").alias("kept"), F.count(F.lit(1)).alias("n")).where("not kept or n > 1").checkpoint())
+    single = docs.join(marked, "doc_id", "left_anti").select(docs.columns)
+    repeated = docs.join(marked.where("kept"), "doc_id", "left_semi").select(docs.columns)
+    return single.unionAll(repeated.dropDuplicates(["doc_id", "text"]))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

@@ -12,6 +12,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from roadlens.llm import (benchmark_leaks, byte_bpe, jaccard_join, licenses, quality, repeated_passages, sharding,
                           token_files)
 from roadlens.session import scratch_folder
@@ -91,6 +92,13 @@ def test_every_text_of_a_repeated_id_is_compared(spark):
     assert {tuple(r) for r in got} == {(5, 1, 3, True), (7, 1, 5, False), (3, 1, 3, True)}
 
 
+def test_one_of_repeated_rows_is_kept(spark):
+    one, other = prose(31, 60), prose(32, 60)
+    rows = [(1, one), (1, one), (1, other), (2, one), (3, prose(33, 60)), (4, None), (4, None), (None, one), (None, one)]
+    got = corpus_pipeline.keep_one_of_similar(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert Counter(map(tuple, got.collect())) == Counter([(1, one), (1, other), (3, prose(33, 60)), (4, None), (None, one), (None, one)])
+
+
 def test_shards(odd_docs):
     got = sharding.assign_shards(odd_docs, 5).collect()
     sizes = Counter((len((t or "").encode()) + 8, zlib.crc32((t or "").encode())) for _, t in odd_texts())
