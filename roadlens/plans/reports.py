@@ -140,6 +140,49 @@ SELECT CNTY_NAME, strftime(CRASH_TS, '%Y-%m') AS month, count(*) AS crashes FROM
 """
 
 
+def provisional_count_revisions(reports: DataFrame) -> DataFrame:
+    """Crashes per crash month as known at each month's end, and the change since the month before.
+
+    A submission counts from the first month start after its arrival.  Whenever a
+    crash's best report changes, the month of the new one gains a crash and that
+    of the old one loses it; running totals of these entries are the counts, so the
+    log is read once however many months it covers.
+    """
+    known_by = F.add_months(F.trunc("RECEIVED_TS", "month"), 1)
+    month = F.when(F.upper("RPT_STATUS") != "VOID", F.date_format("CRASH_TS", "yyyy-MM"))
+    arrived = (reports.groupBy("CRASH_ID", known_by.alias("known_by"))
+               .agg(F.max(F.struct(*ORDER_FIELDS, month.alias("month"))).alias("best")))
+    # One row per crash and month of arrival, so these windows stay short.
+    crash = Window.partitionBy("CRASH_ID").orderBy("known_by")
+    best = arrived.withColumn("best", F.max("best").over(crash.rowsBetween(Window.unboundedPreceding, 0)))
+    moved = best.select("known_by", F.col("best.month").alias("to"), F.lag("best.month").over(crash).alias("from"))
+    entries = moved.select("known_by", F.inline(F.array(F.struct(F.col("to").alias("crash_month"), F.lit(1).alias("n")),
+                                                        F.struct(F.col("from").alias("crash_month"), F.lit(-1).alias("n")))))
+    changes = entries.where("crash_month is not null").groupBy("crash_month", "known_by").agg(F.sum("n").alias("change"))
+    last = F.lit(reports.agg(F.max(known_by)).first()[0]).cast("date")
+    months = (changes.groupBy("crash_month").agg(F.min("known_by").alias("first"))
+              .select("crash_month", F.explode(F.sequence("first", last, F.make_ym_interval(F.lit(0), F.lit(1)))).alias("known_by")))
+    so_far = Window.partitionBy("crash_month").orderBy("known_by").rowsBetween(Window.unboundedPreceding, 0)
+    return (months.join(changes, ["crash_month", "known_by"], "left").withColumn("change", F.coalesce("change", F.lit(0)).cast("bigint"))
+            .withColumn("crashes", F.sum("change").over(so_far)).where("crashes > 0").select("crash_month", "known_by", "crashes", "change"))
+
+
+PROVISIONAL_COUNT_REVISIONS_SQL = """
+WITH cuts AS (
+  SELECT CAST(unnest(generate_series(date_trunc('month', min(RECEIVED_TS)) + INTERVAL 1 MONTH,
+                                     date_trunc('month', max(RECEIVED_TS)) + INTERVAL 1 MONTH, INTERVAL 1 MONTH)) AS DATE) AS known_by
+  FROM crash_reports),
+best AS (
+  SELECT known_by, r.* FROM cuts JOIN crash_reports r ON r.RECEIVED_TS < known_by
+  QUALIFY row_number() OVER (PARTITION BY known_by, CRASH_ID
+                             ORDER BY RPT_VERSION DESC, RECEIVED_TS DESC, SUBMISSION_ID DESC) = 1),
+n AS (SELECT strftime(CRASH_TS, '%Y-%m') AS crash_month, known_by, count(*) AS crashes
+      FROM best WHERE upper(RPT_STATUS) <> 'VOID' GROUP BY 1, 2)
+SELECT a.crash_month, a.known_by, a.crashes, a.crashes - coalesce(b.crashes, 0) AS change
+FROM n a LEFT JOIN n b ON b.crash_month = a.crash_month AND b.known_by = a.known_by - INTERVAL 1 MONTH
+"""
+
+
 def hour_of_day_alcohol_crashes(current: DataFrame, units: DataFrame) -> DataFrame:
     """Per hour of crash time: current crashes, those with a unit citing alcohol, and the share."""
     cur = current
@@ -364,6 +407,10 @@ def county_monthly_crashes_from(spark: SparkSession, d: str) -> DataFrame:
     return county_monthly_crashes(_current(spark, d, "CNTY_NAME", "CRASH_TS"))
 
 
+def provisional_count_revisions_from(spark: SparkSession, d: str) -> DataFrame:
+    return provisional_count_revisions(read_table(spark, d, REPORTS))
+
+
 def hour_of_day_alcohol_crashes_from(spark: SparkSession, d: str) -> DataFrame:
     return hour_of_day_alcohol_crashes(_current(spark, d, "CRASH_TS"), _t(spark, d, UNITS))
 

@@ -15,6 +15,7 @@ CASES = [
     (R.report_current_versions_from, R.REPORT_CURRENT_VERSIONS_SQL),
     (R.report_lateness_profile_from, R.REPORT_LATENESS_PROFILE_SQL),
     (R.county_monthly_crashes_from, R.COUNTY_MONTHLY_CRASHES_SQL),
+    (R.provisional_count_revisions_from, R.PROVISIONAL_COUNT_REVISIONS_SQL),
     (R.hour_of_day_alcohol_crashes_from, R.HOUR_OF_DAY_ALCOHOL_CRASHES_SQL),
     (R.speed_limit_fatal_crashes_from, R.SPEED_LIMIT_FATAL_CRASHES_SQL),
     (R.weather_light_fatal_crashes_from, R.WEATHER_LIGHT_FATAL_CRASHES_SQL),
@@ -63,6 +64,30 @@ def test_current_version_rules(spark):
     assert got == {10: (2, "B"), 30: (7, "Y")}
 
 
+def test_last_revision_is_the_current_count(spark, sf_dir):
+    rows = R.provisional_count_revisions_from(spark, sf_dir).collect()
+    last = max(r.known_by for r in rows)
+    monthly = R.county_monthly_crashes_from(spark, sf_dir).groupBy("month").sum("crashes").collect()
+    assert {r.crash_month: r.crashes for r in rows if r.known_by == last} == dict(map(tuple, monthly))
+
+
+def test_revisions_follow_amendments_and_voids(spark):
+    day = dt.datetime
+    rows = [
+        (1, 10, 1, "ORIGINAL", day(2024, 1, 5), day(2024, 1, 9), "A", None, None),
+        (2, 10, 3, "AMENDED", day(2023, 12, 31), day(2024, 2, 1), "A", None, None),    # arrives as March's count begins
+        (3, 10, 2, "AMENDED", day(2024, 1, 6), day(2024, 3, 9), "A", None, None),      # an old version, late
+        (4, 20, 1, "ORIGINAL", day(2024, 1, 7), day(2024, 1, 31, 23), "A", None, None),
+        (5, 20, 2, "Void", day(2024, 1, 7), day(2024, 4, 2), "A", None, None),
+        (5, 20, 2, "Void", day(2024, 1, 7), day(2024, 4, 2), "A", None, None),
+    ]
+    got = R.provisional_count_revisions(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted((r.crash_month, r.known_by.month, r.crashes, r.change) for r in got) == [
+        ("2023-12", 3, 1, 1), ("2023-12", 4, 1, 0), ("2023-12", 5, 1, 0),
+        ("2024-01", 2, 2, 2), ("2024-01", 3, 1, -1), ("2024-01", 4, 1, 0)]
+    assert R.provisional_count_revisions(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
 def test_merge_into_current_table_is_idempotent_and_order_free(spark, scratch_dir):
     t = dt.datetime(2024, 1, 1)
     later = dt.datetime(2024, 2, 1)
