@@ -8,6 +8,7 @@ content alone: they are equal in every task, process and run.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,20 +30,24 @@ def _byte_tables() -> tuple[np.ndarray, np.ndarray]:
 
 
 _IN_WORD, _FOLDED_VALUES = _byte_tables()
-_powers = np.ones(1, np.uint64)
-_inverse_powers = np.ones(1, np.uint64)
+#: Bytes of a usual chunk of texts.
+CHUNK_BYTES = 1 << 20
 
 
-def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
+def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers 0 to n of the base and of its inverse, modulo 2**64."""
-    global _powers, _inverse_powers
-    if len(_powers) <= n:
-        size = 1 << n.bit_length()
-        _powers = np.full(size, _BASE, np.uint64)
-        _inverse_powers = np.full(size, pow(_BASE, -1, 1 << 64), np.uint64)
-        _powers[0] = _inverse_powers[0] = 1
-        _powers, _inverse_powers = np.cumprod(_powers), np.cumprod(_inverse_powers)
-    return _powers, _inverse_powers
+    tables = []
+    for base in (_BASE, pow(_BASE, -1, 1 << 64)):
+        table = np.full(n + 1, base, np.uint64)
+        table[0] = 1
+        tables.append(np.cumprod(table, out=table))
+    return tables[0], tables[1]
+
+
+@cache
+def _usual_powers() -> tuple[np.ndarray, np.ndarray]:
+    """The powers for chunks of the usual size: 16 MB that a worker keeps."""
+    return _powers(CHUNK_BYTES)
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -55,7 +60,7 @@ def mix(h: np.ndarray) -> np.ndarray:
 def slice_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray,
                  values: np.ndarray = _BYTE_VALUES) -> np.ndarray:
     """A 64-bit hash of each slice data[start:end]; equal slices have equal hashes."""
-    powers, inverse = _power_tables(len(data))
+    powers, inverse = _usual_powers() if len(data) <= CHUNK_BYTES else _powers(len(data))
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(values[data] * powers[:len(data)], out=sums[1:])
     return mix((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
@@ -78,7 +83,7 @@ def text_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def text_chunks(column: pa.Array, chunk_bytes: int = 1 << 20) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def text_chunks(column: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Runs of whole texts of about ``chunk_bytes`` as (first row, bytes, offsets).
 
     A text longer than that is a chunk of its own, never cut.

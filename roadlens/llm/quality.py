@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from roadlens.llm.hashing import slice_hashes, text_chunks
 
-#: Most labelled texts that a model learns from.
+#: Most labelled texts that the network learns from; word vectors come from all texts.
 TRAINING_TEXTS = 20_000
 #: Slots that words are hashed to, components of a vector, and those that an index vector uses.
 SLOTS, SIZE, FILLED = 1 << 14, 48, 4
@@ -67,7 +67,7 @@ def _neighbour_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     """This task's sum of neighbours' index vectors for all word slots, in blocks."""
     total = np.zeros(SLOTS * SIZE, np.float64)
     for batch in batches:
-        for _, data, offsets in text_chunks(batch["text"], 4 << 20):
+        for _, data, offsets in text_chunks(batch["text"]):
             slots, bounds = word_slots(data, offsets)
             text = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
             for step in (1, 2):
@@ -154,7 +154,7 @@ class QualityModel:
 
 def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                 label_col: str = "quality", most: int = TRAINING_TEXTS) -> QualityModel:
-    """Learn from the texts of labelled documents.
+    """Learn word vectors from all documents, and the network from labelled ones.
 
     Labels are 0 or 1; others, nulls and ids with both are left out.  With labels
     of one kind only, the model learns to answer that label.
@@ -167,7 +167,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
     drawn = F.broadcast(known.where(F.pmod(F.xxhash64("_id", F.lit("draw")), F.lit(1 << 30)) < int(share * (1 << 30))))
     texts = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("text"))
     sample = texts.join(drawn, "_id").select(F.col("label").cast("double").alias("label"), "text").checkpoint()
-    sums = (sample.select("text").mapInArrow(_neighbour_sums, "block int, sums binary")
+    sums = (texts.select("text").mapInArrow(_neighbour_sums, "block int, sums binary")
             .groupBy("block").applyInArrow(_sum_block, "block int, sums binary").collect())
     vectors = np.zeros((BLOCKS, SLOTS // BLOCKS * SIZE), np.float32)
     for row in sums:
