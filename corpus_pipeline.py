@@ -32,8 +32,11 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables: str) -> Da
     marked = (join_similar(docs).where("doc_id is not null").groupBy("doc_id")
               .agg(F.bool_and("kept").alias("kept"), F.count(F.lit(1)).alias("n")).where("not kept or n > 1").checkpoint())
     single = docs.join(marked, "doc_id", "left_anti").select(docs.columns)
-    repeated = docs.join(marked.where("kept"), "doc_id", "left_semi").select(docs.columns)
-    return single.unionAll(repeated.dropDuplicates(["doc_id", "text"]))
+    repeats = marked.where("kept")
+    if repeats.isEmpty():  # ids are unique, so one join is enough
+        return single
+    repeated = docs.join(repeats, "doc_id", "left_semi").withColumn("_text", F.sha2("text", 256))
+    return single.unionAll(repeated.dropDuplicates(["doc_id", "_text"]).select(docs.columns))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
