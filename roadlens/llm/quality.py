@@ -1,7 +1,7 @@
 """Scores texts for quality with random-indexing word vectors and a small network.
 
 Every word has a random sparse index vector.  A word's vector is the sum of the
-index vectors of the words around it in the training texts, scaled to length 1;
+index vectors of the words around it in all texts, scaled to length 1;
 a text's vector is the mean over its words.  Words are runs of one kind of
 character, so shouting, symbols between words and cell borders are words of
 their own, and a word that was there one or two words before counts as the word
@@ -9,7 +9,7 @@ their own, and a word that was there one or two words before counts as the word
 probability, and a temperature fitted on texts that it has not learned from
 calibrates it.
 
-The model is fitted on at most ``TRAINING_TEXTS`` labelled texts, drawn by the
+The network is fitted on at most ``TRAINING_TEXTS`` labelled texts, drawn by the
 hash of their ids.  Word vectors are summed where the texts are; the driver
 receives one vector per word slot and one per training text.
 """
