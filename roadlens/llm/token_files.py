@@ -36,8 +36,8 @@ from roadlens.session import scratch_folder
 SEQUENCE = 2048
 #: Sequences in a record batch.
 BATCH = 128
-#: Distinct parts of texts whose ids a Python worker remembers; beyond that it starts anew.
-REMEMBERED = 1_000_000
+#: Distinct parts of texts whose ids a Python worker remembers, and their characters; beyond either it starts anew.
+REMEMBERED, REMEMBERED_CHARS = 1_000_000, 1 << 24
 
 
 #: ASCII signs that always end a run of letters or digits; an apostrophe may go on with it.
@@ -60,16 +60,25 @@ class WordEncoder:
     """Encodes texts with a byte-level tokenizer, each distinct part once.
 
     A run of letters goes straight to the tokenizer's merge model; all other parts
-    take its full path.
+    take its full path.  A special token that stands in a text is a part of its own
+    and gets its own id, as in the tokenizers library.
     """
 
     def __init__(self, tokenizer_json: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark gives each task one core
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True
         self.type = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self._split, self._is_letters = re.compile(PARTS).findall, re.compile(LETTERS).fullmatch
+        self._parts, self._is_letters = re.compile(PARTS).findall, re.compile(LETTERS).fullmatch
+        self._special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self._around_special = re.compile("(" + "|".join(map(re.escape, self._special)) + ")").split
         self._known: dict[str, bytes] = {}
+        self._chars = 0
+
+    def _split(self, text: str) -> list[str]:
+        if not any(token in text for token in self._special):
+            return self._parts(text)
+        pieces = self._around_special(text)  # every other piece is a special token
+        return [part for k, piece in enumerate(pieces) for part in ([piece] if k % 2 else self._parts(piece))]
 
     def _learn(self, parts: set[str]) -> None:
         """Find the packed ids of new parts."""
@@ -86,10 +95,12 @@ class WordEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         split = [self._split(text) for text in texts]
-        if len(self._known) > REMEMBERED:
+        if len(self._known) > REMEMBERED or self._chars > REMEMBERED_CHARS:
             self._known.clear()
+            self._chars = 0
         new = set().union(*split)
         new.difference_update(self._known)
+        self._chars += sum(map(len, new))
         self._learn(new)
         known = self._known.__getitem__
         return [b"".join(map(known, parts)) for parts in split]

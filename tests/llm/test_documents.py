@@ -147,13 +147,23 @@ def test_token_files(spark, odd_docs):
 def test_parts_of_a_text_are_encoded_as_the_whole():
     with open(byte_bpe.tokenizer_file("byte_bpe_50k.json"), encoding="utf-8") as text:
         encoder = token_files.WordEncoder(text.read())
-    signs = [*" \n\t\r'_,.!-s tre aé×Ωя一①²́\xa0\x1c\x8509<>", "'s", "'ll", "  ", "\n\n", "<s>", "</s>", " foo", "bar", "😀"]
+    signs = [*" \n\t\r'_,.!-s tre aé×Ωя一①²́\xa0\x1c\x8509<>", "'s", "'ll", "  ", "\n\n", "<s>", "</s>", " foo", "bar", "😀", "<|endoftext|>"]
     choose = random.Random(5)  # made-up texts that mix signs which end a word with signs that do not
     texts = ["".join(choose.choices(signs, k=choose.randint(0, 14))) for _ in range(30_000)]
     whole = encoder.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
     assert [np.frombuffer(x, encoder.type).tolist() for x in encoder.encode(texts)] == [x.ids for x in whole]
 
 
+def test_remembered_parts_are_bounded_by_their_length(monkeypatch):
+    monkeypatch.setattr(token_files, "REMEMBERED_CHARS", 10_000)
+    with open(byte_bpe.tokenizer_file("byte_bpe_50k.json"), encoding="utf-8") as text:
+        encoder = token_files.WordEncoder(text.read())
+    for k in range(20):
+        text = chr(0x4E00 + k) * 3000  # no sign ends a part, so the text is one
+        assert np.frombuffer(encoder.encode([text])[0], encoder.type).tolist() == encoder.tokenizer.encode(text).ids
+        assert sum(map(len, encoder._known)) <= 13_000
+
+
 def test_benchmark_leaks(spark, odd_docs):
     item = prose(9, 30)
     items = spark.createDataFrame([(1, item), (1, item), (2, "too short"), (3, None), (4, prose(10, 20))], "item_id long, text string")
