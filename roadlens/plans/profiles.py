@@ -10,7 +10,7 @@ them) is combined per task before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadlens.functions import labels as L
@@ -437,6 +437,40 @@ WHERE starts_with(p.PRSN_TYPE_ID, 'DRIVER') GROUP BY 1, 2
 """
 
 
+def make_adjusted_deaths(units: DataFrame, persons: DataFrame) -> DataFrame:
+    """Per make: persons, killed, and the deaths expected from their body styles, restraints and ages.
+
+    A person's expected deaths are the death rate, over all makes, of persons with
+    the same body style, restraint and age band.  Makes far above 1 in ``ratio``
+    see more deaths than their mix of vehicles and people explains.
+    """
+    pairs = _unit_person_pairs(units, persons, ["VEH_MAKE_ID", "VEH_BODY_STYL_ID"], ["PRSN_REST_ID", "PRSN_AGE", "PRSN_INJRY_SEV_ID"])
+    stratum = ["VEH_BODY_STYL_ID", "PRSN_REST_ID", "age_band"]
+    counts = (pairs.where(P.present_and_not("VEH_MAKE_ID", ["NA"])).withColumn("age_band", L.age_band())
+              .groupBy("VEH_MAKE_ID", *stratum)
+              .agg(F.count(F.lit(1)).alias("persons"), F.count_if(F.col("PRSN_INJRY_SEV_ID") == "KILLED").alias("killed")))
+    # The window sees one row per make and stratum, not persons.
+    alike = Window.partitionBy(*stratum)
+    rate = F.sum("killed").over(alike) / F.sum("persons").over(alike)
+    return (counts.withColumn("expected", F.col("persons") * rate).groupBy("VEH_MAKE_ID")
+            .agg(_lng("persons").alias("persons"), _lng("killed").alias("killed"), F.sum("expected").alias("expected"))
+            .withColumn("ratio", _ratio("killed", "expected")))
+
+
+MAKE_ADJUSTED_DEATHS_SQL = """
+WITH u AS (SELECT DISTINCT * FROM crash_units), p AS (SELECT DISTINCT * FROM crash_persons),
+j AS (SELECT VEH_MAKE_ID, VEH_BODY_STYL_ID AS style, PRSN_REST_ID AS restraint,
+             coalesce(PRSN_INJRY_SEV_ID = 'KILLED', false)::INT AS dead,
+             CASE WHEN PRSN_AGE BETWEEN 0 AND 14 THEN 0 WHEN PRSN_AGE BETWEEN 75 AND 120 THEN 7
+                  WHEN PRSN_AGE BETWEEN 15 AND 74 THEN (PRSN_AGE + 5) // 10 - 1 END AS band
+      FROM u JOIN p USING (CRASH_ID, UNIT_NBR) WHERE VEH_MAKE_ID <> 'NA'),
+r AS (SELECT *, avg(dead) OVER (PARTITION BY style, restraint, band) AS rate FROM j)
+SELECT VEH_MAKE_ID, count(*) AS persons, CAST(sum(dead) AS BIGINT) AS killed, sum(rate) AS expected,
+       CASE WHEN sum(rate) > 0 THEN sum(dead) / sum(rate) END AS ratio
+FROM r GROUP BY VEH_MAKE_ID
+"""
+
+
 def unit_person_pairs(units: DataFrame, persons: DataFrame) -> DataFrame:
     """Each unit matched with its own primary person(s)."""
     pairs = _unit_person_pairs(units, persons, ["VEH_MAKE_ID", "VEH_BODY_STYL_ID"],
@@ -709,6 +743,10 @@ def licence_class_by_body_style_from(spark: SparkSession, d: str) -> DataFrame:
     return licence_class_by_body_style(_t(spark, d, UNITS), _t(spark, d, PERSONS))
 
 
+def make_adjusted_deaths_from(spark: SparkSession, d: str) -> DataFrame:
+    return make_adjusted_deaths(_t(spark, d, UNITS), _t(spark, d, PERSONS))
+
+
 def unit_person_pairs_from(spark: SparkSession, d: str) -> DataFrame:
     return unit_person_pairs(_t(spark, d, UNITS), _t(spark, d, PERSONS))
 

@@ -31,6 +31,7 @@ CASES = [
     (R.motorcycle_helmet_fatality_rate_from, R.MOTORCYCLE_HELMET_FATALITY_RATE_SQL),
     (R.zip_alcohol_share_from, R.ZIP_ALCOHOL_SHARE_SQL),
     (R.licence_class_by_body_style_from, R.LICENCE_CLASS_BY_BODY_STYLE_SQL),
+    (R.make_adjusted_deaths_from, R.MAKE_ADJUSTED_DEATHS_SQL),
     (R.unit_person_pairs_from, R.UNIT_PERSON_PAIRS_SQL),
     (R.charge_category_counts_from, R.CHARGE_CATEGORY_COUNTS_SQL),
     (R.citation_reuse_from, R.CITATION_REUSE_SQL),
