@@ -6,14 +6,14 @@ Config (JSON)::
       "tables": {"crash_units": "path", "crash_persons": "path", ...},
       "format": "parquet" | "csv",
       "output_file_path": {"count_male": "out/count_male_crash.csv", ...},
-      "if_exists": "reject" | "replace"
+      "if_exists": "replace" | "reject"
     }
 
-Keys are the established analysis keys.  Unknown keys, two keys sharing an
-output folder and, by default, output folders that already exist are rejected
-before any table is read.  With ``"if_exists": "replace"`` every run writes a
-new version into the folder, and ``csv_io.current_result`` names the newest, so
-a config can be run again and again.  Every analysis writes its result table as
+Keys are the established analysis keys.  A run replaces the results of earlier
+runs in the same folders; their files are kept in ``_earlier`` inside each
+folder.  Unknown keys, two keys sharing an output folder and output folders that
+hold anything else are rejected before any table is read; with ``"if_exists":
+"reject"`` so is every folder that exists.  Every analysis writes its result as
 CSV with a header and prints its answer, and any failure makes the process exit
 non-zero.  Usage::
 
@@ -26,17 +26,19 @@ from __future__ import annotations
 import argparse
 import json
 import sys
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from roadlens.plans import analyses as A
+from roadlens.plans.reports import CURRENT_SQL, voided_crashes
 from roadlens.session import build_session, scratch_folder
-from roadlens.sources.csv_io import replace_csv, write_csv
+from roadlens.sources.csv_io import is_replaceable, read_result, replace_csv, write_csv
 from roadlens.sources.tables import (
-    CHARGES, DAMAGES, ENDORSEMENTS, PERSONS, RECORD_TABLES, RESTRICTIONS, UNITS, CrashTables, table_path,
+    CHARGES, DAMAGES, ENDORSEMENTS, PERSONS, RECORD_TABLES, REPORTS, RESTRICTIONS, UNITS, CrashTables, read_table,
+    table_path,
 )
 
 
@@ -109,7 +111,7 @@ def normalise_config(config: Mapping) -> dict:
         return dict(config)
     tables = {FLAT_TABLE_KEYS[k]: v for k, v in config.items() if k in FLAT_TABLE_KEYS}
     return {"tables": tables, "format": config.get("format", "csv"),
-            "output_file_path": dict(config.get("output_file_path", {})), "if_exists": config.get("if_exists", "reject")}
+            "output_file_path": dict(config.get("output_file_path", {})), "if_exists": config.get("if_exists", "replace")}
 
 
 def check_plan(keys: list[str], outputs: Mapping[str, str]) -> None:
@@ -158,14 +160,15 @@ def _existing(spark: SparkSession, path: str) -> bool:
 def run_job(spark: SparkSession, config: Mapping, keys: list[str], echo: bool = True) -> dict[str, int]:
     """Run ``keys`` from ``config``; return rows written per key.
 
-    Unless ``if_exists`` is ``replace``, output folders must be new, and a key
-    whose folder exists is rejected before any table is read.
+    Output folders that may not be written to are named in one error before any
+    table is read.
     """
     config = normalise_config(config)
     outputs = config.get("output_file_path", {})
     check_plan(keys, outputs)
-    replace = config.get("if_exists", "reject") == "replace"
-    taken = [] if replace else [outputs[k] for k in keys if _existing(spark, outputs[k])]
+    replace = config.get("if_exists", "replace") == "replace"
+    taken = [outputs[k] for k in keys
+             if (not is_replaceable(spark, outputs[k]) if replace else _existing(spark, outputs[k]))]
     if taken:
         raise JobError(f"output folder(s) already exist, choose new ones: {', '.join(taken)}")
     tables = CrashTables(spark, paths=config["tables"], fmt=config.get("format", "parquet"))
@@ -173,10 +176,15 @@ def run_job(spark: SparkSession, config: Mapping, keys: list[str], echo: bool =
         if name not in config["tables"]:
             raise JobError(f"table {name} is not configured")
         tables[name]  # bind all six extracts, restrictions included
+    return write_results(tables, outputs, keys, replace_csv if replace else write_csv, echo)
+
+
+def write_results(tables: Mapping[str, DataFrame], outputs: Mapping[str, str], keys: Iterable[str],
+                  write: Callable[[DataFrame, str], object] = replace_csv, echo: bool = False) -> dict[str, int]:
+    """Run analyses over ``tables`` into their folders; return rows written per key."""
     written = {}
     for key in keys:
-        answer, rows = run_analysis(tables, key, outputs[key], replace_csv if replace else write_csv)
-        written[key] = rows
+        answer, written[key] = run_analysis(tables, key, outputs[key], write)
         if echo:
             print(f"{ANALYSES[key].question}: {answer}")
     return written
@@ -207,6 +215,29 @@ def analysis_by_key(spark: SparkSession, tables_dir: str, key: str = "top_5_vehi
     return spark.read.option("header", "true").csv(config["output_file_path"][key])
 
 
+def corrected_extract_rerun(spark: SparkSession, tables_dir: str, output_root: str | None = None) -> DataFrame:
+    """Run all analyses, then again without voided crashes into the same folders.
+
+    Returns the rows found in each result folder after the first and after the
+    second run.
+    """
+    root = output_root or scratch_folder(spark, "corrected")
+    config = folder_config(tables_dir, root)
+    outputs = config["output_file_path"]
+
+    def found() -> dict[str, int]:
+        return {key: read_result(spark, folder).count() for key, folder in outputs.items()}
+
+    run_job(spark, config, list(ANALYSES), echo=False)
+    first = found()
+    voided = voided_crashes(read_table(spark, tables_dir, REPORTS))
+    write_results({name: read_table(spark, tables_dir, name).join(voided, "CRASH_ID", "left_anti")
+                   for name in RECORD_TABLES}, outputs, ANALYSES)
+    final = found()
+    return spark.createDataFrame([(key, first[key], final[key]) for key in ANALYSES],
+                                 "analysis string, first_rows bigint, final_rows bigint")
+
+
 def _rows_of(sql: str) -> str:
     return f"(SELECT count(*) FROM ({sql}))"
 
@@ -225,6 +256,22 @@ UNION ALL SELECT 'top_5_vehicle_brand', {_rows_of(A.TOP_SPEEDING_MAKES_SQL)}
 """
 
 
+
+def _without_voided(sql: str) -> str:
+    """``sql`` over the record tables without the rows of voided crashes."""
+    for name in RECORD_TABLES:
+        sql = sql.replace(name, f"live_{name}")
+    live = ", ".join(f"live_{name} AS (SELECT * FROM {name} WHERE CRASH_ID NOT IN (SELECT CRASH_ID FROM voided))"
+                     for name in RECORD_TABLES)
+    return f"WITH {CURRENT_SQL}, voided AS (SELECT CRASH_ID FROM cur WHERE upper(RPT_STATUS) = 'VOID'), {live} {sql}"
+
+
+CORRECTED_EXTRACT_RERUN_SQL = f"""
+SELECT analysis, f.result_rows AS first_rows, s.result_rows AS final_rows
+FROM ({ALL_ANALYSES_RUN_SQL}) f JOIN ({_without_voided(ALL_ANALYSES_RUN_SQL)}) s USING (analysis)
+"""
+
+
 def all_analyses_run_from(spark: SparkSession, tables_dir: str) -> DataFrame:
     return all_analyses_run(spark, tables_dir)
 

@@ -25,8 +25,9 @@ from pyspark.sql import functions as F
 
 from roadlens.functions import predicates as P
 from roadlens.operators.ranking import dense_rank_desc, frequency, top_k
+from roadlens.session import scratch_folder
 from roadlens.sources.tables import COPY_KEYS, PERSONS, REPORTS, UNITS, distinct_rows, read_table
-from roadlens.streaming.sinks import read_batches, write_batch
+from roadlens.streaming.sinks import compact, read_batches, write_batch
 
 ORDER_FIELDS = ("RPT_VERSION", "RECEIVED_TS", "SUBMISSION_ID")
 CURRENT_COLUMNS = ("SUBMISSION_ID", "RPT_VERSION", "RPT_STATUS", "CRASH_TS", "CNTY_NAME",
@@ -49,13 +50,19 @@ def current_reports(reports: DataFrame, columns: Sequence[str] = CURRENT_COLUMNS
     return best.where(F.upper(F.col("RPT_STATUS")) != "VOID").select("CRASH_ID", *columns)
 
 
+def voided_crashes(reports: DataFrame) -> DataFrame:
+    """The ids of crashes whose latest report is a void, one row each."""
+    return best_reports(reports, ()).where(F.upper(F.col("RPT_STATUS")) == "VOID").select("CRASH_ID")
+
+
 def merge_into_current_table(reports: DataFrame, table: str) -> None:
     """Merge a batch of submissions into the current-report table at ``table``.
 
     The table is a log of per-crash best rows (void rows included, as
     deletion markers), one partition per merge; reading it takes the best
     row per crash over all merges.  A merge writes only the rows that beat the
-    stored ones, so merging the same submissions again adds none.
+    stored ones, so merging the same submissions again adds none.  One merge
+    runs at a time; :func:`compact_current_table` reduces the log.
     """
     best, spark = best_reports(reports), reports.sparkSession
     stored = best_reports(read_batches(spark, table, ", ".join(f"{name} {kind}" for name, kind in best.dtypes)))
@@ -65,11 +72,27 @@ def merge_into_current_table(reports: DataFrame, table: str) -> None:
     write_batch(better, table, time.time_ns())
 
 
+def compact_current_table(spark: SparkSession, table: str) -> None:
+    """Reduce the log at ``table`` to one row per crash.
+
+    A voided crash keeps its deletion marker, so that an older version that
+    arrives later does not bring it back.
+    """
+    compact(spark, table, best_reports)
+
+
 def read_current_table(spark: SparkSession, table: str, columns: Sequence[str] = CURRENT_COLUMNS) -> DataFrame:
     """The current report of every crash in the table; voided crashes have none."""
     return current_reports(read_batches(spark, table).drop("batch_id"), columns)
 
 
+def merged_current_reports(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
+    """Merge the submission log into the current-report table at ``table`` and read it back."""
+    table = table or scratch_folder(spark, "current_reports")
+    merge_into_current_table(read_table(spark, tables_dir, REPORTS), table)
+    return read_current_table(spark, table)
+
+
 CURRENT_SQL = """cur AS (
   SELECT * FROM crash_reports
   QUALIFY row_number() OVER (PARTITION BY CRASH_ID

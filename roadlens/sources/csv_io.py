@@ -9,6 +9,7 @@ and an explicit reader schema would bind by position rather than by header.
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,31 +63,61 @@ def read_crash_csv(spark: SparkSession, path: str, table: str | None = None) ->
     return raw.withColumns(casts) if casts else raw
 
 
-def _versions(spark: SparkSession, folder: str) -> list[str]:
-    """The finished versions of the result kept in ``folder``, oldest first."""
-    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/version-*/_SUCCESS")
-    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
-    return sorted(status.getPath().getParent().toString() for status in found or [])
+# Empty file that marks a folder as holding results written by replace_csv.
+RESULT_MARKER = "_roadlens_result"
 
 
-def replace_csv(df: DataFrame, folder: str) -> str:
-    """Write ``df`` as the new version of the result kept in ``folder``; return its path.
+def _file_system(spark: SparkSession, folder: str):
+    """The Hadoop path class, ``folder`` as such a path, and its file system."""
+    path_class = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    path = path_class(folder)
+    return path_class, path, path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def is_replaceable(spark: SparkSession, folder: str) -> bool:
+    """Whether ``folder`` is new, empty or holds a result written by :func:`replace_csv`."""
+    path_class, path, files = _file_system(spark, folder)
+    return not files.exists(path) or files.exists(path_class(path, RESULT_MARKER)) or len(files.listStatus(path)) == 0
 
-    Readers that use :func:`current_result` see the old result until the new one
-    is complete, and only the new one from then on.  Earlier versions stay on
-    disk until their owner removes them.
-    """
-    versions = _versions(df.sparkSession, folder)
-    number = int(versions[-1].rpartition("-")[2].partition(".")[0]) + 1 if versions else 1
-    path = f"{folder.rstrip('/')}/version-{number:06d}.{uuid.uuid4().hex[:8]}"
-    write_csv(df, path)
-    return path
 
+def _move(files, path_class, source, target, marker_last: bool) -> None:
+    """Move the part files and ``_SUCCESS`` of a result, the latter first or last."""
+    names = sorted(status.getPath().getName() for status in files.listStatus(source))
+    result = [name for name in names if name == "_SUCCESS" or not name.startswith(("_", "."))]
+    if result:
+        files.mkdirs(target)
+    for name in reversed(result) if marker_last else result:
+        if not files.rename(path_class(source, name), path_class(target, name)):
+            raise OSError(f"cannot move {name} from {source} to {target}")
 
-def current_result(spark: SparkSession, folder: str) -> str:
-    """The path of the newest version in ``folder``, or ``folder`` itself if it has none."""
-    versions = _versions(spark, folder)
-    return versions[-1] if versions else folder
+
+def replace_csv(df: DataFrame, folder: str) -> None:
+    """Write ``df`` as the result in ``folder``, in place of an earlier one.
+
+    A plain read of ``folder`` then gives the new rows only.  The new result is
+    written whole below the folder before the earlier one is touched, so ``df``
+    may read from it and a failed job leaves it as it was.  Nothing is deleted:
+    earlier part files go to ``_earlier`` inside the folder, which readers skip.
+    While files move, ``_SUCCESS`` is missing.  A folder holding anything but
+    results of this function is refused.
+    """
+    spark = df.sparkSession
+    if not is_replaceable(spark, folder):
+        raise FileExistsError(f"{folder} holds files that are not a result of this job")
+    path_class, path, files = _file_system(spark, folder)
+    run = f"{time.time_ns()}-{uuid.uuid4().hex[:8]}"
+    incoming, earlier = path_class(path, f"_incoming-{run}"), path_class(path, f"_earlier/{run}")
+    files.mkdirs(path)
+    files.createNewFile(path_class(path, RESULT_MARKER))
+    write_csv(df, incoming.toString())
+    _move(files, path_class, path, earlier, marker_last=False)
+    _move(files, path_class, incoming, path, marker_last=True)
+    files.delete(incoming, False)   # made above and empty by now
+
+
+def read_result(spark: SparkSession, folder: str) -> DataFrame:
+    """A written result as text columns, line breaks inside values included."""
+    return spark.read.option("header", "true").option("multiLine", "true").csv(folder)
 
 
 def write_csv(df: DataFrame, path: str) -> None:

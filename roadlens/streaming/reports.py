@@ -21,7 +21,7 @@ from roadlens.plans.reports import best_reports, read_current_table
 from roadlens.session import scratch_folder
 from roadlens.streaming.dedup import drop_copies
 from roadlens.streaming.runner import start_query
-from roadlens.streaming.sinks import latest_per_key, read_batches, write_batch
+from roadlens.streaming.sinks import COMPACT_EVERY, latest_per_key, read_batches, write_batch, write_changes
 from roadlens.streaming.sources import utc_instant, utc_wall_clock
 
 def _start(df: DataFrame, writer, checkpoint: str, trigger: dict | None, name: str,
@@ -35,8 +35,8 @@ UPSERT_COLUMNS = ("SUBMISSION_ID", "RPT_VERSION", "RPT_STATUS", "CRASH_TS")
 
 
 def start_report_upsert(submissions: DataFrame, table: str, checkpoint: str,
-                        trigger: dict | None = None,
-                        state_partitions: int | None = None) -> StreamingQuery:
+                        trigger: dict | None = None, state_partitions: int | None = None,
+                        compact_every: int = COMPACT_EVERY) -> StreamingQuery:
     """Keep the current report of every crash in a table keyed by CRASH_ID.
 
     A streaming aggregation holds, per crash, the maximum of (version,
@@ -44,12 +44,13 @@ def start_report_upsert(submissions: DataFrame, table: str, checkpoint: str,
     older version never replaces a newer one.  Each micro-batch merges the
     crashes whose best row it changed into the current-report table (see
     ``plans.reports.merge_into_current_table``); a void best row is the
-    deletion marker that removes the crash from the current table.
+    deletion marker that removes the crash from the current table.  Every
+    ``compact_every`` batches, the table is reduced to one row per crash.
     """
     best = best_reports(submissions)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, table, batch_id)
+        write_changes(batch, table, batch_id, best_reports, compact_every)
 
     return _start(best, best.writeStream.outputMode("update").foreachBatch(merge), checkpoint, trigger,
                   "report_upsert", state_partitions)
@@ -113,6 +114,9 @@ def read_routed(spark: SparkSession, main_table: str, late_table: str) -> DataFr
 
 # ---------------------------------------------------------------- hourly windows
 
+HOURLY_KEYS = ("window_start", "CNTY_NAME")
+
+
 def start_hourly_counts(submissions: DataFrame, table: str, checkpoint: str,
                         trigger: dict | None = None,
                         state_partitions: int | None = None) -> StreamingQuery:
@@ -126,7 +130,7 @@ def start_hourly_counts(submissions: DataFrame, table: str, checkpoint: str,
                        .agg(F.count(F.lit(1)).alias("reports")))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, table, batch_id)
+        write_changes(batch, table, batch_id, lambda rows: latest_per_key(rows, HOURLY_KEYS))
 
     return _start(counts, counts.writeStream.outputMode("update").foreachBatch(merge), checkpoint, trigger,
                   "hourly_counts", state_partitions)
@@ -135,7 +139,7 @@ def start_hourly_counts(submissions: DataFrame, table: str, checkpoint: str,
 def read_hourly_counts(spark: SparkSession, table: str) -> DataFrame:
     """The latest count of every (hour, county) window."""
     changes = read_batches(spark, table, "window_start timestamp_ntz, CNTY_NAME string, reports bigint")
-    return latest_per_key(changes, ["window_start", "CNTY_NAME"])
+    return latest_per_key(changes, HOURLY_KEYS)
 
 
 def start_hourly_counts_with_watermark(submissions: DataFrame, output: str, checkpoint: str,

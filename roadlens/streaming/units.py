@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roadlens.streaming.runner import start_query
-from roadlens.streaming.sinks import latest_per_key, read_batches, write_batch
+from roadlens.streaming.sinks import latest_per_key, read_batches, write_changes
 
 
 def start_running_casualties(units: DataFrame, table: str, checkpoint: str,
@@ -24,7 +24,7 @@ def start_running_casualties(units: DataFrame, table: str, checkpoint: str,
                                               F.sum(zero("DEATH_CNT")).alias("deaths"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, table, batch_id)
+        write_changes(batch, table, batch_id, lambda rows: latest_per_key(rows, ["VEH_MAKE_ID"]))
 
     return start_query(totals.writeStream.outputMode("update").foreachBatch(merge),
                        totals.sparkSession, checkpoint, "running_casualties", trigger, state_partitions)

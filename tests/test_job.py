@@ -9,8 +9,8 @@ import os
 import pytest
 
 from roadlens.plans import job
-from roadlens.sources.csv_io import current_result, read_crash_csv, read_csv, write_csv
-from tests.conftest import duck_rows
+from roadlens.sources.csv_io import read_crash_csv, read_csv, replace_csv, write_csv
+from tests.conftest import assert_same, duck_rows
 
 
 def test_all_analyses_write_their_rows(spark, small_dir, scratch_dir):
@@ -116,7 +116,7 @@ def test_cli_short_flags(tmp_path):
 
 
 def test_existing_output_folder_is_kept(spark, small_dir, scratch_dir):
-    config = job.folder_config(small_dir, scratch_dir)
+    config = job.folder_config(small_dir, scratch_dir) | {"if_exists": "reject"}
     job.run_job(spark, config, ["count_male"], echo=False)
     with pytest.raises(job.JobError, match="already exist"):
         job.run_job(spark, config, ["count_male"], echo=False)
@@ -133,13 +133,40 @@ def test_validated_tables_fail_on_null_keys(spark, scratch_dir):
 
 
 def test_a_second_run_replaces_the_result(spark, small_dir, scratch_dir):
-    config = job.folder_config(small_dir, scratch_dir) | {"if_exists": "replace"}
+    config = job.folder_config(small_dir, scratch_dir)
     key = "top_vehicle_contributing_to_injuries"
     folder = config["output_file_path"][key]
-    job.run_job(spark, config, [key], echo=False)
-    first = current_result(spark, folder)
-    job.run_job(spark, config, [key], echo=False)
-    second = current_result(spark, folder)
-    assert first != second
-    rows = spark.read.option("header", "true").csv(second).collect()
-    assert len(rows) == 10 and rows == spark.read.option("header", "true").csv(first).collect()
+    for _ in range(2):
+        job.run_job(spark, config, [key], echo=False)
+        assert spark.read.option("header", "true").csv(folder).count() == 10
+
+
+def test_no_old_row_is_left_after_an_empty_result(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "result.csv")
+    plain = spark.read.option("header", "true")
+    replace_csv(spark.range(100).repartition(4), folder)
+    replace_csv(plain.csv(folder).where("id < 7"), folder)             # reads what it replaces
+    assert sorted(int(r.id) for r in plain.csv(folder).collect()) == list(range(7))
+    replace_csv(spark.range(100).where("id < 0"), folder)
+    assert plain.csv(folder).columns == ["id"] and plain.csv(folder).count() == 0
+    assert os.path.exists(os.path.join(folder, "_SUCCESS"))
+    earlier = os.path.join(folder, "_earlier")
+    assert sorted(plain.csv(os.path.join(earlier, run)).count() for run in os.listdir(earlier)
+                  if os.listdir(os.path.join(earlier, run))) == [7, 100]
+
+
+def test_a_folder_with_other_files_is_refused(spark, small_dir, scratch_dir):
+    config = job.folder_config(small_dir, scratch_dir)
+    folder = config["output_file_path"]["count_male"]
+    write_csv(spark.range(3), folder)
+    with pytest.raises(job.JobError, match="already exist"):
+        job.run_job(spark, config, ["count_male"], echo=False)
+    with pytest.raises(FileExistsError):
+        replace_csv(spark.range(5), folder)
+    assert read_csv(spark, folder).count() == 3
+
+
+def test_rerun_on_corrected_extracts(spark, sf_dir):
+    out = job.corrected_extract_rerun(spark, sf_dir)
+    assert_same(out, sf_dir, job.CORRECTED_EXTRACT_RERUN_SQL)
+    assert any(row.final_rows < row.first_rows for row in out.collect())

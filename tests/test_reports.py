@@ -13,6 +13,7 @@ from tests.conftest import assert_same, data_root
 
 CASES = [
     (R.report_current_versions_from, R.REPORT_CURRENT_VERSIONS_SQL),
+    (R.merged_current_reports, R.REPORT_CURRENT_VERSIONS_SQL),
     (R.report_lateness_profile_from, R.REPORT_LATENESS_PROFILE_SQL),
     (R.county_monthly_crashes_from, R.COUNTY_MONTHLY_CRASHES_SQL),
     (R.provisional_count_revisions_from, R.PROVISIONAL_COUNT_REVISIONS_SQL),
@@ -113,3 +114,22 @@ def test_null_crash_id_fails_the_load(spark):
     tables["crash_damages"] = spark.createDataFrame([(None, "NONE")], "CRASH_ID long, DAMAGED_PROPERTY string")
     with pytest.raises(Exception, match="NULL in key column CRASH_ID"):
         extract_quality_report(tables).collect()
+
+
+def test_current_table_after_compaction(spark, scratch_dir):
+    table = os.path.join(scratch_dir, "current")
+    day = dt.datetime(2024, 1, 1)
+    schema = ("CRASH_ID long, RPT_VERSION int, RECEIVED_TS timestamp_ntz, SUBMISSION_ID long, RPT_STATUS string, "
+              "CRASH_TS timestamp_ntz, CNTY_NAME string, LATITUDE double, LONGITUDE double")
+    log = lambda *rows: spark.createDataFrame([(c, v, day, s, status, day, "A", 1.0, 2.0) for c, v, s, status in rows], schema)
+    current = lambda: {r.CRASH_ID: r.SUBMISSION_ID for r in R.read_current_table(spark, table).collect()}
+    R.merge_into_current_table(log((1, 1, 1, "ORIGINAL"), (2, 1, 2, "ORIGINAL")), table)
+    R.merge_into_current_table(log((1, 2, 3, "AMENDED"), (2, 3, 4, "Void")), table)
+    before = current()
+    R.compact_current_table(spark, table)
+    assert current() == before == {1: 3}
+    assert read_batches(spark, table).count() == 2
+    R.merge_into_current_table(log((2, 2, 5, "AMENDED"), (1, 1, 1, "ORIGINAL"), (3, 1, 6, "ORIGINAL")), table)
+    assert current() == {1: 3, 3: 6}                                   # the void still counts
+    os.makedirs(os.path.join(table, "batch_id=99", "attempt=snapshot-unfinished"))
+    assert current() == {1: 3, 3: 6}

@@ -132,8 +132,13 @@ def test_charge_ingest_skips_redelivered_files(spark, scratch_dir):
     land.run(start)
     land.deliver([("a.csv", i + 1, text, T0 + dt.timedelta(days=1)) for i, text in enumerate(lines)])
     land.run(start)
-    assert SC.read_ingested_charges(spark, charges).count() == 1
-    assert spark.read.parquet(quarantine).count() == 1
+    land.deliver([("a.csv", i + 1, text, T0 + dt.timedelta(days=2)) for i, text in enumerate([*lines, "2,1,1,LONGER,C2"])]
+                 + [("b.csv", i + 1, text, T0 + dt.timedelta(days=2)) for i, text in enumerate([*lines, "3,1,1,NEW,C3"])])
+    land.deliver([("a.csv", 9, "4,1,1,REST OF THE FIRST DELIVERY,C4", T0)])
+    land.run(start)
+    assert sorted((r.FILE_NAME, r.CRASH_ID) for r in SC.read_ingested_charges(spark, charges).collect()) == [
+        ("a.csv", 1), ("a.csv", 4), ("b.csv", 1), ("b.csv", 3)]
+    assert spark.read.parquet(quarantine).count() == 2
 
 
 def test_running_totals_across_restart(spark, scratch_dir):
@@ -184,3 +189,17 @@ def test_unfinished_attempts_at_a_batch_do_not_count(spark, scratch_dir):
         write_batch(spark.range(3), table, 0)
     write_batch(spark.range(3, 5), table, 1)
     assert sorted((r.batch_id, r.id) for r in read_batches(spark, table).collect()) == [(0, 0), (0, 1), (0, 2), (1, 3), (1, 4)]
+
+
+def test_upsert_table_is_compacted_between_batches(spark, scratch_dir):
+    land = Landing(spark, scratch_dir, REPORT_SCHEMA)
+    table = os.path.join(scratch_dir, "current")
+    start = lambda s, c: SR.start_report_upsert(s, table, c, compact_every=2)
+    land.deliver([report(1, 10, 1, "ORIGINAL", T0, T0), report(2, 20, 1, "ORIGINAL", T0, T0)])
+    land.deliver([report(3, 10, 2, "AMENDED", T0, T0), report(5, 20, 2, "VOID", T0, T0)])
+    land.run(start)
+    assert read_batches(spark, table).count() == 2                     # one row per crash, the void's marker included
+    land.deliver([report(4, 30, 1, "ORIGINAL", T0, T0)])
+    land.run(start)
+    assert read_batches(spark, table).count() == 3
+    assert {r.CRASH_ID: r.SUBMISSION_ID for r in SR.read_upserted_reports(spark, table).collect()} == {10: 3, 30: 4}
