@@ -7,7 +7,8 @@ A vector enters the ``PROBES`` buckets that it lies closest to in each of
 ``TABLES`` tables.  At a cosine of 0.98 two vectors of 64 components miss each
 other in one table with a probability of 0.02, and in all with about 2e-7.
 
-Vectors that meet are compared exactly.  Those that meet in several buckets are
+Equal vectors of one label are merged first and stand for their number, so many
+copies of one vector cost no more than one.  Vectors that meet are compared exactly.  Those that meet in several buckets are
 counted only in the one that comes first in both their lists.
 """
 
@@ -22,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlens.llm.linking import classes, compare_groups, deal_groups, link_rows, pair_runs
+from roadlens.session import checkpoint_root
 
 TABLES, PROBES = 4, 4
 #: Near axes looked at in each rotation when buckets are ranked.
@@ -64,7 +66,7 @@ def buckets(vectors: np.ndarray) -> np.ndarray:
 
 
 def _hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Usable vectors as (id, label, size, vector bytes, buckets, bucket bytes)."""
+    """Usable vectors as (id, label, copies, size, vector bytes, buckets, bucket bytes)."""
     for batch in batches:
         lists = batch["vector"]
         lengths = np.asarray(lists.value_lengths().fill_null(0))
@@ -81,6 +83,7 @@ def _hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 names = buckets(x)
                 yield pa.record_batch({
                     "id": batch["id"].take(pa.array(rows)), "label": batch["label"].take(pa.array(rows)),
+                    "copies": batch["copies"].take(pa.array(rows)),
                     "size": pa.array(np.full(len(rows), size), pa.int32()), "vector": pa.array([v.tobytes() for v in x], pa.binary()),
                     "buckets": pa.array(list(names), pa.list_(pa.int64())), "names": pa.array([v.tobytes() for v in names], pa.binary())})
 
@@ -115,30 +118,44 @@ def _links_of_bin(rows: pa.Table, least_cosine: float) -> pa.Table:
             own = _first_shared(lists[np.searchsorted(used, a)], lists[np.searchsorted(used, b)]) == bucket[a]
             found.append(np.stack([a[own], b[own]]))
     left, right = np.concatenate(found, axis=1)
-    return link_rows(ids, np.ones(len(ids)), left, right)
+    return link_rows(ids, rows["copies"].to_numpy().astype(float), left, right)
 
 
 def link_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", label_col: str = "label",
                  least_cosine: float = 0.98, slice_rows: int = 2000, bin_rows: int = 20_000) -> DataFrame:
     """Links vectors of one label whose cosine is at least ``least_cosine``.
 
-    Returns one row per input row: the id, ``n_links`` (other ids linked
+    Returns one row per input row: the id, ``n_links`` (other vectors linked
     directly), ``component_id`` (smallest id reachable by links) and ``kept``
     (true for that id itself).  A vector links with nothing if it, its label or its
     id is null, if it is zero, or if a component is null or not finite.  Vectors
-    of different lengths never link.
+    of different lengths never link.  Repeated rows count once; an id with several
+    vectors counts once for each.
     """
-    rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(label_col).alias("label"), F.col(vector_col).alias("vector"))
-    usable = rows.dropna()
-    label = usable.schema["label"].dataType.simpleString()
-    hashed = usable.mapInArrow(_hashed, f"id long, label {label}, size int, vector binary, buckets array<long>, names binary")
+    checkpoint_root(vectors.sparkSession)
+    number = lambda x: x.cast("double")
+    usable = (F.col("id").isNotNull() & F.exists("vector", lambda x: x != 0)
+              & F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(number(x)) & (F.abs(number(x)) < math.inf)))
+    rows = (vectors.select(F.col(id_col).cast("long").alias("id"), F.col(label_col).alias("label"), F.col(vector_col).alias("vector"))
+            .withColumns({"size": F.when(usable, F.size("vector")), "hash": F.xxhash64("vector"), "check": F.xxhash64(F.lit(1), "vector")}))
+    same = ["label", "size", "hash", "check"]
+    sets = (rows.dropna().groupBy(*same)
+            .agg(F.min("id").alias("first"), F.count_distinct("id").alias("copies"), F.first("vector").alias("vector"))
+            .withColumn("key", F.monotonically_increasing_id()).checkpoint())
+    label = sets.schema["label"].dataType.simpleString()
+    hashed = sets.select(F.col("key").alias("id"), "label", "copies", "vector").mapInArrow(
+        _hashed, f"id long, label {label}, copies long, size int, vector binary, buckets array<long>, names binary")
     probed = hashed.withColumn("bucket", F.explode("buckets")).drop("buckets").withColumn("met", F.xxhash64("label", "size", "bucket"))
-    bins = max(1, math.ceil(rows.count() * TABLES * PROBES / bin_rows))
-    dealt = deal_groups(probed, "met", "id", slice_rows, bins).select("bin", "pair", "side", "id", "bucket", "vector", "names")
-    found = classes(compare_groups(dealt, lambda t: _links_of_bin(t, least_cosine)))
-    return (rows.select("id").join(found, F.col("id") == F.col("node"), "left")
-            .select(F.col("id").alias(id_col), F.coalesce("n", F.lit(0)).cast("long").alias("n_links"),
-                    F.coalesce("label", "id").alias("component_id"), F.coalesce(F.col("label") == F.col("id"), F.lit(True)).alias("kept")))
+    bins = max(1, math.ceil(sets.count() * TABLES * PROBES / bin_rows))
+    dealt = deal_groups(probed, "met", "id", slice_rows, bins).select("bin", "pair", "side", "id", "copies", "bucket", "vector", "names")
+    found = classes(compare_groups(dealt, lambda t: _links_of_bin(t, least_cosine))).withColumnRenamed("label", "class")
+    least = found.join(sets, F.col("node") == F.col("key")).groupBy("class").agg(F.min("first").alias("least"))
+    answers = (sets.join(found.join(least, "class"), F.col("key") == F.col("node"), "left")
+               .select(*same, (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("links"), F.coalesce("least", "first").alias("component")))
+    component = F.coalesce("component", "id")
+    return (rows.select("id", *same).join(answers, same, "left")
+            .select(F.col("id").alias(id_col), F.coalesce("links", F.lit(0)).cast("long").alias("n_links"),
+                    component.alias("component_id"), F.coalesce(component == F.col("id"), F.lit(True)).alias("kept")))
 
 
 def embedding_links_from(spark: SparkSession, tables: str) -> DataFrame:

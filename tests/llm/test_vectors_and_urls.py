@@ -30,12 +30,26 @@ def test_links_equal_all_pairs(spark):
     np.fill_diagonal(linked, False)
     assert linked.sum() > 500
     assert [got[i].n_links for i in range(400)] == linked.sum(axis=1).tolist()
-    assert all(got[i].component_id == min([i, *np.flatnonzero(linked[i])]) or got[i].component_id < i for i in range(400))
+    least = np.arange(400)
+    for _ in range(400):
+        least = np.where(linked | np.eye(400, dtype=bool), least, 400).min(axis=1)
+    assert [got[i].component_id for i in range(400)] == least.tolist()
     assert all(got[i].n_links == 0 and got[i].kept for i in (*range(1000, 1006), None))
     assert got[1007].component_id == 1006 and not got[1007].kept
     assert link_vectors(table.limit(0)).count() == 0
 
 
+def test_equal_vectors_are_merged(spark):
+    rng = np.random.default_rng(2)
+    one = rng.normal(size=64)
+    near, far = (one + rng.normal(size=64) * 0.01).tolist(), rng.normal(size=64).tolist()
+    rows = [(i, one.tolist(), 1) for i in range(100, 1100)] + [(50, near, 1), (50, near, 1), (7, far, 1), (8, far, 2), (9, [0.0] * 64, 1), (10, [0.0] * 64, 1)]
+    got = link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"), slice_rows=20, bin_rows=500).collect()
+    assert len(got) == len(rows)
+    assert {(r.n_links, r.component_id) for r in got if r.vec_id >= 50} == {(1000, 50)}
+    assert all(r.n_links == 0 and r.kept for r in got if r.vec_id < 50)
+
+
 def test_lists_are_judged_as_of_the_fetch(spark):
     day = lambda n: dt.datetime(2024, 1, n)
     entries = [("spam", "Bad.com", True, day(5)), ("spam", "bad.com", False, day(10)), ("spam", "bad.com", True, day(20)),
