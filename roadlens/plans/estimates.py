@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadlens.operators.joins import join_growing
 from roadlens.sources.tables import PERSONS, REPORTS, UNITS, distinct_rows, read_table
 
 UNIT_KEY = ["CRASH_ID", "UNIT_NBR"]
@@ -40,7 +41,7 @@ def approx_age_quantiles_by_body_style(units: DataFrame, persons: DataFrame,
     u = distinct_rows(units, UNITS, "VEH_BODY_STYL_ID").where(F.col("VEH_BODY_STYL_ID").isNotNull())
     p = distinct_rows(persons, PERSONS, "PRSN_AGE").where(F.col("PRSN_AGE").between(0, 120))
     q = F.percentile_approx("PRSN_AGE", [0.5, 0.9], accuracy)
-    return (u.join(p, UNIT_KEY).groupBy("VEH_BODY_STYL_ID")
+    return (join_growing(u, p, UNIT_KEY).groupBy("VEH_BODY_STYL_ID")
              .agg(F.count(F.lit(1)).alias("persons"), q.alias("_q"))
              .select("VEH_BODY_STYL_ID", "persons", F.col("_q")[0].cast("int").alias("median_age"),
                      F.col("_q")[1].cast("int").alias("p90_age")))
