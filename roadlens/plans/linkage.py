@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from roadlens.functions import predicates as P
 from roadlens.operators.components import bipartite_components
+from roadlens.operators.joins import join_growing
 from roadlens.operators.ranking import frequency
 from roadlens.sources.tables import (
     CHARGES, DAMAGES, ENDORSEMENTS, PERSONS, RECORD_TABLES, REQUIRED_COLUMNS, RESTRICTIONS, UNITS,
@@ -45,7 +46,7 @@ def crash_summary(units: DataFrame, persons: DataFrame, charges: DataFrame,
     c = distinct_rows(charges).groupBy("CRASH_ID").agg(F.count(F.lit(1)).alias("charges"))
     d = (distinct_rows(damages).where(F.col("DAMAGED_PROPERTY").isNotNull())
          .groupBy("CRASH_ID").agg(F.count(F.lit(1)).alias("damage_entries")))
-    joined = u.join(p, "CRASH_ID", "left").join(c, "CRASH_ID", "left").join(d, "CRASH_ID", "left")
+    joined = reduce(lambda left, right: join_growing(left, right, "CRASH_ID", "left"), (u, p, c, d))
     return joined.select("CRASH_ID", "units", F.coalesce("persons", F.lit(0)).alias("persons"),
                          "deaths", "injuries", F.coalesce("charges", F.lit(0)).alias("charges"),
                          F.coalesce("damage_entries", F.lit(0)).alias("damage_entries"))
@@ -82,7 +83,7 @@ SELECT unit_count, count(*) AS crashes, CAST(sum(unit_count) AS BIGINT) AS units
 def orphan_person_rows(persons: DataFrame, units: DataFrame) -> DataFrame:
     """Person keys naming a unit absent from the units extract, with their row counts."""
     keys = frequency(persons, ["CRASH_ID", "UNIT_NBR", "PRSN_NBR"], "rows")
-    return keys.join(units.select(*UNIT_KEY).distinct(), UNIT_KEY, "left_anti")
+    return join_growing(keys, units.select(*UNIT_KEY).distinct(), UNIT_KEY, "left_anti")
 
 
 ORPHAN_PERSON_ROWS_SQL = """
@@ -98,7 +99,7 @@ def unit_charge_counts(units: DataFrame, charges: DataFrame) -> DataFrame:
                 .agg(F.count(F.lit(1)).alias("charges"),
                      F.count_if(F.lower(F.col("CHARGE")).contains("speed")).alias("speeding_charges")))
     keys = units.select(*UNIT_KEY).distinct()
-    return (keys.join(per_unit, UNIT_KEY, "left")
+    return (join_growing(keys, per_unit, UNIT_KEY, "left")
                 .select(*UNIT_KEY, F.coalesce("charges", F.lit(0)).alias("charges"),
                         F.coalesce("speeding_charges", F.lit(0)).alias("speeding_charges")))
 
@@ -118,7 +119,7 @@ def alcohol_units_without_dwi_charge(units: DataFrame, charges: DataFrame) -> Da
     citing = units.where(P.cites_alcohol(ignore_case=True)).select(*UNIT_KEY).distinct()
     text = F.upper(F.col("CHARGE"))
     intox = charges.where(text.contains("INTOX") | text.contains("DWI")).select(*UNIT_KEY).distinct()
-    return citing.join(intox, UNIT_KEY, "left_anti")
+    return join_growing(citing, intox, UNIT_KEY, "left_anti")
 
 
 ALCOHOL_UNITS_WITHOUT_DWI_CHARGE_SQL = """
@@ -136,7 +137,7 @@ def restricted_driver_charges(restrictions: DataFrame, charges: DataFrame) -> Da
     drivers = (restrictions.where(P.present_and_not("DRVR_LIC_RESTRIC_ID", ("NONE", "UNKNOWN", "UNLICENSED", "NA")))
                .select("DRVR_LIC_RESTRIC_ID", *UNIT_KEY).distinct())
     per_driver = distinct_rows(charges).groupBy(*UNIT_KEY).agg(F.count(F.lit(1)).alias("_n"))
-    joined = drivers.join(per_driver, UNIT_KEY, "left")
+    joined = join_growing(drivers, per_driver, UNIT_KEY, "left")
     return joined.groupBy("DRVR_LIC_RESTRIC_ID").agg(
         F.count(F.lit(1)).alias("drivers"),
         F.count("_n").alias("charged_drivers"),
@@ -159,7 +160,7 @@ def endorsement_mix_by_licence_type(persons: DataFrame, endorsements: DataFrame)
     """Matched (licence type, endorsement) row pairs of the same driver."""
     p = distinct_rows(persons, PERSONS, "DRVR_LIC_TYPE_ID")
     e = distinct_rows(endorsements).select(*UNIT_KEY, "DRVR_LIC_ENDORS_ID")
-    return frequency(p.join(e, UNIT_KEY), ["DRVR_LIC_TYPE_ID", "DRVR_LIC_ENDORS_ID"], "pairs")
+    return frequency(join_growing(p, e, UNIT_KEY), ["DRVR_LIC_TYPE_ID", "DRVR_LIC_ENDORS_ID"], "pairs")
 
 
 ENDORSEMENT_MIX_BY_LICENCE_TYPE_SQL = """
@@ -197,7 +198,7 @@ def extract_quality_report(tables: dict[str, DataFrame]) -> DataFrame:
         else:
             keys = crash_keys if name == DAMAGES else unit_keys
             join_on = ["CRASH_ID"] if name == DAMAGES else UNIT_KEY
-            grouped = grouped.join(keys, join_on, "left")
+            grouped = join_growing(grouped, keys, join_on, "left")
             known = F.col("_known").isNotNull()
         parts.append(grouped.agg(F.sum("_copies").cast("bigint").alias("rows"),
                                  F.count(F.lit(1)).alias("distinct_rows"),
@@ -284,10 +285,10 @@ def vehicle_linked_crash_groups(units: DataFrame) -> DataFrame:
     """
     pairs = units.where(F.col("VIN").isNotNull()).select("CRASH_ID", "VIN").distinct()
     shared = pairs.groupBy("VIN").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2).select("VIN")
-    edges = pairs.join(shared, "VIN", "left_semi")
+    edges = join_growing(pairs, shared, "VIN", "left_semi")
     labels = bipartite_components(edges, "CRASH_ID", "VIN")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    return (labels.join(sizes, "label")
+    return (join_growing(labels, sizes, "label")
                   .select("CRASH_ID", F.col("label").alias("group_id"), "group_size"))
 
 

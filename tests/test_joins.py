@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from roadlens.plans import estimates
+from roadlens.plans import estimates, linkage
 
 
 def _plan(df) -> str:
@@ -14,6 +14,7 @@ def _plan(df) -> str:
 
 @pytest.mark.parametrize("query", [
     estimates.approx_age_quantiles_by_body_style_from,
+    linkage.endorsement_mix_by_licence_type_from,
 ], ids=lambda q: q.__name__)
 def test_nothing_is_broadcast(spark, sf_dir, query):
     plan = _plan(query(spark, sf_dir))
