@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadlens.functions import predicates as P
+from roadlens.operators.joins import join_growing
 from roadlens.operators.ranking import dense_rank_desc, frequency, top_k
 from roadlens.session import scratch_folder
 from roadlens.sources.tables import COPY_KEYS, PERSONS, REPORTS, UNITS, distinct_rows, read_table
@@ -67,7 +68,7 @@ def merge_into_current_table(reports: DataFrame, table: str) -> None:
     best, spark = best_reports(reports), reports.sparkSession
     stored = best_reports(read_batches(spark, table, ", ".join(f"{name} {kind}" for name, kind in best.dtypes)))
     order = F.struct(*ORDER_FIELDS)
-    beaten = best.join(stored.select("CRASH_ID", order.alias("_stored")), "CRASH_ID", "left")
+    beaten = join_growing(best, stored.select("CRASH_ID", order.alias("_stored")), "CRASH_ID", "left")
     better = beaten.where(F.col("_stored").isNull() | (order > F.col("_stored"))).select(best.columns)
     write_batch(better, table, time.time_ns())
 
@@ -112,7 +113,7 @@ def _fatal_crashes(units: DataFrame) -> DataFrame:
 
 def _flagged(current: DataFrame, flags: DataFrame) -> DataFrame:
     """Current reports with a boolean column from a per-crash flag table."""
-    return current.join(flags, "CRASH_ID", "left").withColumn("_flag", F.col(flags.columns[1]).isNotNull())
+    return join_growing(current, flags, "CRASH_ID", "left").withColumn("_flag", F.col(flags.columns[1]).isNotNull())
 
 
 def report_lateness_profile(reports: DataFrame, days: int = 7) -> DataFrame:
@@ -387,7 +388,7 @@ def restraint_use_trend(current: DataFrame, units: DataFrame, persons: DataFrame
          .select("CRASH_ID", "UNIT_NBR"))
     p = distinct_rows(persons, PERSONS, "PRSN_REST_ID")
     months = current.select("CRASH_ID", F.date_format("CRASH_TS", "yyyy-MM").alias("month"))
-    occupants = p.join(u, ["CRASH_ID", "UNIT_NBR"]).join(months, "CRASH_ID")
+    occupants = join_growing(join_growing(p, u, ["CRASH_ID", "UNIT_NBR"]), months, "CRASH_ID")
     return (occupants.groupBy("month")
                      .agg(F.count(F.lit(1)).alias("occupants"),
                           F.count_if(F.col("PRSN_REST_ID") == "NONE").alias("unrestrained"))
