@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from roadlens.functions import labels as L
 from roadlens.functions import predicates as P
 from roadlens.operators.fanout import counted, product_count
+from roadlens.operators.joins import join_growing
 from roadlens.operators.ranking import dense_rank_desc, frequency, top_k, top_per_group
 from roadlens.sources.tables import CHARGES, DAMAGES, PERSONS, UNITS, distinct_rows, read_table
 
@@ -230,7 +231,7 @@ def insured_damage_crashes_by_level(units: DataFrame, damages: DataFrame) -> Dat
                                                            L.damage_level("VEH_DMAG_SCL_2_ID"))).alias("damage_level"))
                      .where(F.col("damage_level").between(1, 7)).distinct())
     none = damages.where(F.col("DAMAGED_PROPERTY") == "NONE").select("CRASH_ID").distinct()
-    counts = levels.join(none, "CRASH_ID", "left_semi").groupBy("damage_level").agg(F.count(F.lit(1)).alias("crashes"))
+    counts = join_growing(levels, none, "CRASH_ID", "left_semi").groupBy("damage_level").agg(F.count(F.lit(1)).alias("crashes"))
     all_levels = levels.sparkSession.range(1, 8).select(F.col("id").cast("int").alias("damage_level"))
     return (all_levels.join(F.broadcast(counts), "damage_level", "left")
                       .select("damage_level", F.coalesce("crashes", F.lit(0)).cast("bigint").alias("crashes")))
@@ -372,7 +373,7 @@ WHERE PRSN_GNDR_ID = 'FEMALE' GROUP BY DRVR_LIC_STATE_ID
 def _unit_person_pairs(units: DataFrame, persons: DataFrame, unit_cols, person_cols) -> DataFrame:
     u = _units(units, *unit_cols).select(*UNIT_KEY, *unit_cols)
     p = _persons(persons, *person_cols).select(*UNIT_KEY, *person_cols)
-    return u.join(p, UNIT_KEY)
+    return join_growing(u, p, UNIT_KEY)
 
 
 def motorcycle_helmet_fatality_rate(units: DataFrame, persons: DataFrame) -> DataFrame:
@@ -522,7 +523,7 @@ def make_speeding_share(units: DataFrame, charges: DataFrame) -> DataFrame:
     per_unit = (charges.groupBy(*UNIT_KEY)
                        .agg(F.count_if(F.upper(F.col("CHARGE")).contains("SPEED")).alias("_speed")))
     u = _units(units, "VEH_MAKE_ID")
-    joined = u.join(per_unit, UNIT_KEY, "left")
+    joined = join_growing(u, per_unit, UNIT_KEY, "left")
     return (joined.groupBy("VEH_MAKE_ID")
                   .agg(F.count(F.lit(1)).alias("units"),
                        F.count("_speed").alias("charged_units"),
@@ -579,7 +580,7 @@ def multi_offence_drivers(charges: DataFrame, persons: DataFrame, min_categories
                    .where(F.col("category") != "missing").distinct()
                    .groupBy(*UNIT_KEY).agg(F.count(F.lit(1)).alias("_categories")))
     types = distinct_rows(persons, PERSONS, "DRVR_LIC_TYPE_ID").groupBy(*UNIT_KEY).agg(F.min("DRVR_LIC_TYPE_ID").alias("DRVR_LIC_TYPE_ID"))
-    return (cats.join(types, UNIT_KEY, "left")
+    return (join_growing(cats, types, UNIT_KEY, "left")
                 .groupBy("DRVR_LIC_TYPE_ID")
                 .agg(F.count(F.lit(1)).alias("charged_drivers"),
                      F.count_if(F.col("_categories") >= min_categories).alias("multi_category_drivers")))

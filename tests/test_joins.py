@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from roadlens.plans import estimates, linkage, reports
+from roadlens.plans import estimates, linkage, profiles, reports
 
 
 def _plan(df) -> str:
@@ -16,6 +16,7 @@ def _plan(df) -> str:
     estimates.approx_age_quantiles_by_body_style_from,
     linkage.endorsement_mix_by_licence_type_from,
     reports.restraint_use_trend_from,
+    profiles.unit_severity_by_damage_level_from,
 ], ids=lambda q: q.__name__)
 def test_nothing_is_broadcast(spark, sf_dir, query):
     plan = _plan(query(spark, sf_dir))
