@@ -17,6 +17,7 @@ def _plan(df) -> str:
     linkage.endorsement_mix_by_licence_type_from,
     reports.restraint_use_trend_from,
     profiles.unit_severity_by_damage_level_from,
+    profiles.zip_alcohol_share_from,
 ], ids=lambda q: q.__name__)
 def test_nothing_is_broadcast(spark, sf_dir, query):
     plan = _plan(query(spark, sf_dir))
