@@ -18,6 +18,7 @@ def _plan(df) -> str:
     reports.restraint_use_trend_from,
     profiles.unit_severity_by_damage_level_from,
     profiles.zip_alcohol_share_from,
+    profiles.licence_class_by_body_style_from,
 ], ids=lambda q: q.__name__)
 def test_nothing_is_broadcast(spark, sf_dir, query):
     plan = _plan(query(spark, sf_dir))
