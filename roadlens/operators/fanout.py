@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadlens.operators.joins import join_growing
+
 
 def _list(x: str | Sequence[str]) -> list[str]:
     return [x] if isinstance(x, str) else list(x)
@@ -36,7 +38,7 @@ def product_count(sides: Sequence[DataFrame], keys: str | Sequence[str],
     keys = _list(keys)
     joined = sides[0]
     for side in sides[1:]:
-        joined = joined.join(side, keys)
+        joined = join_growing(joined, side, keys)
     count_cols = [c for c in joined.columns if c.startswith("_c")]
     product = F.lit(1).cast("bigint")
     for c in count_cols:

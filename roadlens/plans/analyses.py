@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from roadlens.functions import predicates as P
 from roadlens.operators.fanout import counted, product_count
+from roadlens.operators.joins import join_growing
 from roadlens.operators.ranking import frequency, most_frequent, rank_band, semi_top_n, top_k, top_per_group
 from roadlens.sources.tables import CHARGES, DAMAGES, ENDORSEMENTS, PERSONS, UNITS, read_table
 
@@ -219,7 +220,7 @@ def top_alcohol_zips_asked(units: DataFrame, persons: DataFrame, k: int = 5) ->
     """Driver zips with most distinct crashes where the driver's own unit cites alcohol."""
     u = units.where(P.cites_alcohol()).select(*UNIT_KEY).distinct()
     p = persons.where(P.present_and_not("DRVR_ZIP", ("NA",))).select(*UNIT_KEY, "DRVR_ZIP").distinct()
-    counts = (p.join(u, UNIT_KEY, "left_semi")
+    counts = (join_growing(p, u, UNIT_KEY, "left_semi")
                .groupBy("DRVR_ZIP").agg(F.count_distinct(KEY).alias("count_column")))
     return top_k(counts, "count_column", "DRVR_ZIP", k)
 
@@ -268,7 +269,7 @@ def insured_undamaged_crash_rows(damages: DataFrame, units: DataFrame) -> DataFr
     fields = [c for c in unit_rows.columns if c not in (KEY, "UNIT_NBR")]
     first_unit = unit_rows.groupBy(KEY).agg(F.min(F.struct("UNIT_NBR", *fields)).alias("_u"))
     none_rows = damages.where(F.col("DAMAGED_PROPERTY") == "NONE").dropDuplicates([KEY])
-    joined = none_rows.join(first_unit, KEY)
+    joined = join_growing(none_rows, first_unit, KEY)
     unit_cols = [F.col(f"_u.{c}").alias(c) for c in unit_rows.columns if c != KEY]
     return joined.select(KEY, *[c for c in damages.columns if c != KEY], *unit_cols)
 
@@ -276,13 +277,13 @@ def insured_undamaged_crash_rows(damages: DataFrame, units: DataFrame) -> DataFr
 def insured_undamaged_crash_count(damages: DataFrame, units: DataFrame) -> DataFrame:
     """Distinct crashes with an insured unit at damage level 4 or worse and a NONE damages row."""
     crashes = _insured_damaged_units(units, P.DAMAGE_LEVEL_4_UP).select(KEY).distinct()
-    return crashes.join(_no_damage_crashes(damages), KEY, "left_semi").agg(F.count(F.lit(1)).alias("n"))
+    return join_growing(crashes, _no_damage_crashes(damages), KEY, "left_semi").agg(F.count(F.lit(1)).alias("n"))
 
 
 def severe_insured_undamaged_crashes(damages: DataFrame, units: DataFrame) -> DataFrame:
     """As above, but damage strictly above level 4."""
     crashes = _insured_damaged_units(units, P.DAMAGE_ABOVE_4).select(KEY).distinct()
-    return crashes.join(_no_damage_crashes(damages), KEY, "left_semi").agg(F.count(F.lit(1)).alias("n"))
+    return join_growing(crashes, _no_damage_crashes(damages), KEY, "left_semi").agg(F.count(F.lit(1)).alias("n"))
 
 
 def _insured_sql(levels: str) -> str:
@@ -342,9 +343,8 @@ def top_speeding_makes_asked(units: DataFrame, charges: DataFrame, persons: Data
     candidates = (units.where(real("VEH_MAKE_ID"))
                        .join(F.broadcast(top_colours), "VEH_COLOR_ID", "left_semi")
                        .join(F.broadcast(top_states), "VEH_LIC_STATE_ID", "left_semi"))
-    kept = (counted(candidates, UNIT_KEY, "_n", groups="VEH_MAKE_ID")
-            .join(speeding, UNIT_KEY, "left_semi")
-            .join(drivers, UNIT_KEY, "left_semi"))
+    kept = join_growing(counted(candidates, UNIT_KEY, "_n", groups="VEH_MAKE_ID"), speeding, UNIT_KEY, "left_semi")
+    kept = join_growing(kept, drivers, UNIT_KEY, "left_semi")
     counts = kept.groupBy("VEH_MAKE_ID").agg(F.sum("_n").cast("bigint").alias("count"))
     return top_k(counts, "count", "VEH_MAKE_ID", k)
 

@@ -32,6 +32,7 @@ from dataclasses import dataclass
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
+from roadlens.operators.joins import join_growing
 from roadlens.plans import analyses as A
 from roadlens.plans.reports import CURRENT_SQL, voided_crashes
 from roadlens.session import build_session, scratch_folder
@@ -215,6 +216,12 @@ def analysis_by_key(spark: SparkSession, tables_dir: str, key: str = "top_5_vehi
     return spark.read.option("header", "true").csv(config["output_file_path"][key])
 
 
+def live_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    """The record extracts without the rows of voided crashes."""
+    voided = voided_crashes(read_table(spark, tables_dir, REPORTS))
+    return {name: join_growing(read_table(spark, tables_dir, name), voided, "CRASH_ID", "left_anti") for name in RECORD_TABLES}
+
+
 def corrected_extract_rerun(spark: SparkSession, tables_dir: str, output_root: str | None = None) -> DataFrame:
     """Run all analyses, then again without voided crashes into the same folders.
 
@@ -230,9 +237,7 @@ def corrected_extract_rerun(spark: SparkSession, tables_dir: str, output_root: s
 
     run_job(spark, config, list(ANALYSES), echo=False)
     first = found()
-    voided = voided_crashes(read_table(spark, tables_dir, REPORTS))
-    write_results({name: read_table(spark, tables_dir, name).join(voided, "CRASH_ID", "left_anti")
-                   for name in RECORD_TABLES}, outputs, ANALYSES)
+    write_results(live_tables(spark, tables_dir), outputs, ANALYSES)
     final = found()
     return spark.createDataFrame([(key, first[key], final[key]) for key in ANALYSES],
                                  "analysis string, first_rows bigint, final_rows bigint")

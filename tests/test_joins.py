@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from roadlens.plans import estimates, linkage, profiles, reports
+from roadlens.plans import estimates, job, linkage, profiles, reports
 
 
 def _plan(df) -> str:
@@ -23,3 +23,9 @@ def _plan(df) -> str:
 def test_nothing_is_broadcast(spark, sf_dir, query):
     plan = _plan(query(spark, sf_dir))
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_rows_of_voided_crashes_go_without_a_broadcast(spark, sf_dir):
+    for rows in job.live_tables(spark, sf_dir).values():
+        plan = _plan(rows)
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
