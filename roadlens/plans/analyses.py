@@ -163,7 +163,7 @@ def ethnicity_by_body_style(units: DataFrame, persons: DataFrame) -> DataFrame:
                    .select(KEY, "VEH_BODY_STYL_ID").distinct())
     groups = (persons.where(P.not_in("PRSN_ETHNICITY_ID", P.ETHNICITY_SENTINELS))
                      .select(KEY, "PRSN_ETHNICITY_ID").distinct())
-    return styles.join(groups, KEY).select("VEH_BODY_STYL_ID", "PRSN_ETHNICITY_ID").distinct()
+    return join_growing(styles, groups, KEY).select("VEH_BODY_STYL_ID", "PRSN_ETHNICITY_ID").distinct()
 
 
 def top_ethnicity_per_body_style(units: DataFrame, persons: DataFrame) -> DataFrame:

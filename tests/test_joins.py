@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from roadlens.plans import estimates, job, linkage, profiles, reports
+from roadlens.plans import analyses, estimates, job, linkage, profiles, reports
 
 
 def _plan(df) -> str:
@@ -19,6 +19,7 @@ def _plan(df) -> str:
     profiles.unit_severity_by_damage_level_from,
     profiles.zip_alcohol_share_from,
     profiles.licence_class_by_body_style_from,
+    analyses.ethnicity_by_body_style_from,
 ], ids=lambda q: q.__name__)
 def test_nothing_is_broadcast(spark, sf_dir, query):
     plan = _plan(query(spark, sf_dir))
