@@ -12,7 +12,8 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -23,11 +24,15 @@ from roadlens.sources.tables import RECORD_TABLES, REPORTS, read_table
 UNKNOWN_MONTH = "unknown"
 
 
-def with_crash_month(rows: DataFrame, reports: DataFrame) -> DataFrame:
-    """``rows`` with the month of their crash's current report, ``unknown`` where it has none."""
-    months = current_reports(reports, ["CRASH_TS"]).select(
-        "CRASH_ID", F.date_format("CRASH_TS", "yyyy-MM").alias("crash_month"))
-    return (rows.join(months, "CRASH_ID", "left").select(*rows.columns, "crash_month")
+def crash_months(reports: DataFrame) -> DataFrame:
+    """The month of each crash's current report, one row per crash."""
+    return current_reports(reports, ["CRASH_TS"]).select("CRASH_ID", F.date_format("CRASH_TS", "yyyy-MM").alias("crash_month"))
+
+
+def with_crash_month(rows: DataFrame, months: DataFrame) -> DataFrame:
+    """``rows`` with the month of their crash, ``unknown`` where it has none."""
+    # Rows meet a hash table of their partition's months, so wide rows need no sort that may spill.
+    return (rows.join(months.hint("shuffle_hash"), "CRASH_ID", "left").select(*rows.columns, "crash_month")
                 .fillna(UNKNOWN_MONTH, ["crash_month"]))
 
 
@@ -38,27 +43,35 @@ def _loads(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getParent().toString() for status in found or [])
 
 
-def _fingerprint(rows: DataFrame) -> str:
-    """The same text for the same rows in any order, repeated rows counted."""
-    # A hash passes over NULLs, so where they stand is hashed too.
-    values = [*rows.columns, *map(F.isnull, rows.columns)]
-    total = lambda seed: F.sum(F.xxhash64(F.lit(seed), *values).cast("decimal(38,0)"))
-    row = rows.agg(F.sha2(F.concat_ws(",", F.count(F.lit(1)), total(1), total(2)), 256)).first()
-    return row[0][:32]
+def _fingerprint(rows: DataFrame, months: DataFrame) -> str:
+    """The same text for the same rows and months in any order, repeated rows counted.
+
+    Rows are summed up by crash before they meet their month, so only sums cross the network.
+    """
+    def sums(df: DataFrame) -> list[Column]:
+        # A hash passes over NULLs, so where they stand is hashed too.
+        values = [*df.columns, *map(F.isnull, df.columns)]
+        return [F.count(F.lit(1)).alias("_n"), *(F.sum(F.xxhash64(F.lit(seed), *values).cast("decimal(38,0)")).alias(f"_sum_{seed}")
+                                                 for seed in (1, 2))]
+
+    crashes = with_crash_month(rows.groupBy("CRASH_ID").agg(*sums(rows)), months)
+    return crashes.agg(*sums(crashes)).select(F.sha2(F.concat_ws(",", "_n", "_sum_1", "_sum_2"), 256)).first()[0][:32]
 
 
 def load_store(spark: SparkSession, tables_dir: str, store: str) -> None:
     """Load the six record extracts into ``store``, each only if it changed."""
-    reports = read_table(spark, tables_dir, REPORTS)
-    for name in RECORD_TABLES:
-        folder = f"{store.rstrip('/')}/{name}"
-        rows = with_crash_month(read_table(spark, tables_dir, name), reports)
-        loads, fingerprint = _loads(spark, folder), _fingerprint(rows)
-        if loads and loads[-1].endswith(fingerprint):
-            continue
-        # Rebalancing splits a month with many rows over several tasks and keeps small ones in one file.
-        (rows.hint("rebalance", "crash_month").write.partitionBy("crash_month")
-             .parquet(f"{folder}/load={len(loads) + 1:06d}-{fingerprint}"))
+    months = crash_months(read_table(spark, tables_dir, REPORTS)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        for name in RECORD_TABLES:
+            folder, rows = f"{store.rstrip('/')}/{name}", read_table(spark, tables_dir, name)
+            loads, fingerprint = _loads(spark, folder), _fingerprint(rows, months)
+            if loads and loads[-1].endswith(fingerprint):
+                continue
+            # Rebalancing splits a month with many rows over several tasks and keeps small ones in one file.
+            (with_crash_month(rows, months).hint("rebalance", "crash_month").write.partitionBy("crash_month")
+                 .parquet(f"{folder}/load={len(loads) + 1:06d}-{fingerprint}"))
+    finally:
+        months.unpersist()
 
 
 def read_store(spark: SparkSession, store: str, name: str) -> DataFrame:

@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 
 from roadlens.plans import release, store
-from roadlens.sources.tables import DAMAGES, RECORD_TABLES, UNITS, read_table
+from roadlens.sources.tables import DAMAGES, RECORD_TABLES, REPORTS, UNITS, read_table
 from tests.conftest import assert_same, data_root
 
 
@@ -29,6 +29,22 @@ def test_store_holds_every_row_and_loads_once(spark, scratch_dir, folder):
         assert given.exceptAll(kept).isEmpty() and kept.exceptAll(given).isEmpty()
 
 
+def test_wide_rows_find_their_month_without_a_merge(spark, sf_dir):
+    months = store.crash_months(read_table(spark, sf_dir, REPORTS))
+    plan = store.with_crash_month(read_table(spark, sf_dir, UNITS), months)._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "Broadcast" not in plan and "SortMergeJoin" not in plan
+
+
+def test_fingerprint_tells_rows_and_months_apart(spark):
+    rows = spark.createDataFrame([(1, "A"), (1, "A"), (1, None), (2, "B"), (3, "B")], "CRASH_ID bigint, VIN string")
+    months = spark.createDataFrame([(1, "2024-01"), (2, "2024-02"), (9, "2024-03")], "CRASH_ID bigint, crash_month string")
+    base = store._fingerprint(rows, months)
+    assert store._fingerprint(rows.orderBy("VIN").repartition(3), months.where("CRASH_ID < 9")) == base
+    others = [store._fingerprint(rows.distinct(), months), store._fingerprint(rows, months.where("CRASH_ID = 1")),
+              store._fingerprint(rows.fillna("A"), months)]
+    assert len({base, *others}) == 4
+
+
 def test_a_month_is_read_alone(spark, sf_dir, scratch_dir):
     store.load_store(spark, sf_dir, scratch_dir)
     units = store.read_store(spark, scratch_dir, UNITS)
