@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlens.functions import labels as L
+from roadlens.operators.joins import join_growing
 from roadlens.plans.reports import current_reports
 from roadlens.session import scratch_folder
 from roadlens.sources.tables import PERSONS, REPORTS, UNITS, distinct_rows, read_table
@@ -116,7 +117,7 @@ def severe_injury_rows(units: DataFrame, persons: DataFrame) -> DataFrame:
          .select(*UNIT_KEY, "PRSN_NBR", "PRSN_INJRY_SEV_ID", "PRSN_AGE", *PERSON_CATEGORIES,
                  L.bac_decimal().cast("double").alias("bac"),
                  L.age_band().alias("age_band")))
-    rows = p.join(u, UNIT_KEY)
+    rows = join_growing(p, u, UNIT_KEY)
     return (rows.withColumn("label", F.col("PRSN_INJRY_SEV_ID").isin(*SEVERE).cast("double"))
                 .withColumn("age", F.when(F.col("PRSN_AGE").between(0, 120), F.col("PRSN_AGE")).cast("double"))
                 .drop("PRSN_INJRY_SEV_ID", "PRSN_AGE"))
@@ -142,7 +143,7 @@ def fatal_condition_rows(reports: DataFrame, units: DataFrame) -> DataFrame:
     fatal = units.groupBy("CRASH_ID").agg(F.max((F.coalesce("DEATH_CNT", F.lit(0)) >= 1).cast("double")).alias("label"))
     speed = F.when(F.col("SPEED_LIMIT") > 0, (F.floor(F.col("SPEED_LIMIT") / 10) * 10).cast("string")) \
              .otherwise(F.lit("not reported"))
-    return (cur.join(fatal, "CRASH_ID")
+    return (join_growing(cur, fatal, "CRASH_ID")
                .select("CRASH_ID", "WTHR_COND_ID", "LIGHT_COND_ID", speed.alias("speed_band"),
                        F.when(F.col("SPEED_LIMIT") > 0, F.col("SPEED_LIMIT")).cast("double").alias("speed_limit"),
                        "label"))

@@ -5,7 +5,8 @@ from __future__ import annotations
 
 import pytest
 
-from roadlens.plans import analyses, estimates, job, linkage, profiles, reports
+from roadlens.plans import analyses, estimates, job, linkage, models, profiles, reports
+from roadlens.sources.tables import PERSONS, UNITS, read_table
 
 
 def _plan(df) -> str:
@@ -30,3 +31,8 @@ def test_rows_of_voided_crashes_go_without_a_broadcast(spark, sf_dir):
     for rows in job.live_tables(spark, sf_dir).values():
         plan = _plan(rows)
         assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_model_rows_are_joined_without_a_broadcast(spark, sf_dir):
+    plan = _plan(models.severe_injury_rows(read_table(spark, sf_dir, UNITS), read_table(spark, sf_dir, PERSONS)))
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
