@@ -183,9 +183,9 @@ def provisional_count_revisions(reports: DataFrame) -> DataFrame:
     entries = moved.select("known_by", F.inline(F.array(F.struct(F.col("to").alias("crash_month"), F.lit(1).alias("n")),
                                                         F.struct(F.col("from").alias("crash_month"), F.lit(-1).alias("n")))))
     changes = entries.where("crash_month is not null").groupBy("crash_month", "known_by").agg(F.sum("n").alias("change"))
-    last = F.lit(reports.agg(F.max(known_by)).first()[0]).cast("date")
     months = (changes.groupBy("crash_month").agg(F.min("known_by").alias("first"))
-              .select("crash_month", F.explode(F.sequence("first", last, F.make_ym_interval(F.lit(0), F.lit(1)))).alias("known_by")))
+              .withColumn("last", reports.agg(F.max(known_by)).scalar())
+              .select("crash_month", F.explode(F.sequence("first", "last", F.make_ym_interval(F.lit(0), F.lit(1)))).alias("known_by")))
     so_far = Window.partitionBy("crash_month").orderBy("known_by").rowsBetween(Window.unboundedPreceding, 0)
     return (months.join(changes, ["crash_month", "known_by"], "left").withColumn("change", F.coalesce("change", F.lit(0)).cast("bigint"))
             .withColumn("crashes", F.sum("change").over(so_far)).where("crashes > 0").select("crash_month", "known_by", "crashes", "change"))
