@@ -22,6 +22,8 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadlens.llm.memory import release
+
 #: How the vocabularies split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Distinct matches whose ids a task remembers; beyond that it starts anew.
@@ -206,6 +208,10 @@ class ByteBpe:
         known = self._known.__getitem__
         return [b"".join(map(known, matches)) for matches in split]
 
+    def forget(self) -> None:
+        """Drop the ids of all known matches."""
+        self._known = {}
+
     def decode(self, ids: bytes) -> bytes:
         """The bytes that the ids stand for."""
         return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
@@ -226,7 +232,7 @@ def byte_runs(texts: list[str], size: int = 2 << 20) -> Iterator[list[str]]:
 
 @lru_cache(maxsize=1)
 def _bpe(rank_lines: str, pattern: str) -> ByteBpe:
-    """One encoder for all tasks of a Python worker, with the matches that it knows."""
+    """One encoder for all tasks of a Python worker."""
     return ByteBpe(load_ranks(rank_lines.splitlines()), pattern)
 
 
@@ -249,6 +255,9 @@ def encode_texts(docs: DataFrame, rank_file: str, text_col: str = "text", patter
                     [batch["row"].slice(done, len(texts)), pa.array(ids, pa.binary()), pa.array(map(bpe.decode, ids), pa.binary())],
                     ["row", "ids", "decoded"])
                 done += len(texts)
+        # Few matches would serve the next task, and the worker may go on with other work.
+        bpe.forget()
+        release()
 
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != text_col]).alias("row"),
                        F.col(text_col).alias("text"))

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from roadlens.llm.hashing import mix, shingle_hashes, text_chunks, word_hashes
 from roadlens.llm.linking import classes, compare_groups, deal_groups, link_rows, pair_runs
+from roadlens.llm.memory import released
 from roadlens.operators.components import connected_components
 
 BANDS, BAND_VALUES = 30, 5
@@ -175,7 +176,7 @@ def join_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     bins = max(1, math.ceil((rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / bin_bytes))
     dealt = (deal_groups(texts, "cluster", "key", slice_rows, bins)
              .select("bin", "pair", "side", F.col("key").alias("id"), "copies", "text"))
-    found = classes(compare_groups(dealt, lambda t: _links_of_bin(t, threshold)))
+    found = classes(compare_groups(dealt, lambda t: released(_links_of_bin(t, threshold))))
     least = (found.join(sets.select("key", "first"), F.col("node") == F.col("key"))
              .groupBy("label").agg(F.min("first").alias("least")))
     found = found.join(least, "label").select("node", "n", "least")

@@ -35,6 +35,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlens.llm.hashing import mix, slice_hashes, text_buffers, text_chunks
+from roadlens.llm.memory import released
 
 #: Bytes of the strings that serve as anchors.
 ANCHOR = 16
@@ -136,8 +137,9 @@ def _shared_of_bucket(sent: pa.Table) -> pa.Table:
 
 def _gather(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The slices data[start:start+size] end to end."""
-    ends = np.cumsum(sizes)
-    return data[np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + sizes, sizes)]
+    some = sizes > 0
+    starts, ends = starts[some], (starts + sizes)[some]
+    return np.concatenate([data[:0], *(data[a:b] for a, b in zip(starts.tolist(), ends.tolist()))])
 
 
 def _known_repeats(hashes: np.ndarray, ids: np.ndarray) -> np.ndarray:
@@ -291,13 +293,18 @@ def _kept_of_home(rows: pa.Table, spans: pa.Table, schema: pa.Schema) -> pa.Tabl
     edges = np.zeros(len(data) + 1, np.int32)
     if spans.num_rows:
         start = offsets[_joined(spans["rows"], np.int32)[0]] + _joined(spans["starts"], np.int64)[0]
-        edges += np.bincount(start, minlength=len(edges)).astype(np.int32)
-        edges -= np.bincount(start + _joined(spans["sizes"], np.int64)[0], minlength=len(edges)).astype(np.int32)
-    gone = np.cumsum(edges[:-1]) > 0
+        np.add.at(edges, start, 1)
+        np.add.at(edges, start + _joined(spans["sizes"], np.int64)[0], -1)
+    gone = np.cumsum(edges[:-1], dtype=np.int32) > 0
     begins = gone.copy()
     begins[1:] &= ~gone[:-1]
     begins[offsets[:-1][offsets[:-1] < len(data)]] = gone[offsets[:-1][offsets[:-1] < len(data)]]
-    per_text = lambda marks: np.diff(np.concatenate([[0], np.cumsum(marks)])[offsets])
+
+    def per_text(marks: np.ndarray) -> np.ndarray:
+        np.cumsum(marks, dtype=np.int32, out=edges[1:])
+        edges[0] = 0
+        return np.diff(edges[offsets]).astype(np.int64)
+
     removed = per_text(gone)
     kept = _blobs(data[~gone], np.concatenate([[0], np.cumsum(np.diff(offsets) - removed)]))
     return pa.table([rows["row"], kept, pa.array(np.diff(offsets)), pa.array(removed), pa.array(per_text(begins))],
@@ -324,18 +331,18 @@ def strip_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         F.coalesce(F.col(id_col).cast("long"), F.lit((1 << 63) - 1)).alias("id"),
         F.coalesce(F.col(text_col).cast("binary"), F.lit(b"")).alias("text"), others.alias("row"))
     by_home = rows.groupBy("home")
-    shared = (by_home.applyInArrow(lambda t: _anchors_of_home(t, min_length, buckets),
+    shared = (by_home.applyInArrow(lambda t: released(_anchors_of_home(t, min_length, buckets)),
                                    "bucket int, home int, names binary, several binary")
               .groupBy("bucket").applyInArrow(_shared_of_bucket, "home int, bucket int, names binary"))
     spans = (by_home.cogroup(shared.groupBy("home"))
-             .applyInArrow(lambda a, b: _pieces_of_home(a, b, min_length, buckets),
+             .applyInArrow(lambda a, b: released(_pieces_of_home(a, b, min_length, buckets)),
                            "bucket int, home int, ids binary, rows binary, starts binary, sizes binary, known binary, text binary")
-             .groupBy("bucket").applyInArrow(lambda t: _spans_of_bucket(t, min_length),
+             .groupBy("bucket").applyInArrow(lambda t: released(_spans_of_bucket(t, min_length)),
                                              "home int, rows binary, starts binary, sizes binary"))
     counts = [(c, pa.int64()) for c in ("n_bytes", "n_removed", "n_spans")]
 
     def kept(a: pa.Table, b: pa.Table) -> pa.Table:
-        return _kept_of_home(a, b, pa.schema([("row", a.schema.field("row").type), ("kept", pa.binary()), *counts]))
+        return released(_kept_of_home(a, b, pa.schema([("row", a.schema.field("row").type), ("kept", pa.binary()), *counts])))
 
     out = f"row {rows.schema['row'].dataType.simpleString()}, kept binary, n_bytes long, n_removed long, n_spans long"
     return by_home.cogroup(spans.groupBy("home")).applyInArrow(kept, out)

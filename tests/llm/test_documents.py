@@ -3,10 +3,12 @@
 import hashlib
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -47,6 +49,17 @@ def test_repeated_passages(odd_docs):
     assert got.select("row.*").columns == [c for c in odd_docs.columns if c != "text"]
 
 
+def test_pieces_are_gathered_in_little_more_than_their_own_size():
+    data = np.arange(1_000_000, dtype=np.uint32).astype(np.uint8)
+    starts, sizes = np.arange(0, 990_000, 500), np.tile([1000, 0], 990)
+    tracemalloc.start()
+    got = repeated_passages._gather(data, starts, sizes)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert got.tobytes() == b"".join(data[a:a + n].tobytes() for a, n in zip(starts, sizes))
+    assert peak < 3 * len(got)
+
+
 def test_common_prefixes_against_sorted_suffixes():
     text = np.frombuffer(b"banana\xffbandana\xffananas\xffbanana\xff", np.uint8)
     order = repeated_passages.suffix_order(text, 4)
@@ -126,6 +139,20 @@ def test_byte_bpe(odd_docs):
         assert byte_bpe.merge_parts(piece, ranks) == known._encode_single_piece(piece)
 
 
+def test_workers_keep_no_matches_after_a_task(spark, odd_docs):
+    file = byte_bpe.tokenizer_file("byte_bpe_multi_50k.tiktoken")
+    byte_bpe.encode_texts(odd_docs, file).collect()
+    with open(file, encoding="ascii") as lines:
+        ranks = spark.sparkContext.broadcast(lines.read())
+
+    def remembered(batches):
+        for _ in batches:
+            yield pa.record_batch({"n": [len(byte_bpe._bpe(ranks.value, byte_bpe.SPLIT_PATTERN)._known)]})
+
+    workers = spark.range(0, 8, numPartitions=8).mapInArrow(remembered, "n long").collect()
+    assert {r.n for r in workers} == {0}
+
+
 def test_token_files(spark, odd_docs):
     folder = scratch_folder(spark, "token-files-test")
     with open(byte_bpe.tokenizer_file("byte_bpe_50k.json"), encoding="utf-8") as text:
