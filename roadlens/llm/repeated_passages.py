@@ -14,7 +14,9 @@ How the work is dealt out:
 3. The text around anchors of several documents goes to the bucket of the
    anchor.  Equal pieces are merged first: all but the one of the smallest id
    are known to repeat.
-4. Each bucket sorts the suffixes of its pieces and takes their Burrows-Wheeler
+4. A window reaches past its anchor by at least half of its other bytes on one
+   side.  Pieces whose bytes there stand in no other document match nothing.
+   Each bucket sorts the suffixes of the others and takes their Burrows-Wheeler
    transform.  Breadth-first backward extension from the empty string finds the
    common prefix of neighbouring suffixes by increasing value.  It stops at
    ``min_length``: what is undivided then shares at least that many bytes.
@@ -44,11 +46,11 @@ END = 255
 _LOW = np.uint64(0xFFFFFFFF)
 
 
-def _anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(hash, first window, last window) for each run of windows with one anchor."""
+def _anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(hash, place, first window, last window) of the anchor of each run of windows with one anchor."""
     n = len(data) - ANCHOR + 1
     if len(data) < length:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        return np.zeros(0, np.uint64), *np.zeros((3, 0), np.int64)
     data = np.ascontiguousarray(data)
     head = np.ndarray((n,), "<u8", data, 0, (1,))
     tail = np.ndarray((n,), "<u8", data, ANCHOR - 8, (1,))
@@ -70,7 +72,8 @@ def _anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.nda
     over = fits.copy()
     over[:-1] &= (least[1:] != least[:-1]) | ~fits[1:]
     starts = np.flatnonzero(new)
-    return hashes[(least[starts] & _LOW).astype(np.int64)], starts, np.flatnonzero(over)
+    places = (least[starts] & _LOW).astype(np.int64)
+    return hashes[places], places, starts, np.flatnonzero(over)
 
 
 def _addresses(hashes: np.ndarray, buckets: int) -> np.ndarray:
@@ -84,6 +87,17 @@ def _cut(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return keys[edges], np.append(edges, len(keys))
 
 
+def _in_several(keys: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """Which keys also stand beside another id."""
+    order = np.argsort(keys)
+    _, edges = _cut(keys[order])
+    several = np.zeros(len(keys), bool)
+    if len(keys):
+        ids = ids[order]
+        several[order] = np.repeat(np.minimum.reduceat(ids, edges[:-1]) != np.maximum.reduceat(ids, edges[:-1]), np.diff(edges))
+    return several
+
+
 def _blobs(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """One binary value for each slice of an array."""
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [
@@ -105,8 +119,8 @@ def _anchors_of_home(rows: pa.Table, length: int, buckets: int) -> pa.Table:
     """Each anchor of a home once, by bucket; names of those in several ids apart."""
     names, ids = [], []
     id_values = rows["id"].to_numpy()
-    for row, data, offsets in text_chunks(rows["text"]):
-        hashes, starts, _ = _anchors(data, offsets, length)
+    for row, data, offsets in text_chunks(rows["text"], 1 << 17):
+        hashes, _, starts, _ = _anchors(data, offsets, length)
         names.append(_addresses(hashes, buckets))
         ids.append(id_values[row + np.searchsorted(offsets, starts, "right") - 1])
     names, ids = np.concatenate(names), np.concatenate(ids)
@@ -153,7 +167,7 @@ def _known_repeats(hashes: np.ndarray, ids: np.ndarray) -> np.ndarray:
 
 def _pieces_of_home(rows: pa.Table, shared: pa.Table, length: int, buckets: int) -> pa.Table:
     """The text around shared anchors, by bucket; places of known repeats without text."""
-    schema = pa.schema([("bucket", pa.int32()), ("home", pa.int32()), *((c, pa.binary()) for c in ("ids", "rows", "starts", "sizes", "known", "text"))])
+    schema = pa.schema([("bucket", pa.int32()), ("home", pa.int32()), *((c, pa.binary()) for c in ("ids", "rows", "starts", "sizes", "anchors", "known", "text"))])
     if not rows.num_rows or not shared.num_rows:
         return schema.empty_table()
     rows = _in_order(rows)
@@ -162,24 +176,23 @@ def _pieces_of_home(rows: pa.Table, shared: pa.Table, length: int, buckets: int)
     wanted = np.sort(np.repeat(shared["bucket"].to_numpy().astype(np.uint64) << np.uint64(32), counts) | names)
     text, offsets = text_buffers(rows["text"])
     found = []
-    for row, data, inner in text_chunks(rows["text"]):
-        hashes, first, last = _anchors(data, inner, length)
+    for row, data, inner in text_chunks(rows["text"], 1 << 17):
+        hashes, place, first, last = _anchors(data, inner, length)
         address = _addresses(hashes, buckets)
         hit = wanted[np.minimum(np.searchsorted(wanted, address), len(wanted) - 1)] == address
         first, end = first[hit], last[hit] + length
         found.append(np.stack([(address[hit] >> np.uint64(32)).astype(np.int64), first + offsets[row], end - first,
-                               slice_hashes(data, first, end).view(np.int64)]))
-    bucket, start, size, digest = np.concatenate(found, axis=1)
-    order = np.argsort(bucket, kind="stable")
-    bucket, start, size, digest = bucket[order], start[order], size[order], digest[order]
+                               place[hit] - first, slice_hashes(data, first, end).view(np.int64)]))
+    found = np.concatenate(found, axis=1)
+    bucket, start, size, anchor, digest = found[:, np.argsort(found[0], kind="stable")]
     row = np.searchsorted(offsets, start, "right") - 1
     known = _known_repeats(digest, ids[row])
     text_sizes = np.where(known, 0, size)
     bucket, bounds = _cut(bucket)
     return pa.table([
         pa.array(bucket, pa.int32()), pa.array(np.full(len(bucket), rows["home"][0].as_py()), pa.int32()),
-        _blobs(ids[row], bounds), _blobs(row.astype(np.int32), bounds), _blobs(start - offsets[row], bounds),
-        _blobs(size.astype(np.int32), bounds), _blobs(known, bounds),
+        _blobs(ids[row], bounds), _blobs(row.astype(np.int32), bounds), _blobs((start - offsets[row]).astype(np.int32), bounds),
+        _blobs(size.astype(np.int32), bounds), _blobs(anchor.astype(np.int32), bounds), _blobs(known, bounds),
         _blobs(_gather(text, start, text_sizes), np.concatenate([[0], np.cumsum(text_sizes)])[bounds])], schema)
 
 
@@ -246,16 +259,25 @@ def common_prefixes(text: np.ndarray, order: np.ndarray, length: int) -> np.ndar
 def _spans_of_bucket(sent: pa.Table, length: int) -> pa.Table:
     """Places in documents whose bytes also stand in a document with a smaller id."""
     ids, counts = _joined(sent["ids"], np.int64)
-    rows, starts, sizes, known = (_joined(sent[c], k)[0] for c, k in
-                                  (("rows", np.int32), ("starts", np.int64), ("sizes", np.int32), ("known", np.bool_)))
+    rows, starts, sizes, anchors = (_joined(sent[c], np.int32)[0] for c in ("rows", "starts", "sizes", "anchors"))
+    known = _joined(sent["known"], np.bool_)[0]
     homes = np.repeat(sent["home"].to_numpy(), counts)
     text = text_buffers(sent["text"])[0]
     places = [np.stack([homes[known], rows[known], starts[known], sizes[known]]).astype(np.int64)]
-    homes, rows, starts, sizes, ids = (x[~known] for x in (homes, rows, starts, sizes.astype(np.int64), ids))
+    homes, rows, starts, sizes, anchors, ids = (x[~known] for x in (homes, rows, starts, sizes.astype(np.int64), anchors, ids))
     begin = np.cumsum(sizes) - sizes
-    known = _known_repeats(slice_hashes(text, begin, begin + sizes), ids)
+    end, anchors = begin + sizes, begin + anchors
+    half = (length - ANCHOR + 1) // 2
+    left, right = np.maximum(anchors - half, begin), np.minimum(anchors + ANCHOR + half, end)
+    whole, before, behind = slice_hashes(text, np.concatenate([begin, left, anchors]),
+                                         np.concatenate([end, anchors + ANCHOR, right])).reshape(3, -1)
+    known = _known_repeats(whole, ids)
     places.append(np.stack([homes[known], rows[known], starts[known], sizes[known]]).astype(np.int64))
-    homes, rows, starts, sizes, ids, begin = (x[~known] for x in (homes, rows, starts, sizes, ids, begin))
+    compared = np.zeros(len(ids), bool)
+    for side, full in ((before, anchors - left == half), (behind, right - anchors == ANCHOR + half)):
+        some = np.flatnonzero(full & ~known)
+        compared[some] |= _in_several(side[some], ids[some])
+    homes, rows, starts, sizes, ids, begin = (x[compared] for x in (homes, rows, starts, sizes, ids, begin))
     if len(sizes) > 1:
         ends = np.cumsum(sizes + 1)
         joined = np.full(ends[-1], END, np.uint8)
@@ -336,7 +358,7 @@ def strip_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
               .groupBy("bucket").applyInArrow(_shared_of_bucket, "home int, bucket int, names binary"))
     spans = (by_home.cogroup(shared.groupBy("home"))
              .applyInArrow(lambda a, b: released(_pieces_of_home(a, b, min_length, buckets)),
-                           "bucket int, home int, ids binary, rows binary, starts binary, sizes binary, known binary, text binary")
+                           "bucket int, home int, ids binary, rows binary, starts binary, sizes binary, anchors binary, known binary, text binary")
              .groupBy("bucket").applyInArrow(lambda t: released(_spans_of_bucket(t, min_length)),
                                              "home int, rows binary, starts binary, sizes binary"))
     counts = [(c, pa.int64()) for c in ("n_bytes", "n_removed", "n_spans")]

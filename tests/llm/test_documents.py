@@ -60,6 +60,24 @@ def test_pieces_are_gathered_in_little_more_than_their_own_size():
     assert peak < 3 * len(got)
 
 
+def test_short_common_phrases_are_not_sorted(monkeypatch):
+    def sorted_bytes(phrase):
+        texts = [f"{prose(k, 40)} {phrase} {prose(100 + k, 40)}".encode() for k in range(20)]
+        rows = pa.table({"home": pa.array([0] * 20, pa.int32()), "id": range(20), "text": pa.array(texts, pa.binary())})
+        shared = repeated_passages._shared_of_bucket(repeated_passages._anchors_of_home(rows, 50, 1))
+        pieces = repeated_passages._pieces_of_home(rows, shared, 50, 1)
+        assert pieces.num_rows
+        seen.clear()
+        repeated_passages._spans_of_bucket(pieces, 50)
+        return sum(seen)
+
+    seen, order = [], repeated_passages.suffix_order
+    monkeypatch.setattr(repeated_passages, "suffix_order", lambda text, depth: (seen.append(len(text)), order(text, depth))[1])
+    passage = "The quick brown fox jumps over the lazy dog, then sleeps in the sun."
+    assert sorted_bytes(passage[:24]) == 0
+    assert sorted_bytes(passage) > 0
+
+
 def test_common_prefixes_against_sorted_suffixes():
     text = np.frombuffer(b"banana\xffbandana\xffananas\xffbanana\xff", np.uint8)
     order = repeated_passages.suffix_order(text, 4)
