@@ -43,7 +43,9 @@ REMEMBERED, REMEMBERED_CHARS = 1_000_000, 1 << 24
 #: ASCII signs that always end a run of letters or digits; an apostrophe may go on with it.
 SIGNS = r"!-&(-/:-@\[-`{-~"
 #: Parts that such tokenizers encode by themselves: a word, a run of signs, a line break, or all up to the end of a word.
-PARTS = (rf" ?[^\W_]+(?![^ \n{SIGNS}])| ?[{SIGNS}]+(?=[ \n0-9A-Za-z])|\n(?=[!-~]|[^\W_])"
+#: The first pattern only finds the most frequent words sooner than the second.
+PARTS = (rf" [0-9A-Za-zÀ-ÖØ-öø-ÿ]+(?![^ \n{SIGNS}])"
+         rf"| ?[^\W_]+(?![^ \n{SIGNS}])| ?[{SIGNS}]+(?=[ \n0-9A-Za-z])|\n(?=[!-~]|[^\W_])"
          rf"|(?s:.)+?(?:(?<=[^\W_])(?=[ \n{SIGNS}])|\Z)")
 #: Parts that are a single run of letters, so that they need no further split.
 LETTERS = r" ?[A-Za-zÀ-ÖØ-öø-ɏ]+"
@@ -56,6 +58,29 @@ def byte_letters() -> dict[int, str]:
     return {byte: chr(byte) for byte in visible} | {byte: chr(256 + i) for i, byte in enumerate(hidden)}
 
 
+class PartIds(dict):
+    """Packed ids by part of a text, found when a part is first looked up."""
+
+    def __init__(self, tokenizer: Tokenizer, kind: np.dtype):
+        super().__init__()
+        self.chars = 0
+        self._tokenizer, self._type, self._merge = tokenizer, kind, tokenizer.model.tokenize
+        self._is_letters, self._written = re.compile(LETTERS).fullmatch, byte_letters()
+        self._packed = {i: i.to_bytes(kind.itemsize, "little") for i in tokenizer.get_vocab().values()}
+
+    def __missing__(self, part: str) -> bytes:
+        if self._is_letters(part):
+            written = (part.replace(" ", self._written[32]) if part.isascii()
+                       else part.encode().decode("latin-1").translate(self._written))
+            packed = self._packed
+            ids = b"".join([packed[token.id] for token in self._merge(written)])
+        else:
+            ids = np.array(self._tokenizer.encode(part, add_special_tokens=False).ids, self._type).tobytes()
+        self[part] = ids
+        self.chars += len(part)
+        return ids
+
+
 class WordEncoder:
     """Encodes texts with a byte-level tokenizer, each distinct part once.
 
@@ -68,11 +93,10 @@ class WordEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark gives each task one core
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.type = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self._parts, self._is_letters = re.compile(PARTS).findall, re.compile(LETTERS).fullmatch
+        self._parts = re.compile(PARTS).findall
         self._special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self._around_special = re.compile("(" + "|".join(map(re.escape, self._special)) + ")").split
-        self._known: dict[str, bytes] = {}
-        self._chars = 0
+        self._known = PartIds(self.tokenizer, self.type)
 
     def _split(self, text: str) -> list[str]:
         if not any(token in text for token in self._special):
@@ -80,30 +104,12 @@ class WordEncoder:
         pieces = self._around_special(text)  # every other piece is a special token
         return [part for k, piece in enumerate(pieces) for part in ([piece] if k % 2 else self._parts(piece))]
 
-    def _learn(self, parts: set[str]) -> None:
-        """Find the packed ids of new parts."""
-        letters = [part for part in parts if self._is_letters(part)]
-        merge, written, size = self.tokenizer.model.tokenize, byte_letters(), self.type.itemsize
-        for part in letters:
-            tokens = merge(part.encode().decode("latin-1").translate(written))
-            self._known[part] = b"".join([token.id.to_bytes(size, "little") for token in tokens])
-        others = list(parts.difference(letters))
-        for begin in range(0, len(others), 4096):
-            some = others[begin:begin + 4096]
-            coded = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            self._known.update((part, np.array(x.ids, self.type).tobytes()) for part, x in zip(some, coded))
-
     def encode(self, texts: list[str]) -> list[bytes]:
-        split = [self._split(text) for text in texts]
-        if len(self._known) > REMEMBERED or self._chars > REMEMBERED_CHARS:
+        if len(self._known) > REMEMBERED or self._known.chars > REMEMBERED_CHARS:
             self._known.clear()
-            self._chars = 0
-        new = set().union(*split)
-        new.difference_update(self._known)
-        self._chars += sum(map(len, new))
-        self._learn(new)
+            self._known.chars = 0
         known = self._known.__getitem__
-        return [b"".join(map(known, parts)) for parts in split]
+        return [b"".join(map(known, self._split(text))) for text in texts]
 
 
 @lru_cache(maxsize=1)

@@ -199,6 +199,18 @@ def test_parts_of_a_text_are_encoded_as_the_whole():
     assert [np.frombuffer(x, encoder.type).tolist() for x in encoder.encode(texts)] == [x.ids for x in whole]
 
 
+def test_parts_are_held_for_one_text_at_a_time():
+    with open(byte_bpe.tokenizer_file("byte_bpe_50k.json"), encoding="utf-8") as text:
+        encoder = token_files.WordEncoder(text.read())
+    texts = [prose(1, 2000)] * 200
+    encoder.encode(texts[:1])
+    tracemalloc.start()
+    coded = encoder.encode(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 2 * sum(map(len, coded))
+
+
 def test_remembered_parts_are_bounded_by_their_length(monkeypatch):
     monkeypatch.setattr(token_files, "REMEMBERED_CHARS", 10_000)
     with open(byte_bpe.tokenizer_file("byte_bpe_50k.json"), encoding="utf-8") as text:
